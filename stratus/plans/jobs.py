@@ -17,6 +17,7 @@ from stratus.operators.cleaning import DESCRIPTION_FEED, MEASURES
 from stratus.operators.observation_table import ObservationTable
 from stratus.plans import observations as obs
 from stratus.session import configure_session, scratch_path, write_and_read
+from stratus.sources import messages, sheets
 from stratus.sources import sites as site_source
 from stratus.sources.readings import dedupe_readings as dedupe
 from stratus.sources.tables import load
@@ -245,3 +246,78 @@ def join_nearest_zone(spark: SparkSession, base: str) -> DataFrame:
     return spatial.join_nearest_zone(obs.sites(spark, base), obs.zone_rings(spark, base),
                                      _cells(spark, base))
 
+
+
+# --------------------------------------------------------------------------
+# sheets and message blocks
+# --------------------------------------------------------------------------
+
+def read_wide_csv(spark: SparkSession, base: str) -> DataFrame:
+    return sheets.read_wide_csv(load(spark, base, "sheet_lines"))
+
+
+def malformed_sheet_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Write the dropped sheet lines to a quarantine table, return it."""
+    bad = sheets.malformed_sheet_lines(load(spark, base, "sheet_lines"))
+    return write_and_read(bad, scratch_path(spark, "malformed_sheet_lines"))
+
+
+def sheet_cells(spark: SparkSession, base: str) -> DataFrame:
+    return sheets.sheet_cells(load(spark, base, "sheet_lines"))
+
+
+def read_message_blocks(spark: SparkSession, base: str) -> DataFrame:
+    return messages.read_message_blocks(load(spark, base, "feed_messages"))
+
+
+def read_wide_parquet(spark: SparkSession, base: str) -> DataFrame:
+    return sheets.read_wide_parquet(load(spark, base, "sheet_lines"),
+                                    scratch_path(spark, "wide_parquet"))
+
+
+def land_sheets_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Land every sheet as a CSV file, return the landed lines read back."""
+    landed = sheets.land_sheets_csv(load(spark, base, "sheet_lines"),
+                                    scratch_path(spark, "landed"))
+    return sheets.read_landed_sheets(spark, landed)
+
+
+def convert_sheets_to_parquet(spark: SparkSession, base: str) -> DataFrame:
+    return sheets.convert_sheets_to_parquet(load(spark, base, "sheet_lines"),
+                                            scratch_path(spark, "observation_cells"),
+                                            scratch_path(spark, "malformed_sheet_lines"))
+
+
+def publish_message_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every sheet as blocks of lines, one topic per sheet; the
+    records are written in the message-queue layout and returned."""
+    records = messages.publish_message_blocks(load(spark, base, "sheet_lines"))
+    return write_and_read(records, scratch_path(spark, "published_blocks"),
+                          partition_by=["topic"]).select("topic", "seq", "value")
+
+
+def formats_agree(spark: SparkSession, base: str) -> DataFrame:
+    s = sheets.sheet_cells(load(spark, base, "sheet_lines"))
+    m = messages.read_message_blocks(load(spark, base, "feed_messages"))
+    return messages.formats_agree(s, m)
+
+
+def load_observations(spark: SparkSession, base: str) -> DataFrame:
+    """Observations of every feed from each of the three source formats."""
+    site_table = obs.enriched_sites(spark, base)
+    parts = [obs.source_observations(spark, base, s, site_table=site_table) for s in obs.SOURCES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def clear_sky_cities_from_sheets(spark: SparkSession, base: str) -> DataFrame:
+    local = obs.source_observations(spark, base, "sheets", [DESCRIPTION_FEED])
+    return analytics.clear_sky_cities(local)
+
+
+def country_monthly_stats_from_messages(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.monthly_stats(obs.source_observations(spark, base, "messages", MEASURES))
+
+
+def seasonal_gap_leaders_from_sheets(spark: SparkSession, base: str) -> DataFrame:
+    local = obs.source_observations(spark, base, "sheets", ["temperature"])
+    return analytics.seasonal_gap_leaders(analytics.seasonal_gap_ranking(local))

@@ -62,3 +62,55 @@ def observations(spark: SparkSession, base: str, feeds: Sequence[str] = FEEDS,
     """Clean readings of ``feeds`` with site, zone and local time."""
     configure_session(spark)
     return local_time_readings(clean(spark, base, feeds, raw_filter), enriched_sites(spark, base))
+
+
+# --------------------------------------------------------------------------
+# observations from the other source formats
+# --------------------------------------------------------------------------
+
+SOURCES = ("readings", "sheets", "messages")
+OBSERVATION_COLUMNS = ["source", "feed", "city", "country", "timezone", "ts", "local_ts",
+                       "value", "description"]
+
+
+def cells(spark: SparkSession, base: str, source: str,
+          feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """Raw cells ``feed, city, datetime, value`` of one source format.
+
+    Readings count each record id once; sheet and message cells keep their
+    repeats, as every stored copy is a delivered cell.
+    """
+    from stratus.sources.messages import read_message_blocks
+    from stratus.sources.readings import dedupe_readings
+    from stratus.sources.sheets import sheet_cells
+    if source == "readings":
+        c = dedupe_readings(raw_readings(spark, base, feeds)).select(
+            "reading_id", "feed", "city", "datetime", "value")
+    elif source == "sheets":
+        c = sheet_cells(load(spark, base, "sheet_lines")).select(
+            F.lit(None).cast("long").alias("reading_id"), "feed", "city", "datetime",
+            F.col("raw").alias("value"))
+    elif source == "messages":
+        c = read_message_blocks(load(spark, base, "feed_messages")).select(
+            F.lit(None).cast("long").alias("reading_id"), "feed", "city", "datetime",
+            F.col("raw").alias("value"))
+    else:
+        raise ValueError(f"unknown source {source!r}; expected one of {SOURCES}")
+    if source != "readings" and set(feeds) != set(FEEDS):
+        c = c.where(F.col("feed").isin(*feeds))
+    return c
+
+
+def source_observations(spark: SparkSession, base: str, source: str,
+                        feeds: Sequence[str] = FEEDS,
+                        site_table: DataFrame | None = None) -> DataFrame:
+    """Clean, site-matched observations with local time from one source.
+
+    Cells of every format go through the same validators and the same site
+    matching, so the formats give the same rows for the same cells.
+    """
+    configure_session(spark)
+    site_table = enriched_sites(spark, base) if site_table is None else site_table
+    clean_cells = clean_readings(cells(spark, base, source, feeds), deduped=True)
+    return (local_time_readings(clean_cells, site_table)
+            .withColumn("source", F.lit(source)).select(*OBSERVATION_COLUMNS))
