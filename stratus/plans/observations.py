@@ -24,8 +24,11 @@ from stratus.sources.zones import read_zones
 
 
 def raw_readings(spark: SparkSession, base: str, feeds: Sequence[str] = FEEDS,
-                 raw_filter: Column | None = None) -> DataFrame:
-    r = load(spark, base, "readings")
+                 raw_filter: Column | None = None,
+                 readings: DataFrame | None = None) -> DataFrame:
+    """The reading feed of ``base`` (or the given ``readings`` frame) with
+    filters that are safe to apply before de-duplication."""
+    r = load(spark, base, "readings") if readings is None else readings
     if set(feeds) != set(FEEDS):
         r = r.where(F.col("feed").isin(*feeds))
     if raw_filter is not None:
@@ -34,8 +37,8 @@ def raw_readings(spark: SparkSession, base: str, feeds: Sequence[str] = FEEDS,
 
 
 def clean(spark: SparkSession, base: str, feeds: Sequence[str] = FEEDS,
-          raw_filter: Column | None = None) -> DataFrame:
-    return clean_readings(raw_readings(spark, base, feeds, raw_filter))
+          raw_filter: Column | None = None, readings: DataFrame | None = None) -> DataFrame:
+    return clean_readings(raw_readings(spark, base, feeds, raw_filter, readings))
 
 
 def zone_rings(spark: SparkSession, base: str) -> DataFrame:
@@ -58,10 +61,12 @@ def enriched_sites(spark: SparkSession, base: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, base: str, feeds: Sequence[str] = FEEDS,
-                 raw_filter: Column | None = None) -> DataFrame:
+                 raw_filter: Column | None = None, readings: DataFrame | None = None,
+                 site_table: DataFrame | None = None) -> DataFrame:
     """Clean readings of ``feeds`` with site, zone and local time."""
     configure_session(spark)
-    return local_time_readings(clean(spark, base, feeds, raw_filter), enriched_sites(spark, base))
+    site_table = enriched_sites(spark, base) if site_table is None else site_table
+    return local_time_readings(clean(spark, base, feeds, raw_filter, readings), site_table)
 
 
 # --------------------------------------------------------------------------
