@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import analytics, cleaning, enrich, results, spatial
+from stratus.operators import analytics, cleaning, clustering, enrich, results, spatial
 from stratus.operators.cleaning import DESCRIPTION_FEED, MEASURES
 from stratus.operators.observation_table import ObservationTable
 from stratus.plans import observations as obs
@@ -321,3 +321,39 @@ def country_monthly_stats_from_messages(spark: SparkSession, base: str) -> DataF
 def seasonal_gap_leaders_from_sheets(spark: SparkSession, base: str) -> DataFrame:
     local = obs.source_observations(spark, base, "sheets", ["temperature"])
     return analytics.seasonal_gap_leaders(analytics.seasonal_gap_ranking(local))
+
+
+# --------------------------------------------------------------------------
+# clustering
+# --------------------------------------------------------------------------
+
+def _fitted(spark: SparkSession, base: str):
+    site_rows = obs.sites(spark, base)
+    return site_rows, clustering.fit_site_clusters(site_rows)
+
+
+def fit_site_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The fitted centres with their sizes and within-cluster cost."""
+    site_rows, model = _fitted(spark, base)
+    centres = clustering.model_centres(spark, model)
+    assigned = clustering.assign_site_clusters(site_rows, centres)
+    sizes = assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("sites"), F.sum(F.col("distance") * F.col("distance")).alias("cost"))
+    return centres.join(sizes, "cluster", "left").orderBy("cluster")
+
+
+def assign_site_clusters(spark: SparkSession, base: str) -> DataFrame:
+    site_rows, model = _fitted(spark, base)
+    return clustering.assign_site_clusters(site_rows, clustering.model_centres(spark, model))
+
+
+def site_cluster_cost(spark: SparkSession, base: str) -> DataFrame:
+    return clustering.site_cluster_cost(assign_site_clusters(spark, base))
+
+
+def reload_cluster_model(spark: SparkSession, base: str) -> DataFrame:
+    """Save the fitted model, load it back and assign the sites with it."""
+    site_rows, model = _fitted(spark, base)
+    reloaded = clustering.save_and_reload(model, scratch_path(spark, "site_clusters_model"))
+    assigned = clustering.assign_site_clusters(site_rows, clustering.model_centres(spark, reloaded))
+    return assigned.select("city", "cluster")
