@@ -133,12 +133,13 @@ def clean_descriptions(readings: DataFrame) -> DataFrame:
 
 
 def clean_readings(readings: DataFrame, rules: dict[str, Rule] | None = None,
-                   deduped: bool = False) -> DataFrame:
+                   deduped: bool = False, keep: list[str] | tuple = ()) -> DataFrame:
     """Typed, validated observations of every feed, one per record.
 
     ``value`` holds the number of a measurement and is null for
     descriptions; ``description`` holds the text and is null otherwise.
-    Pass ``deduped=True`` when ``readings`` already holds each id once.
+    Pass ``deduped=True`` when ``readings`` already holds each id once;
+    ``keep`` names further input columns to carry along.
     """
     base = readings if deduped else dedupe_readings(readings)
     judged = judge(base, rules)
@@ -146,7 +147,7 @@ def clean_readings(readings: DataFrame, rules: dict[str, Rule] | None = None,
     return (judged.where(F.col("reason").isNull())
             .select("reading_id", "feed", "city", "ts",
                     F.when(~is_text, F.col("num")).alias("value"),
-                    F.when(is_text, F.col("value")).alias("description")))
+                    F.when(is_text, F.col("value")).alias("description"), *keep))
 
 
 def reading_rejects(readings: DataFrame, rules: dict[str, Rule] | None = None,
