@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.clock import parse_utc
-from stratus.functions.numbers import (is_finite, names_non_finite, parse_decimal,
-                                       restore_decimal_point)
+from stratus.functions.numbers import (DECIMAL_PATTERN, NON_FINITE_PATTERN, is_finite,
+                                       restore_decimal_point, trimmed)
 from stratus.sources.readings import dedupe_readings
 
 ColumnFn = Callable[[Column], Column]
@@ -65,38 +65,54 @@ def default_rules() -> dict[str, Rule]:
             "humidity": humidity_rule()}
 
 
-def _numeric_verdict(raw: Column, rule: Rule) -> tuple[Column, Column]:
-    """(repaired value, reason or null) for a non-empty numeric cell."""
-    parsed = parse_decimal(raw)
-    value = rule.repair(parsed)
-    reason = (F.when(names_non_finite(raw) | (parsed.isNotNull() & ~is_finite(parsed)),
-                     F.lit("not_finite"))
-              .when(parsed.isNull(), F.lit("not_a_number"))
-              .when(~is_finite(value), F.lit("not_finite"))
-              .when(~rule.accept(value), F.lit("out_of_range")))
-    return value, reason
-
-
 def judge(readings: DataFrame, rules: dict[str, Rule] | None = None) -> DataFrame:
     """Add ``ts``, ``num`` (repaired number) and ``reason`` (null when clean).
 
-    The verdict of each numeric feed is a branch of one ``CASE`` on ``feed``,
-    so all feeds are judged in a single pass over the rows.  Feeds without a
-    rule of their own are treated as free text, like descriptions.
+    The cell is parsed once, in its own projection, and the verdicts refer
+    to the parsed column: conditional branches are not shared by Spark's
+    common-subexpression elimination, so inlining the parse into every
+    branch would repeat the regular expressions many times per row.  All
+    feeds are judged in the same pass; feeds without a rule are free text.
     """
     rules = default_rules() if rules is None else rules
-    raw = F.col("value")
-    ts = parse_utc(F.col("datetime"))
+    feed = F.col("feed")
+    staged = readings.withColumns({"ts": parse_utc(F.col("datetime")),
+                                   "_text": trimmed(F.col("value"))})
+    staged = staged.withColumn("_parsed", F.when(F.col("_text").rlike(DECIMAL_PATTERN),
+                                                 F.col("_text").try_cast("double")))
+    parsed = F.col("_parsed")
     num = F.lit(None).cast("double")
-    numeric_reason = F.lit(None).cast("string")
-    for feed, rule in rules.items():
-        value, reason = _numeric_verdict(raw, rule)
-        num = F.when(F.col("feed") == feed, value).otherwise(num)
-        numeric_reason = F.when(F.col("feed") == feed, reason).otherwise(numeric_reason)
-    reason = (F.when(ts.isNull(), F.lit("bad_datetime"))
-              .when(raw == "", F.lit("empty"))
-              .otherwise(numeric_reason))
-    return readings.withColumns({"ts": ts, "num": num, "reason": reason})
+    rejected = F.lit(False)
+    for name, rule in rules.items():
+        num = F.when(feed == name, rule.repair(parsed)).otherwise(num)
+    staged = staged.withColumns({
+        "num": num,
+        "_non_finite": F.col("_text").rlike(NON_FINITE_PATTERN)
+                        | (parsed.isNotNull() & ~is_finite(parsed))})
+    value = F.col("num")
+    for name, rule in rules.items():
+        rejected = F.when(feed == name, ~rule.accept(value)).otherwise(rejected)
+    reason = (F.when(F.col("ts").isNull(), F.lit("bad_datetime"))
+              .when(F.col("value") == "", F.lit("empty"))
+              .when(~feed.isin(*rules.keys()) if rules else F.lit(True), F.lit(None))
+              .when(F.col("_non_finite"), F.lit("not_finite"))
+              .when(parsed.isNull(), F.lit("not_a_number"))
+              .when(~is_finite(value), F.lit("not_finite"))
+              .when(rejected, F.lit("out_of_range")))
+    return staged.withColumn("reason", reason).drop("_text", "_parsed", "_non_finite")
+
+
+def keep_rows(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """Rows meeting ``condition``, projected to ``columns``.
+
+    Written as ``inline`` of a zero-or-one element array rather than as a
+    filter: a filter on a computed verdict is pushed below the projections
+    that compute it, copying the whole verdict expression into the filter
+    and evaluating its regular expressions many times per row.  The
+    generator reads the verdict column once, where it was computed.
+    """
+    row = F.struct(*columns)
+    return df.select(F.inline(F.when(condition, F.array(row))))
 
 
 def clean_with_rule(readings: DataFrame, feed: str, rule: Rule) -> DataFrame:
@@ -107,8 +123,8 @@ def clean_with_rule(readings: DataFrame, feed: str, rule: Rule) -> DataFrame:
     readings as ``reading_id, city, ts, value`` with the repaired value.
     """
     judged = judge(readings.where(F.col("feed") == feed), {feed: rule})
-    return (judged.where(F.col("reason").isNull())
-            .select("reading_id", "city", "ts", F.col("num").alias("value")))
+    return keep_rows(judged, F.col("reason").isNull(),
+                     ["reading_id", "city", "ts", F.col("num").alias("value")])
 
 
 def clean_temperature(readings: DataFrame, limit: float = TEMPERATURE_LIMIT) -> DataFrame:
@@ -128,8 +144,8 @@ def clean_descriptions(readings: DataFrame) -> DataFrame:
     """Description cells with a valid instant and non-empty text, untouched:
     no trimming or case folding, so ``Sky is Clear`` stays distinct."""
     judged = judge(dedupe_readings(readings).where(F.col("feed") == DESCRIPTION_FEED), {})
-    return (judged.where(F.col("reason").isNull())
-            .select("reading_id", "city", "ts", F.col("value").alias("description")))
+    return keep_rows(judged, F.col("reason").isNull(),
+                     ["reading_id", "city", "ts", F.col("value").alias("description")])
 
 
 def clean_readings(readings: DataFrame, rules: dict[str, Rule] | None = None,
@@ -144,18 +160,18 @@ def clean_readings(readings: DataFrame, rules: dict[str, Rule] | None = None,
     base = readings if deduped else dedupe_readings(readings)
     judged = judge(base, rules)
     is_text = ~F.col("feed").isin(*(rules or default_rules()).keys())
-    return (judged.where(F.col("reason").isNull())
-            .select("reading_id", "feed", "city", "ts",
-                    F.when(~is_text, F.col("num")).alias("value"),
-                    F.when(is_text, F.col("value")).alias("description"), *keep))
+    return keep_rows(judged, F.col("reason").isNull(),
+                     ["reading_id", "feed", "city", "ts",
+                      F.when(~is_text, F.col("num")).alias("value"),
+                      F.when(is_text, F.col("value")).alias("description"), *keep])
 
 
 def reading_rejects(readings: DataFrame, rules: dict[str, Rule] | None = None,
                     deduped: bool = False) -> DataFrame:
     """Every reading the validators reject, with the first failing check."""
     base = readings if deduped else dedupe_readings(readings)
-    return (judge(base, rules).where(F.col("reason").isNotNull())
-            .select("reading_id", "feed", "city", "datetime", "value", "reason"))
+    return keep_rows(judge(base, rules), F.col("reason").isNotNull(),
+                     ["reading_id", "feed", "city", "datetime", "value", "reason"])
 
 
 def rejects_by_reason(rejects: DataFrame, readings: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ READING_COLUMNS = ["reading_id", "feed", "city", "datetime", "value", "received_
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One row per ``reading_id``: redelivered copies are identical records.
 
-    Planned as a hash aggregate on ``reading_id`` with a map-side partial
-    step, so copies inside one input split never cross the network.  Record
-    ids are spread evenly, so the shuffle has no hot key even when one city
-    sends a large share of the feed.  Rows sharing feed, city and instant
+    Because copies are identical rows, whole-row ``distinct`` keeps exactly
+    one row per id.  It plans as a hash aggregate with a map-side partial
+    step (``dropDuplicates`` on the id alone would carry the other string
+    columns in ``first()`` buffers and fall back to a sort aggregate).  The
+    shuffle hashes the record id with the row, so even a station sending a
+    third of the feed spreads evenly.  Rows sharing feed, city and instant
     but not the id are separate records and all stay.
     """
-    return readings.select(*READING_COLUMNS).dropDuplicates(["reading_id"])
+    return readings.select(*READING_COLUMNS).distinct()
