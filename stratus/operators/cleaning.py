@@ -93,7 +93,7 @@ def judge(readings: DataFrame, rules: dict[str, Rule] | None = None) -> DataFram
     for name, rule in rules.items():
         rejected = F.when(feed == name, ~rule.accept(value)).otherwise(rejected)
     reason = (F.when(F.col("ts").isNull(), F.lit("bad_datetime"))
-              .when(F.col("value") == "", F.lit("empty"))
+              .when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty"))
               .when(~feed.isin(*rules.keys()) if rules else F.lit(True), F.lit(None))
               .when(F.col("_non_finite"), F.lit("not_finite"))
               .when(parsed.isNull(), F.lit("not_a_number"))

@@ -16,8 +16,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from stratus.session import configure_session E402
-from stratus.sources.tables import RAW_TABLES, table_path E402
+from stratus.session import configure_session
+from stratus.sources.tables import RAW_TABLES, table_path
 
 
 def data_root() -> str:
