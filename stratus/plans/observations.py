@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stratus.operators.cleaning import FEEDS, clean_readings
 from stratus.operators.enrich import local_time_readings
 from stratus.operators.spatial import enrich_sites
-from stratus.session import configure_session, scratch_path, write_and_read
+from stratus.session import configure_session, stable_path
 from stratus.sources.sites import read_sites
 from stratus.sources.tables import load
 from stratus.sources.zones import read_zones
@@ -49,15 +49,47 @@ def sites(spark: SparkSession, base: str) -> DataFrame:
     return read_sites(load(spark, base, "sites"))
 
 
-def enriched_sites(spark: SparkSession, base: str) -> DataFrame:
-    """The enriched site table, written to shared storage and read back.
+# Bumped whenever the enrichment rules change, so stored tables built by
+# earlier rules are not reused.
+ENRICHMENT_VERSION = 1
+
+
+def _content_hash(df: DataFrame) -> str:
+    """An order-independent fingerprint of a table's rows: the row count and
+    the exclusive-or of the row hashes, one small aggregate."""
+    r = df.agg(F.count(F.lit(1)).alias("n"),
+               F.coalesce(F.bit_xor(F.xxhash64(*df.columns)), F.lit(0)).alias("h")).collect()[0]
+    return f"{r['n']:x}{r['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+
 
-    Written once per job so the spatial join runs a single time and the
-    later broadcast reads a small stored table whose row count is known.
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a completed write left its ``_SUCCESS`` marker at ``path``."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:  # the marker does not exist
+        return False
+
+
+def enriched_sites(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched site table, stored in shared storage and read back.
+
+    The table depends only on the site file and the boundaries, so it is
+    stored under a fingerprint of their contents: jobs over the same inputs
+    reuse it instead of repeating the spatial join, and changed inputs get a
+    table of their own.  Only a committed write (``_SUCCESS`` present) is
+    reused.  Either way the jobs broadcast a small stored table whose size is
+    known, not a plan.
     """
     configure_session(spark)
-    table = enrich_sites(sites(spark, base), zone_rings(spark, base))
-    return write_and_read(table.coalesce(1), scratch_path(spark, "enriched_sites"))
+    raw_sites = load(spark, base, "sites")
+    raw_bounds = load(spark, base, "boundaries")
+    key = f"{ENRICHMENT_VERSION}-{_content_hash(raw_sites)}-{_content_hash(raw_bounds)}"
+    path = stable_path(spark, f"enriched_sites-{key}")
+    if not _committed(spark, path):
+        table = enrich_sites(read_sites(raw_sites), read_zones(raw_bounds))
+        table.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def observations(spark: SparkSession, base: str, feeds: Sequence[str] = FEEDS,

@@ -47,12 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique path under the shared folder for one written table."""
+def stable_path(spark: SparkSession, name: str) -> str:
+    """The path ``name`` under the shared folder, the same in every run."""
     base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(base, name)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unique path under the shared folder for one written table."""
+    return stable_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
