@@ -175,6 +175,11 @@ SELECT feed, city, ts, reading_id, received_at, value, description FROM (
 WHERE rn = 1
 """
 
+STREAM_READINGS_INGEST_SQL = _with(JUDGED_READINGS) + """
+SELECT c.reading_id, c.feed, c.city, c.ts, c.value, c.description, d.received_at
+FROM clean c JOIN dedup d USING (reading_id)
+"""
+
 ENRICH_SITES_SQL = _with(SITE_ROWS, RINGS, CONTAINED) + "SELECT * FROM enriched"
 
 JOIN_CONTAINING_ZONE_SQL = _with(SITE_ROWS, RINGS, CONTAINED) + \
@@ -288,6 +293,80 @@ years AS (SELECT city, y FROM months GROUP BY ALL HAVING count(DISTINCT m) = 3)
 SELECT y::INT AS year, list_sort(list(DISTINCT city)) AS cities FROM years GROUP BY y
 """
 
+SHEET_CELLS = """
+hdr AS (SELECT sheet, text AS header, string_split(text, ',') AS hf FROM sheet_lines WHERE line_no = 1),
+body AS (SELECT l.sheet, l.line_no, l.text, h.header, h.hf, string_split(l.text, ',') AS f
+         FROM sheet_lines l JOIN hdr h USING (sheet) WHERE l.line_no <> 1),
+kept AS (SELECT * FROM body WHERE text <> header AND len(f) = len(hf)),
+sheet_cell AS (
+  SELECT sheet, split_part(sheet, '/', 1) AS feed, regexp_extract(sheet, '([^/]*)\\.csv$', 1) AS network,
+         line_no, f[1] AS datetime, hf[i] AS city, f[i] AS raw
+  FROM (SELECT *, unnest(range(2, len(f) + 1)) AS i FROM kept))
+"""
+
+MESSAGE_CELLS = """
+msg AS (SELECT topic, partition_no, offset_no,
+               list_filter(regexp_split_to_array(decode(value), '[\\r\\n]+'), lambda s: s <> '') AS lines
+        FROM feed_messages),
+mh AS (SELECT topic, lines[1] AS header FROM (
+         SELECT *, row_number() OVER (PARTITION BY topic ORDER BY partition_no, offset_no) AS rn FROM msg)
+       WHERE rn = 1),
+mlines AS (SELECT m.topic, unnest(m.lines) AS line, h.header FROM msg m JOIN mh h USING (topic)),
+mkept AS (SELECT topic, line, string_split(line, ',') AS f, string_split(header, ',') AS hf FROM mlines
+          WHERE line <> header AND len(string_split(line, ',')) = len(string_split(header, ','))),
+msg_cell AS (
+  SELECT topic, split_part(topic, '.', 1) AS feed, substr(topic, instr(topic, '.') + 1) AS network,
+         f[1] AS datetime, hf[i] AS city, f[i] AS raw
+  FROM (SELECT *, unnest(range(2, len(f) + 1)) AS i FROM mkept))
+"""
+
+READ_WIDE_CSV_SQL = _with(SHEET_CELLS) + "SELECT sheet, line_no, f AS fields FROM kept"
+
+MALFORMED_SHEET_LINES_SQL = _with(SHEET_CELLS) + """
+SELECT sheet, line_no, text, CASE WHEN text = header THEN 'header' ELSE 'field_count' END AS reason,
+       len(f)::INT AS fields
+FROM body WHERE text = header OR len(f) <> len(hf)
+"""
+
+SHEET_CELLS_SQL = _with(SHEET_CELLS) + \
+    "SELECT sheet, feed, network, line_no, datetime, city, raw FROM sheet_cell"
+
+READ_WIDE_PARQUET_SQL = _with(SHEET_CELLS) + "SELECT sheet, datetime, city, raw FROM sheet_cell"
+
+CONVERT_SHEETS_TO_PARQUET_SQL = _with(SHEET_CELLS) + \
+    "SELECT feed, network, datetime, city, raw FROM sheet_cell"
+
+LAND_SHEETS_CSV_SQL = "SELECT sheet, line_no, text FROM sheet_lines"
+
+READ_MESSAGE_BLOCKS_SQL = _with(MESSAGE_CELLS) + \
+    "SELECT topic, feed, network, datetime, city, raw FROM msg_cell"
+
+FORMATS_AGREE_SQL = _with(SHEET_CELLS, MESSAGE_CELLS) + """,
+sc AS (SELECT feed, network, datetime, city, raw, count(*) AS n FROM sheet_cell GROUP BY ALL),
+mc AS (SELECT feed, network, datetime, city, raw, count(*) AS n FROM msg_cell GROUP BY ALL)
+SELECT coalesce(sc.feed, mc.feed) AS feed, coalesce(sc.network, mc.network) AS network,
+       coalesce(sc.datetime, mc.datetime) AS datetime, coalesce(sc.city, mc.city) AS city,
+       coalesce(sc.raw, mc.raw) AS raw, coalesce(sc.n, 0) AS sheet_count, coalesce(mc.n, 0) AS message_count
+FROM sc FULL OUTER JOIN mc
+  ON sc.feed = mc.feed AND sc.network = mc.network AND sc.datetime = mc.datetime
+ AND sc.city = mc.city AND sc.raw = mc.raw
+WHERE coalesce(sc.n, 0) <> coalesce(mc.n, 0)
+""".replace(_with(SHEET_CELLS, MESSAGE_CELLS) + ",", _with(SHEET_CELLS, MESSAGE_CELLS).rstrip() + ",")
+
+READ_ZONES_SQL = _with(RINGS) + """
+SELECT feature_id, layer, name, polygon_id::INT AS polygon_id, ring_id::INT AS ring_id,
+       list_transform(r[1:len(r) - 1], lambda v: {'lng': v[1], 'lat': v[2]}) AS vertices
+FROM ring
+"""
+
+ZONE_GEOMETRY_SQL = _with(RINGS) + """
+SELECT name AS zone, polygon_id::INT AS polygon_id,
+  first(list_transform(r[1:len(r) - 1], lambda v: [v[1], v[2]])) FILTER (ring_id = 0) AS outline,
+  coalesce(list(list_transform(r[1:len(r) - 1], lambda v: [v[1], v[2]]) ORDER BY ring_id)
+           FILTER (ring_id > 0), []) AS holes
+FROM ring WHERE layer = 'timezone' GROUP BY name, polygon_id
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Statement per job name."""
@@ -317,4 +396,20 @@ def all_sql() -> dict[str, str]:
         "monthly_stats_wide": MONTHLY_STATS_WIDE_SQL,
         "seasonal_gap_ranking": SEASONAL_GAP_RANKING_SQL,
         "seasonal_gap_leaders": SEASONAL_GAP_LEADERS_SQL,
+        "read_wide_csv": READ_WIDE_CSV_SQL,
+        "malformed_sheet_lines": MALFORMED_SHEET_LINES_SQL,
+        "sheet_cells": SHEET_CELLS_SQL,
+        "read_wide_parquet": READ_WIDE_PARQUET_SQL,
+        "convert_sheets_to_parquet": CONVERT_SHEETS_TO_PARQUET_SQL,
+        "land_sheets_csv": LAND_SHEETS_CSV_SQL,
+        "read_message_blocks": READ_MESSAGE_BLOCKS_SQL,
+        "formats_agree": FORMATS_AGREE_SQL,
+        "read_zones": READ_ZONES_SQL,
+        "zone_geometry": ZONE_GEOMETRY_SQL,
+        "results_text_roundtrip": COUNTRY_MONTHLY_STATS_SQL,
+        "incremental_monthly_stats": COUNTRY_MONTHLY_STATS_SQL,
+        "stream_monthly_stats": COUNTRY_MONTHLY_STATS_SQL,
+        "stream_clear_sky_cities": CLEAR_SKY_CITIES_SQL,
+        "stream_message_blocks": READ_MESSAGE_BLOCKS_SQL,
+        "stream_readings_ingest": STREAM_READINGS_INGEST_SQL,
     }

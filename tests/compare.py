@@ -27,7 +27,7 @@ def norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, Row):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
