@@ -68,13 +68,16 @@ def clean_descriptions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_with_rule(spark: SparkSession, base: str) -> DataFrame:
-    """Humidity cleaned with a caller-chosen rule: the percentage is
-    accepted within 0-100 and rounded to whole percent as its repair."""
+    """Every numeric feed cleaned through the generic rule path with its
+    preset rule; the rows equal the dedicated cleaners' output."""
     configure_session(spark)
-    rule = cleaning.Rule(repair=lambda v: F.round(v, 0),
-                         accept=lambda v: v.between(0.0, 100.0))
-    return cleaning.clean_with_rule(dedupe(obs.raw_readings(spark, base, ["humidity"])),
-                                    "humidity", rule)
+    deduped = dedupe(load(spark, base, "readings"))
+    parts = [cleaning.clean_with_rule(deduped, feed, rule).withColumn("feed", F.lit(feed))
+             for feed, rule in cleaning.default_rules().items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("feed", "reading_id", "city", "ts", "value")
 
 
 def reading_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -171,9 +174,10 @@ def seasonal_gap_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _leaders(spark: SparkSession, base: str, year: int = 2017, previous: int = 2016) -> DataFrame:
-    # only the two compared years matter; valid instants start with the year
-    prefix = F.col("datetime").startswith(str(year)) | F.col("datetime").startswith(str(previous))
-    local = obs.observations(spark, base, ["temperature"], prefix)
+    # only the two compared years are ranked; dropping the others before the
+    # aggregate keeps the shuffle to the readings that matter
+    local = obs.observations(spark, base, ["temperature"])
+    local = local.where(F.year("ts").isin(year, previous))
     return analytics.seasonal_gap_leaders(analytics.seasonal_gap_ranking(local), year, previous)
 
 

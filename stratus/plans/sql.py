@@ -140,6 +140,9 @@ CLEAN_HUMIDITY_SQL = _with(JUDGED_READINGS) + \
 CLEAN_DESCRIPTIONS_SQL = _with(JUDGED_READINGS) + \
     "SELECT reading_id, city, ts, description FROM clean WHERE feed = 'weather_description'"
 
+CLEAN_WITH_RULE_SQL = _with(JUDGED_READINGS) + \
+    "SELECT feed, reading_id, city, ts, value FROM clean WHERE feed IN ('temperature', 'pressure', 'humidity')"
+
 READING_REJECTS_SQL = _with(JUDGED_READINGS) + \
     "SELECT reading_id, feed, city, datetime, value, reason FROM judged WHERE reason IS NOT NULL"
 
@@ -377,6 +380,7 @@ def all_sql() -> dict[str, str]:
         "clean_pressure": CLEAN_PRESSURE_SQL,
         "clean_humidity": CLEAN_HUMIDITY_SQL,
         "clean_descriptions": CLEAN_DESCRIPTIONS_SQL,
+        "clean_with_rule": CLEAN_WITH_RULE_SQL,
         "reading_rejects": READING_REJECTS_SQL,
         "rejects_by_reason": REJECTS_BY_REASON_SQL,
         "read_sites": READ_SITES_SQL,
