@@ -371,6 +371,39 @@ FROM ring WHERE layer = 'timezone' GROUP BY name, polygon_id
 """
 
 
+_DEDUP_LINE = "dedup AS (SELECT DISTINCT reading_id, feed, city, datetime, value, received_at FROM readings),"
+assert _DEDUP_LINE in JUDGED_READINGS
+
+
+def _judged_over(source: str) -> str:
+    """The cleaning chain over another cell source, one row per cell."""
+    return JUDGED_READINGS.replace(_DEDUP_LINE, f"dedup AS ({source}),")
+
+
+_SHEET_SOURCE = ("SELECT NULL::BIGINT AS reading_id, feed, city, datetime, raw AS value, "
+                 "NULL::TIMESTAMP AS received_at, 'sheets' AS source FROM sheet_cell")
+_MESSAGE_SOURCE = ("SELECT NULL::BIGINT AS reading_id, feed, city, datetime, raw AS value, "
+                   "NULL::TIMESTAMP AS received_at, 'messages' AS source FROM msg_cell")
+_READING_SOURCE = ("SELECT DISTINCT reading_id, feed, city, datetime, value, received_at, "
+                   "'readings' AS source FROM readings")
+
+_SHEET_LOCAL = _with(SHEET_CELLS, _judged_over(_SHEET_SOURCE), SITE_ROWS, RINGS, CONTAINED, LOCAL)
+_MESSAGE_LOCAL = _with(MESSAGE_CELLS, _judged_over(_MESSAGE_SOURCE), SITE_ROWS, RINGS, CONTAINED, LOCAL)
+
+CLEAR_SKY_CITIES_FROM_SHEETS_SQL = _SHEET_LOCAL.rstrip() + CLEAR_SKY_CITIES_SQL[len(_LOCAL_ALL.rstrip()):]
+SEASONAL_GAP_LEADERS_FROM_SHEETS_SQL = (_SHEET_LOCAL.rstrip()
+                                        + SEASONAL_GAP_LEADERS_SQL[len(_LOCAL_ALL.rstrip()):])
+COUNTRY_MONTHLY_STATS_FROM_MESSAGES_SQL = _MESSAGE_LOCAL + COUNTRY_MONTHLY_STATS_SQL[len(_LOCAL_ALL):]
+
+_ALL_SOURCES = f"{_READING_SOURCE} UNION ALL {_SHEET_SOURCE} UNION ALL {_MESSAGE_SOURCE}"
+LOAD_OBSERVATIONS_SQL = _with(
+    SHEET_CELLS, MESSAGE_CELLS,
+    _judged_over(_ALL_SOURCES).replace("  SELECT reading_id, feed, city, ts,", "  SELECT source, reading_id, feed, city, ts,"),
+    SITE_ROWS, RINGS, CONTAINED,
+    LOCAL.replace("SELECT c.reading_id,", "SELECT c.source, c.reading_id,")) + \
+    "SELECT source, feed, city, country, timezone, ts, local_ts, value, description FROM local"
+
+
 def all_sql() -> dict[str, str]:
     """Statement per job name."""
     return {
@@ -410,6 +443,10 @@ def all_sql() -> dict[str, str]:
         "formats_agree": FORMATS_AGREE_SQL,
         "read_zones": READ_ZONES_SQL,
         "zone_geometry": ZONE_GEOMETRY_SQL,
+        "clear_sky_cities_from_sheets": CLEAR_SKY_CITIES_FROM_SHEETS_SQL,
+        "seasonal_gap_leaders_from_sheets": SEASONAL_GAP_LEADERS_FROM_SHEETS_SQL,
+        "country_monthly_stats_from_messages": COUNTRY_MONTHLY_STATS_FROM_MESSAGES_SQL,
+        "load_observations": LOAD_OBSERVATIONS_SQL,
         "results_text_roundtrip": COUNTRY_MONTHLY_STATS_SQL,
         "incremental_monthly_stats": COUNTRY_MONTHLY_STATS_SQL,
         "stream_monthly_stats": COUNTRY_MONTHLY_STATS_SQL,
