@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from stratus.functions.clock import parse_utc
 from stratus.functions.numbers import (DECIMAL_PATTERN, NON_FINITE_PATTERN, is_finite,
                                        restore_decimal_point, trimmed)
-from stratus.sources.readings import dedupe_readings
 
 ColumnFn = Callable[[Column], Column]
 
@@ -128,24 +127,24 @@ def clean_with_rule(readings: DataFrame, feed: str, rule: Rule) -> DataFrame:
 
 
 def clean_temperature(readings: DataFrame, limit: float = TEMPERATURE_LIMIT) -> DataFrame:
-    return clean_with_rule(dedupe_readings(readings), "temperature", temperature_rule(limit))
+    return clean_with_rule(readings, "temperature", temperature_rule(limit)).distinct()
 
 
 def clean_pressure(readings: DataFrame) -> DataFrame:
-    return clean_with_rule(dedupe_readings(readings), "pressure", pressure_rule())
+    return clean_with_rule(readings, "pressure", pressure_rule()).distinct()
 
 
 def clean_humidity(readings: DataFrame,
                    bounds: tuple[float, float] | None = HUMIDITY_BOUNDS) -> DataFrame:
-    return clean_with_rule(dedupe_readings(readings), "humidity", humidity_rule(bounds))
+    return clean_with_rule(readings, "humidity", humidity_rule(bounds)).distinct()
 
 
 def clean_descriptions(readings: DataFrame) -> DataFrame:
     """Description cells with a valid instant and non-empty text, untouched:
     no trimming or case folding, so ``Sky is Clear`` stays distinct."""
-    judged = judge(dedupe_readings(readings).where(F.col("feed") == DESCRIPTION_FEED), {})
+    judged = judge(readings.where(F.col("feed") == DESCRIPTION_FEED), {})
     return keep_rows(judged, F.col("reason").isNull(),
-                     ["reading_id", "city", "ts", F.col("value").alias("description")])
+                     ["reading_id", "city", "ts", F.col("value").alias("description")]).distinct()
 
 
 def clean_readings(readings: DataFrame, rules: dict[str, Rule] | None = None,
@@ -154,24 +153,30 @@ def clean_readings(readings: DataFrame, rules: dict[str, Rule] | None = None,
 
     ``value`` holds the number of a measurement and is null for
     descriptions; ``description`` holds the text and is null otherwise.
-    Pass ``deduped=True`` when ``readings`` already holds each id once;
     ``keep`` names further input columns to carry along.
+
+    Redelivered copies are removed *after* judging: a verdict depends only
+    on the row and copies are identical, so the result is the same, but the
+    shuffle then carries compact typed rows and no rejected cell.  Pass
+    ``deduped=True`` when each record already occurs once (or when repeated
+    cells are meant to count, as in sheets and message blocks).
     """
-    base = readings if deduped else dedupe_readings(readings)
-    judged = judge(base, rules)
+    judged = judge(readings, rules)
     is_text = ~F.col("feed").isin(*(rules or default_rules()).keys())
-    return keep_rows(judged, F.col("reason").isNull(),
+    kept = keep_rows(judged, F.col("reason").isNull(),
                      ["reading_id", "feed", "city", "ts",
                       F.when(~is_text, F.col("num")).alias("value"),
                       F.when(is_text, F.col("value")).alias("description"), *keep])
+    return kept if deduped else kept.distinct()
 
 
 def reading_rejects(readings: DataFrame, rules: dict[str, Rule] | None = None,
                     deduped: bool = False) -> DataFrame:
-    """Every reading the validators reject, with the first failing check."""
-    base = readings if deduped else dedupe_readings(readings)
-    return keep_rows(judge(base, rules), F.col("reason").isNotNull(),
-                     ["reading_id", "feed", "city", "datetime", "value", "reason"])
+    """Every reading the validators reject, with the first failing check;
+    copies are removed after judging, like ``clean_readings``."""
+    rejected = keep_rows(judge(readings, rules), F.col("reason").isNotNull(),
+                         ["reading_id", "feed", "city", "datetime", "value", "reason"])
+    return rejected if deduped else rejected.distinct()
 
 
 def rejects_by_reason(rejects: DataFrame, readings: DataFrame) -> DataFrame:

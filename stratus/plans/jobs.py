@@ -102,9 +102,7 @@ def latest_readings(spark: SparkSession, base: str) -> DataFrame:
     """The long observation table holding the latest value per feed, city
     and instant, kept as arrival batches merged on read."""
     configure_session(spark)
-    raw = dedupe(load(spark, base, "readings"))
-    batch = (cleaning.clean_readings(raw, deduped=True)
-             .join(raw.select("reading_id", "received_at"), "reading_id"))
+    batch = cleaning.clean_readings(load(spark, base, "readings"), keep=["received_at"])
     table = ObservationTable(scratch_path(spark, "observations"))
     table.upsert(batch, batch_id=0)
     return table.current(spark)

@@ -114,15 +114,13 @@ def cells(spark: SparkSession, base: str, source: str,
           feeds: Sequence[str] = FEEDS) -> DataFrame:
     """Raw cells ``feed, city, datetime, value`` of one source format.
 
-    Readings count each record id once; sheet and message cells keep their
-    repeats, as every stored copy is a delivered cell.
+    Readings are de-duplicated by record id when cleaned; sheet and message
+    cells keep their repeats, as every stored copy is a delivered cell.
     """
     from stratus.sources.messages import read_message_blocks
-    from stratus.sources.readings import dedupe_readings
     from stratus.sources.sheets import sheet_cells
     if source == "readings":
-        c = dedupe_readings(raw_readings(spark, base, feeds)).select(
-            "reading_id", "feed", "city", "datetime", "value")
+        c = raw_readings(spark, base, feeds).select("reading_id", "feed", "city", "datetime", "value")
     elif source == "sheets":
         c = sheet_cells(load(spark, base, "sheet_lines")).select(
             F.lit(None).cast("long").alias("reading_id"), "feed", "city", "datetime",
@@ -148,6 +146,6 @@ def source_observations(spark: SparkSession, base: str, source: str,
     """
     configure_session(spark)
     site_table = enriched_sites(spark, base) if site_table is None else site_table
-    clean_cells = clean_readings(cells(spark, base, source, feeds), deduped=True)
+    clean_cells = clean_readings(cells(spark, base, source, feeds), deduped=source != "readings")
     return (local_time_readings(clean_cells, site_table)
             .withColumn("source", F.lit(source)).select(*OBSERVATION_COLUMNS))
