@@ -404,6 +404,48 @@ LOAD_OBSERVATIONS_SQL = _with(
     "SELECT source, feed, city, country, timezone, ts, local_ts, value, description FROM local"
 
 
+def _split_tail(statement: str, prefix: str, final: str) -> tuple[str, str]:
+    """(extra CTEs, final SELECT) of a statement built on ``prefix``."""
+    tail = statement[len(prefix):]
+    at = tail.index(final)
+    return tail[:at].rstrip(), tail[at:].strip()
+
+
+_Q1_CTES, _Q1_SELECT = _split_tail(CLEAR_SKY_CITIES_SQL, _LOCAL_ALL.rstrip(), "SELECT y::INT")
+_Q3_CTES, _Q3_SELECT = _split_tail(SEASONAL_GAP_LEADERS_SQL, _LOCAL_ALL.rstrip(), "SELECT c.country")
+_Q2_SELECT = COUNTRY_MONTHLY_STATS_SQL[len(_LOCAL_ALL):].strip()
+
+_RESULTS = (_LOCAL_ALL.rstrip() + _Q1_CTES + _Q3_CTES
+            + f",\nq1 AS ({_Q1_SELECT}),\nq2 AS ({_Q2_SELECT}),\nq3 AS ({_Q3_SELECT})\n")
+
+RESULT_CELLS_SQL = _RESULTS + """
+SELECT 'query1' AS result, CAST(year AS VARCHAR) AS row_key, 'cities' AS family, 'list' AS qualifier,
+       '[' || array_to_string(cities, ', ') || ']' AS value FROM q1
+UNION ALL
+SELECT 'query2', country || '_' || year || '_' || month, 'country_info', q, v
+FROM (SELECT DISTINCT country, year, month FROM q2),
+     (VALUES ('country'), ('year'), ('month')) t(q),
+     LATERAL (SELECT CASE q WHEN 'country' THEN country WHEN 'year' THEN CAST(year AS VARCHAR)
+                            ELSE CAST(month AS VARCHAR) END AS v)
+UNION ALL
+SELECT 'query2', country || '_' || year || '_' || month, measure, q,
+       CAST(CASE q WHEN 'mean' THEN mean WHEN 'devstd' THEN stddev WHEN 'min' THEN min ELSE max END AS VARCHAR)
+FROM q2, (VALUES ('mean'), ('devstd'), ('min'), ('max')) t(q)
+UNION ALL
+SELECT 'query3', country || '_' || position, f, q,
+       CASE f || ':' || q
+         WHEN 'country_city:country' THEN country WHEN 'country_city:city' THEN city
+         WHEN '2017_datas:abs_mean_diff' THEN CAST(gap AS VARCHAR)
+         WHEN '2017_datas:position' THEN CAST(position AS VARCHAR)
+         WHEN '2016_datas:abs_mean_diff' THEN CAST(previous_gap AS VARCHAR)
+         ELSE CAST(previous_position AS VARCHAR) END
+FROM q3, (VALUES ('country_city', 'country'), ('country_city', 'city'), ('2017_datas', 'abs_mean_diff'),
+              ('2017_datas', 'position'), ('2016_datas', 'abs_mean_diff'), ('2016_datas', 'position')) t(f, q)
+"""
+
+PUBLISH_RESULTS_SQL = RESULT_CELLS_SQL
+
+
 def all_sql() -> dict[str, str]:
     """Statement per job name."""
     return {
@@ -447,6 +489,8 @@ def all_sql() -> dict[str, str]:
         "seasonal_gap_leaders_from_sheets": SEASONAL_GAP_LEADERS_FROM_SHEETS_SQL,
         "country_monthly_stats_from_messages": COUNTRY_MONTHLY_STATS_FROM_MESSAGES_SQL,
         "load_observations": LOAD_OBSERVATIONS_SQL,
+        "result_cells": RESULT_CELLS_SQL,
+        "publish_results": PUBLISH_RESULTS_SQL,
         "results_text_roundtrip": COUNTRY_MONTHLY_STATS_SQL,
         "incremental_monthly_stats": COUNTRY_MONTHLY_STATS_SQL,
         "stream_monthly_stats": COUNTRY_MONTHLY_STATS_SQL,

@@ -20,10 +20,29 @@ def _job(name):
     return None
 
 
+# Jobs whose ``value`` column holds numbers as text, compared by parsed value.
+TEXT_NUMBERS = {"result_cells", "publish_results"}
+
+
+def _parsed_values(rows, column):
+    out = []
+    for r in rows:
+        v = r[column]
+        try:
+            v = float(v)
+        except (TypeError, ValueError):
+            pass
+        out.append(r[:column] + (v,) + r[column + 1:])
+    return out
+
+
 @pytest.mark.parametrize("name", sorted(n for n in STATEMENTS if _job(n) is not None))
 def test_job_matches_sql(spark, duck_sf001, name):
     df = _job(name)(spark, data_dir("sf0.01"))
     ours = spark_rows(df)
     theirs = duck_rows(duck_sf001, STATEMENTS[name])
+    if name in TEXT_NUMBERS:
+        column = df.columns.index("value")
+        ours, theirs = _parsed_values(ours, column), _parsed_values(theirs, column)
     assert [f.name for f in df.schema.fields] == duck_sf001.sql(STATEMENTS[name]).columns
     assert_same(ours, theirs, name)
