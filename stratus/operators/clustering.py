@@ -66,6 +66,9 @@ def site_cluster_cost(assigned: DataFrame) -> DataFrame:
 
 
 def save_and_reload(model: KMeansModel, path: str) -> KMeansModel:
-    """Save the model, replacing any model at ``path``, and load it back."""
-    model.write().overwrite().save(path)
+    """Save the model to the new folder ``path`` and load it back.
+
+    Each save goes to a folder of its own rather than replacing an earlier
+    model in place, so a failed save never destroys the previous model."""
+    model.write().save(path)
     return KMeansModel.load(path)

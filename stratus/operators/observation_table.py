@@ -1,8 +1,9 @@
 """The long observation table: latest value per feed, city and instant.
 
-The table is stored as arrival batches, one Parquet partition per batch id.
-Upserting a batch overwrites only that batch's partition, so rerunning a
-batch after a stop replaces its rows instead of doubling them.  Reading the
+The table is stored as arrival batches, one Parquet partition per batch id
+and write attempt.  Upserting appends a new attempt; readers take the newest
+attempt of every batch, so rerunning a batch after a stop replaces its rows
+instead of doubling them, and no file is ever deleted.  Reading the
 table merges the batches: per (feed, city, ts) the row with the largest
 ``received_at`` wins, ties to the larger ``reading_id``.  The rule is a
 maximum, so any order or grouping of batches gives the same table.
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.session import append_attempt, latest_attempts
+
 KEY = ["feed", "city", "ts"]
 COLUMNS = ["feed", "city", "ts", "reading_id", "received_at", "value", "description"]
 
@@ -33,12 +36,8 @@ class ObservationTable:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch, reduced to its latest row per key."""
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (latest_per_key(batch.select(*[c for c in COLUMNS]))
-         .withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy("batch").parquet(self.path))
+        append_attempt(latest_per_key(batch.select(*COLUMNS)), self.path, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The merged table: one row per key, the latest arrival winning."""
-        return latest_per_key(spark.read.parquet(self.path).drop("batch")).select(*COLUMNS)
+        return latest_per_key(latest_attempts(spark, self.path).drop("batch")).select(*COLUMNS)

@@ -47,13 +47,16 @@ def query3_lines(q3: DataFrame) -> DataFrame:
 
 
 def write_result_lines(q1: DataFrame, q2: DataFrame, q3: DataFrame, path: str) -> dict[str, str]:
-    """Write the three results as text under ``path``, replacing earlier
-    output: ``query1``, ``query2/measure=<m>`` (one output per measure) and
-    ``query3``.  Returns the folder of each result."""
+    """Write the three results as text under ``path``: ``query1``,
+    ``query2/measure=<m>`` (one output per measure) and ``query3``.
+
+    ``path`` must be new; a rerun writes to a new folder and readers take
+    the newest, so no earlier output is ever deleted.  Returns the folder of
+    each result."""
     out = {k: f"{path}/{k}" for k in ("query1", "query2", "query3")}
-    query1_lines(q1).write.mode("overwrite").text(out["query1"])
-    query2_lines(q2).write.mode("overwrite").partitionBy("measure").text(out["query2"])
-    query3_lines(q3).write.mode("overwrite").text(out["query3"])
+    query1_lines(q1).write.text(out["query1"])
+    query2_lines(q2).write.partitionBy("measure").text(out["query2"])
+    query3_lines(q3).write.text(out["query3"])
     return out
 
 

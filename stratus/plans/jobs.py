@@ -138,7 +138,7 @@ def clear_sky_cities(spark: SparkSession, base: str) -> DataFrame:
     """Clear-sky cities per year, written as text lines and returned."""
     q1 = analytics.clear_sky_cities(_descriptions(spark, base, analytics.CLEAR_SKY))
     path = scratch_path(spark, "query1")
-    results.query1_lines(q1).write.mode("overwrite").text(path)
+    results.query1_lines(q1).write.text(path)
     return results.read_query1_lines(spark, path)
 
 
@@ -155,7 +155,7 @@ def country_monthly_stats(spark: SparkSession, base: str) -> DataFrame:
     returned read back."""
     q2 = _monthly_stats(spark, base)
     path = scratch_path(spark, "query2")
-    results.query2_lines(q2).write.mode("overwrite").partitionBy("measure").text(path)
+    results.query2_lines(q2).write.partitionBy("measure").text(path)
     return results.read_query2_lines(spark, path)
 
 
@@ -183,7 +183,7 @@ def seasonal_gap_leaders(spark: SparkSession, base: str) -> DataFrame:
     """Seasonal gap leaders, written as text lines and returned read back."""
     q3 = _leaders(spark, base)
     path = scratch_path(spark, "query3")
-    results.query3_lines(q3).write.mode("overwrite").text(path)
+    results.query3_lines(q3).write.text(path)
     return results.read_query3_lines(spark, path)
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.cleaning import FEEDS, clean_readings
 from stratus.operators.enrich import local_time_readings
 from stratus.operators.spatial import enrich_sites
-from stratus.session import configure_session, stable_path
+from stratus.session import configure_session, scratch_path, stable_path
 from stratus.sources.sites import read_sites
 from stratus.sources.tables import load
 from stratus.sources.zones import read_zones
@@ -86,9 +87,15 @@ def enriched_sites(spark: SparkSession, base: str) -> DataFrame:
     raw_bounds = load(spark, base, "boundaries")
     key = f"{ENRICHMENT_VERSION}-{_content_hash(raw_sites)}-{_content_hash(raw_bounds)}"
     path = stable_path(spark, f"enriched_sites-{key}")
-    if not _committed(spark, path):
-        table = enrich_sites(read_sites(raw_sites), read_zones(raw_bounds))
-        table.coalesce(1).write.mode("overwrite").parquet(path)
+    if _committed(spark, path):
+        return spark.read.parquet(path)
+    table = enrich_sites(read_sites(raw_sites), read_zones(raw_bounds)).coalesce(1)
+    try:
+        table.write.parquet(path)
+    except AnalysisException:
+        # another run left an unfinished table there; build a private copy
+        path = scratch_path(spark, "enriched_sites")
+        table.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return stable_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
+def attempt_token() -> str:
+    """A token that sorts after every token made earlier, for one write."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def append_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append one attempt at writing batch ``batch_id`` to the table at ``path``.
+
+    Every attempt lands in its own ``batch=<id>/attempt=<token>`` partition
+    and nothing is overwritten or deleted; ``latest_attempts`` hides the
+    earlier attempts of a batch that was replayed.
+    """
+    (df.withColumn("batch", F.lit(batch_id).cast("long"))
+     .withColumn("attempt", F.lit(attempt_token()))
+     .write.mode("append").partitionBy("batch", "attempt").parquet(path))
+
+
+def latest_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest attempt of every batch, without the attempt."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(newest), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
 
@@ -74,13 +99,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the table read back.
+    """Write ``df`` to the new path ``path`` and return the table read back.
 
     Writing cuts the lineage: later stages read the stored files instead of
     recomputing the plan, and a lost executor only loses its own files.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
