@@ -216,9 +216,8 @@ def assign_country(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, base: str) -> DataFrame:
-    """The polygon cell cover, written once: several joins read it."""
-    cells = spatial.polygon_cells(obs.zone_rings(spark, base))
-    return write_and_read(cells, scratch_path(spark, "polygon_cells"))
+    """The polygon cell cover, stored by content: several joins read it."""
+    return obs.polygon_cell_cover(spark, base)
 
 
 def polygon_cells(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ redelivered copies are identical rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,9 +50,9 @@ def sites(spark: SparkSession, base: str) -> DataFrame:
     return read_sites(load(spark, base, "sites"))
 
 
-# Bumped whenever the enrichment rules change, so stored tables built by
-# earlier rules are not reused.
-ENRICHMENT_VERSION = 1
+# Bumped whenever the rules of a stored derived table change, so tables
+# built by earlier rules are not reused.
+DERIVED_VERSION = 1
 
 
 def _content_hash(df: DataFrame) -> str:
@@ -72,33 +72,53 @@ def _committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def enriched_sites(spark: SparkSession, base: str) -> DataFrame:
-    """The enriched site table, stored in shared storage and read back.
+def stored_by_content(spark: SparkSession, name: str, inputs: Sequence[DataFrame],
+                      build: Callable[[], DataFrame]) -> DataFrame:
+    """A derived table stored in shared storage under a fingerprint of the
+    contents of ``inputs``, built by ``build`` only when no committed copy
+    exists.
 
-    The table depends only on the site file and the boundaries, so it is
-    stored under a fingerprint of their contents: jobs over the same inputs
-    reuse it instead of repeating the spatial join, and changed inputs get a
-    table of their own.  Only a committed write (``_SUCCESS`` present) is
-    reused.  Either way the jobs broadcast a small stored table whose size is
-    known, not a plan.
+    Jobs over the same inputs then share one stored table instead of
+    recomputing it, and changed inputs get a table of their own.  Only a
+    committed write (``_SUCCESS`` present) is reused; nothing is ever
+    overwritten.
     """
-    configure_session(spark)
-    raw_sites = load(spark, base, "sites")
-    raw_bounds = load(spark, base, "boundaries")
-    key = f"{ENRICHMENT_VERSION}-{_content_hash(raw_sites)}-{_content_hash(raw_bounds)}"
-    path = stable_path(spark, f"enriched_sites-{key}")
+    key = "-".join([str(DERIVED_VERSION)] + [_content_hash(df) for df in inputs])
+    path = stable_path(spark, f"{name}-{key}")
     if _committed(spark, path):
         return spark.read.parquet(path)
-    table = enrich_sites(read_sites(raw_sites), read_zones(raw_bounds)).coalesce(1)
     try:
-        table.write.parquet(path)
+        build().write.parquet(path)
     except AnalysisException:
         # another run left an unfinished table there; build a private copy
-        path = scratch_path(spark, "enriched_sites")
-        table.write.parquet(path)
+        path = scratch_path(spark, name)
+        build().write.parquet(path)
     return spark.read.parquet(path)
 
 
+def enriched_sites(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched site table, stored in shared storage and read back.
+
+    It depends only on the site file and the boundaries, so it is stored by
+    their content and reused by every job over the same inputs.  Jobs then
+    broadcast a small stored table whose size is known, not a plan.
+    """
+    configure_session(spark)
+    raw_sites = load(spark, base, "sites")
+    raw_bounds = load(spark, base, "boundaries")
+    return stored_by_content(
+        spark, "enriched_sites", [raw_sites, raw_bounds],
+        lambda: enrich_sites(read_sites(raw_sites), read_zones(raw_bounds)).coalesce(1))
+
+
+def polygon_cell_cover(spark: SparkSession, base: str) -> DataFrame:
+    """The lookup-grid cover of the boundary polygons, stored by content."""
+    from stratus.operators.spatial import polygon_cells
+    raw_bounds = load(spark, base, "boundaries")
+    return stored_by_content(spark, "polygon_cells", [raw_bounds],
+                             lambda: polygon_cells(read_zones(raw_bounds)))
+
+
 def observations(spark: SparkSession, base: str, feeds: Sequence[str] = FEEDS,
                  raw_filter: Column | None = None, readings: DataFrame | None = None,
                  site_table: DataFrame | None = None) -> DataFrame:
