@@ -9,6 +9,9 @@ redelivered copies are identical rows.
 
 from __future__ import annotations
 
+import hashlib
+import importlib
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -50,9 +53,17 @@ def sites(spark: SparkSession, base: str) -> DataFrame:
     return read_sites(load(spark, base, "sites"))
 
 
-# Bumped whenever the rules of a stored derived table change, so tables
-# built by earlier rules are not reused.
-DERIVED_VERSION = 1
+# Modules whose code decides the stored derived tables; their source is part
+# of the storage key, so a table built by other code is never reused.
+_DERIVING_MODULES = ("stratus.operators.spatial", "stratus.sources.sites", "stratus.sources.zones",
+                     "stratus.functions.numbers", "stratus.functions.geo")
+
+
+def _code_hash() -> str:
+    digest = hashlib.sha256()
+    for name in _DERIVING_MODULES:
+        digest.update(inspect.getsource(importlib.import_module(name)).encode())
+    return digest.hexdigest()[:16]
 
 
 def _content_hash(df: DataFrame) -> str:
@@ -81,9 +92,9 @@ def stored_by_content(spark: SparkSession, name: str, inputs: Sequence[DataFrame
     Jobs over the same inputs then share one stored table instead of
     recomputing it, and changed inputs get a table of their own.  Only a
     committed write (``_SUCCESS`` present) is reused; nothing is ever
-    overwritten.
+    overwritten.  The key also covers the code that derives the tables.
     """
-    key = "-".join([str(DERIVED_VERSION)] + [_content_hash(df) for df in inputs])
+    key = "-".join([_code_hash()] + [_content_hash(df) for df in inputs])
     path = stable_path(spark, f"{name}-{key}")
     if _committed(spark, path):
         return spark.read.parquet(path)
