@@ -111,14 +111,11 @@ def monthly_stats_wide(stats: DataFrame, measures: Sequence[str] = MEASURES) ->
     A pivot with the measure list given up front, so Spark needs no extra
     pass to discover the values; keys come from every measure.
     """
-    names = {"mean": "mean", "stddev": "stddev", "min": "min", "max": "max"}
+    stat_columns = ("mean", "stddev", "min", "max")
     piv = (stats.groupBy("country", "year", "month").pivot("measure", list(measures))
-           .agg(*[F.first(c).alias(c) for c in names]))
-    cols = ["country", "year", "month"]
-    for m in measures:
-        for c in names:
-            cols.append(F.col(f"{m}_{c}").alias(f"{m}_{c}"))
-    return piv.select(*cols)
+           .agg(*[F.first(c).alias(c) for c in stat_columns]))
+    return piv.select("country", "year", "month",
+                      *[f"{m}_{c}" for m in measures for c in stat_columns])
 
 
 def city_mean_temperature(local: DataFrame) -> DataFrame:
