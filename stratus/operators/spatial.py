@@ -73,6 +73,24 @@ def _crosses_at_or_right(x, y):
     return F.when(F.col("y2") > F.col("y1"), n >= 0).otherwise(n <= 0)
 
 
+def polygon_boxes(rings: DataFrame) -> DataFrame:
+    """Every lookup-grid cell of every polygon's bounding box.
+
+    A polygon can only contain points of its box, so this table names each
+    point's candidate polygons with an equi-join on the cell.  Its size is
+    set by the boundaries, not by the observations.
+    """
+    outlines = rings.where(F.col("ring_id") == 0).select(
+        "feature_id", "polygon_id",
+        F.array_min(F.transform("vertices", lambda v: v["lng"])).alias("x0"),
+        F.array_max(F.transform("vertices", lambda v: v["lng"])).alias("x1"),
+        F.array_min(F.transform("vertices", lambda v: v["lat"])).alias("y0"),
+        F.array_max(F.transform("vertices", lambda v: v["lat"])).alias("y1"))
+    xs, ys = _cell_range(F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"))
+    return (outlines.select("feature_id", "polygon_id", F.explode(xs).alias("cell_x"), ys.alias("ys"))
+            .select("feature_id", "polygon_id", "cell_x", F.explode("ys").alias("cell_y")))
+
+
 def containing_polygons(points: DataFrame, rings: DataFrame,
                         strip_deg: float = DEFAULT_STRIP_DEG) -> DataFrame:
     """Every (point, polygon) pair where the polygon contains the point.
@@ -80,15 +98,20 @@ def containing_polygons(points: DataFrame, rings: DataFrame,
     ``points`` needs ``pid``, ``lng`` and ``lat``; null coordinates never
     match.  Output: ``pid, feature_id, layer, name, polygon_id``.
 
-    Plan: distinct coordinates join the strip index on ``strip`` (a hash or
-    broadcast equi-join chosen by Spark from sizes), keep crossing edges,
-    then three small aggregates settle ring parity and holes.
+    Plan, all equi-joins: distinct coordinates find their candidate polygons
+    through the grid cells of the polygons' boxes; each candidate then meets
+    only its own edges in the point's latitude strip, where the crossings
+    at or right of the point are kept; three small aggregates settle ring
+    parity and holes.  Repeated coordinates are tested once.
     """
     pts = (points.where(F.col("lng").isNotNull() & F.col("lat").isNotNull())
            .select("lng", "lat").distinct()
-           .withColumn("strip", _strip(F.col("lat"), strip_deg)))
+           .withColumns({"strip": _strip(F.col("lat"), strip_deg),
+                         "cell_x": _clamp(geo.cell_x(F.col("lng")), 0, 359),
+                         "cell_y": _clamp(geo.cell_y(F.col("lat")), 0, 359)}))
+    candidates = pts.join(polygon_boxes(rings), ["cell_x", "cell_y"]).drop("cell_x", "cell_y")
     idx = strip_index(rings, strip_deg)
-    hits = (pts.join(idx, "strip")
+    hits = (candidates.join(idx, ["feature_id", "polygon_id", "strip"])
             .where((F.col("ymin") < F.col("lat")) & (F.col("lat") <= F.col("ymax"))
                    & (F.col("xmax") >= F.col("lng"))
                    & _crosses_at_or_right(F.col("lng"), F.col("lat"))))
