@@ -28,10 +28,14 @@ from stratus.sources.tables import load
 # --------------------------------------------------------------------------
 
 def read_sites(spark: SparkSession, base: str) -> DataFrame:
+    """One row per city from the site file; the last line of a city wins and unusable coordinates
+    become null."""
     return obs.sites(spark, base)
 
 
 def site_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Cities written on several lines of the site file, whether their coordinates disagree, and
+    the line kept."""
     return site_source.site_conflicts(load(spark, base, "sites"))
 
 
@@ -43,26 +47,31 @@ def dedupe_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Typed, validated observations of every feed, one per record id."""
     configure_session(spark)
     return obs.clean(spark, base)
 
 
 def clean_temperature(spark: SparkSession, base: str) -> DataFrame:
+    """Temperatures with a lost decimal point restored and values above 400 K dropped."""
     configure_session(spark)
     return cleaning.clean_temperature(obs.raw_readings(spark, base, ["temperature"]))
 
 
 def clean_pressure(spark: SparkSession, base: str) -> DataFrame:
+    """Pressure readings that are finite numbers."""
     configure_session(spark)
     return cleaning.clean_pressure(obs.raw_readings(spark, base, ["pressure"]))
 
 
 def clean_humidity(spark: SparkSession, base: str) -> DataFrame:
+    """Humidity readings that are finite numbers from 0 to 100 percent."""
     configure_session(spark)
     return cleaning.clean_humidity(obs.raw_readings(spark, base, ["humidity"]))
 
 
 def clean_descriptions(spark: SparkSession, base: str) -> DataFrame:
+    """Weather descriptions with a valid instant and non-empty text, kept exactly as written."""
     configure_session(spark)
     return cleaning.clean_descriptions(obs.raw_readings(spark, base, [DESCRIPTION_FEED]))
 
@@ -88,12 +97,14 @@ def reading_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected readings per feed and reason, with the share of all the feed's readings."""
     configure_session(spark)
     readings = load(spark, base, "readings")
     return cleaning.rejects_by_reason(cleaning.reading_rejects(readings), readings)
 
 
 def unknown_city_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Cities of clean readings that match no site, with their reading counts and time span."""
     configure_session(spark)
     return enrich.unknown_city_readings(obs.clean(spark, base), obs.sites(spark, base))
 
@@ -113,10 +124,12 @@ def latest_readings(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def enrich_sites(spark: SparkSession, base: str) -> DataFrame:
+    """Every site with the time zone and country whose polygons contain it."""
     return obs.enriched_sites(spark, base)
 
 
 def local_time_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Clean readings with site country, time zone and local clock time."""
     return obs.observations(spark, base)
 
 
@@ -131,6 +144,8 @@ def _descriptions(spark: SparkSession, base: str, condition: str) -> DataFrame:
 
 
 def daily_clear_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per city and local day, the clear-sky readings in daytime hours, for days with at least
+    eight."""
     return analytics.daily_clear_counts(_descriptions(spark, base, analytics.CLEAR_SKY))
 
 
@@ -143,6 +158,7 @@ def clear_sky_cities(spark: SparkSession, base: str) -> DataFrame:
 
 
 def city_mean_temperature(spark: SparkSession, base: str) -> DataFrame:
+    """Per country, city and UTC year, the number and mean of clean temperature readings."""
     return analytics.city_mean_temperature(obs.observations(spark, base, ["temperature"]))
 
 
@@ -160,6 +176,7 @@ def country_monthly_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_stats_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly statistics of the three measures side by side, one row per country and month."""
     return analytics.monthly_stats_wide(_monthly_stats(spark, base))
 
 
@@ -168,6 +185,7 @@ def _midday_temperatures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seasonal_gap_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Every city ranked within its country and year by hot-minus-cold midday temperature gap."""
     return analytics.seasonal_gap_ranking(_midday_temperatures(spark, base))
 
 
@@ -192,26 +210,32 @@ def seasonal_gap_leaders(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def read_zones(spark: SparkSession, base: str) -> DataFrame:
+    """The boundary features as one row per polygon ring, closing vertex dropped."""
     return obs.zone_rings(spark, base)
 
 
 def zone_geometry(spark: SparkSession, base: str) -> DataFrame:
+    """The outline and holes of every time-zone polygon as coordinate lists."""
     return spatial.zone_geometry(obs.zone_rings(spark, base))
 
 
 def polygon_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Bounding box, vertex count and holes of every boundary polygon."""
     return spatial.polygon_profile(obs.zone_rings(spark, base))
 
 
 def grid_points(spark: SparkSession, base: str) -> DataFrame:
+    """Fixed-point coordinates and lookup-grid cell of every site."""
     return spatial.grid_points(obs.sites(spark, base))
 
 
 def join_containing_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Each site's time zone by exact containment in the zone polygons, or null."""
     return spatial.join_containing_zone(obs.sites(spark, base), obs.zone_rings(spark, base))
 
 
 def assign_country(spark: SparkSession, base: str) -> DataFrame:
+    """Each site's country by containment in the country polygons, or null."""
     return spatial.assign_country(obs.sites(spark, base), obs.zone_rings(spark, base))
 
 
@@ -221,29 +245,37 @@ def _cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def polygon_cells(spark: SparkSession, base: str) -> DataFrame:
+    """The lookup-grid cells each boundary polygon may touch."""
     return spatial.polygon_cells(obs.zone_rings(spark, base))
 
 
 def cell_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Each grid cell's candidate zone polygons in lookup order, with one-zone and fallback marks.
+    Each grid cell's candidate zone polygons in lookup order, with one-zone and fallback marks."""
     return spatial.cell_candidates(_cells(spark, base))
 
 
 def grid_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    """Histograms of polygons and of distinct zones per grid cell, empty cells included."""
     return spatial.grid_occupancy(_cells(spark, base))
 
 
 def join_likely_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Fast zone lookup for sites: one-zone cells answer without geometry, the last candidate zone
+    wins untested."""
     rings = obs.zone_rings(spark, base)
     cand = spatial.cell_candidates(_cells(spark, base))
     return spatial.join_likely_zone(obs.sites(spark, base), rings, cand)
 
 
 def zone_distances(spark: SparkSession, base: str) -> DataFrame:
+    """Kilometres from each site to every zone polygon within one degree of grid cells."""
     return spatial.zone_distances(obs.sites(spark, base), obs.zone_rings(spark, base),
                                   _cells(spark, base))
 
 
 def join_nearest_zone(spark: SparkSession, base: str) -> DataFrame:
+    """For sites outside every zone polygon, the closest nearby zone, or null."""
     return spatial.join_nearest_zone(obs.sites(spark, base), obs.zone_rings(spark, base),
                                      _cells(spark, base))
 
@@ -254,6 +286,7 @@ def join_nearest_zone(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def read_wide_csv(spark: SparkSession, base: str) -> DataFrame:
+    """The well-formed data lines of every wide sheet, split into fields."""
     return sheets.read_wide_csv(load(spark, base, "sheet_lines"))
 
 
@@ -264,14 +297,18 @@ def malformed_sheet_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sheet_cells(spark: SparkSession, base: str) -> DataFrame:
+    """The wide sheets reshaped into one raw cell per timestamp and city."""
     return sheets.sheet_cells(load(spark, base, "sheet_lines"))
 
 
 def read_message_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """The message-queue records of the sheets as one raw cell per timestamp and city."""
     return messages.read_message_blocks(load(spark, base, "feed_messages"))
 
 
 def read_wide_parquet(spark: SparkSession, base: str) -> DataFrame:
+    """Each sheet written as a wide Parquet table with underscored city columns and read back as
+    cells."""
     return sheets.read_wide_parquet(load(spark, base, "sheet_lines"),
                                     scratch_path(spark, "wide_parquet"))
 
@@ -284,6 +321,8 @@ def land_sheets_csv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def convert_sheets_to_parquet(spark: SparkSession, base: str) -> DataFrame:
+    """The sheets' raw cells written as a Parquet table partitioned by feed, malformed lines
+    quarantined."""
     return sheets.convert_sheets_to_parquet(load(spark, base, "sheet_lines"),
                                             scratch_path(spark, "observation_cells"),
                                             scratch_path(spark, "malformed_sheet_lines"))
@@ -298,6 +337,7 @@ def publish_message_blocks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def formats_agree(spark: SparkSession, base: str) -> DataFrame:
+    """Cells whose counts differ between a sheet and its message topic."""
     s = sheets.sheet_cells(load(spark, base, "sheet_lines"))
     m = messages.read_message_blocks(load(spark, base, "feed_messages"))
     return messages.formats_agree(s, m)
@@ -311,15 +351,18 @@ def load_observations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clear_sky_cities_from_sheets(spark: SparkSession, base: str) -> DataFrame:
+    """The clear-sky city lists computed from the wide sheets instead of the reading feed."""
     local = obs.source_observations(spark, base, "sheets", [DESCRIPTION_FEED])
     return analytics.clear_sky_cities(local)
 
 
 def country_monthly_stats_from_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly country statistics computed from the message-queue records."""
     return analytics.monthly_stats(obs.source_observations(spark, base, "messages", MEASURES))
 
 
 def seasonal_gap_leaders_from_sheets(spark: SparkSession, base: str) -> DataFrame:
+    """The seasonal-gap leaders computed from the wide temperature sheets."""
     local = obs.source_observations(spark, base, "sheets", ["temperature"])
     return analytics.seasonal_gap_leaders(analytics.seasonal_gap_ranking(local))
 
@@ -344,11 +387,13 @@ def fit_site_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assign_site_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Each site with usable coordinates assigned to its nearest fitted cluster centre."""
     site_rows, model = _fitted(spark, base)
     return clustering.assign_site_clusters(site_rows, clustering.model_centres(spark, model))
 
 
 def site_cluster_cost(spark: SparkSession, base: str) -> DataFrame:
+    """The number of clustered sites and their within-cluster sum of squared distances."""
     return clustering.site_cluster_cost(assign_site_clusters(spark, base))
 
 

@@ -40,6 +40,7 @@ def results_text_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def result_cells(spark: SparkSession, base: str) -> DataFrame:
+    """The three query results laid out as row-keyed cells of families and qualifiers."""
     return results.result_cells(*query_results(spark, base))
 
 
