@@ -446,6 +446,31 @@ FROM q3, (VALUES ('country_city', 'country'), ('country_city', 'city'), ('2017_d
 PUBLISH_RESULTS_SQL = RESULT_CELLS_SQL
 
 
+RESULT_MESSAGES_SQL = _RESULTS + """
+SELECT 'query1' AS topic, CAST(year AS VARCHAR) AS key,
+       CAST(to_json({'year': year, 'cities': cities}) AS VARCHAR) AS value FROM q1
+UNION ALL
+SELECT 'query2', country || '_' || year || '_' || month,
+       CAST(to_json({'measure': measure, 'country': country, 'year': year, 'month': month, 'mean': mean,
+                     'stddev': stddev, 'min': min, 'max': max}) AS VARCHAR) FROM q2
+UNION ALL
+SELECT 'query3', country || '_' || position,
+       CAST(to_json({'country': country, 'city': city, 'gap': gap, 'position': position,
+                     'previous_gap': previous_gap, 'previous_position': previous_position}) AS VARCHAR) FROM q3
+"""
+
+_CELLS_SELECT = RESULT_CELLS_SQL[len(_RESULTS):].strip()
+
+RESULTS_REPORT_SQL = _RESULTS + f""",
+cells AS ({_CELLS_SELECT})
+SELECT row_key, map_from_entries(list({{'k': family || ':' || qualifier, 'v': value}})) AS fields
+FROM cells
+WHERE result = 'query2' AND family IN ('temperature', 'country_info')
+  AND row_key IN (SELECT row_key FROM cells WHERE result = 'query2' AND family = 'temperature')
+GROUP BY row_key
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Statement per job name."""
     return {
@@ -491,6 +516,8 @@ def all_sql() -> dict[str, str]:
         "load_observations": LOAD_OBSERVATIONS_SQL,
         "result_cells": RESULT_CELLS_SQL,
         "publish_results": PUBLISH_RESULTS_SQL,
+        "result_messages": RESULT_MESSAGES_SQL,
+        "results_report": RESULTS_REPORT_SQL,
         "results_text_roundtrip": COUNTRY_MONTHLY_STATS_SQL,
         "incremental_monthly_stats": COUNTRY_MONTHLY_STATS_SQL,
         "stream_monthly_stats": COUNTRY_MONTHLY_STATS_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from compare import assert_same, duck_rows, spark_rows
@@ -20,18 +22,36 @@ def _job(name):
     return None
 
 
-# Jobs whose ``value`` column holds numbers as text, compared by parsed value.
-TEXT_NUMBERS = {"result_cells", "publish_results"}
+# Columns holding numbers as text or JSON text, compared by parsed value.
+TEXT_NUMBERS = {"result_cells": "value", "publish_results": "value", "results_report": "fields"}
+JSON_TEXT = {"result_messages": "value"}
+
+
+def _number(v):
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return v
+
+
+def _json_norm(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _json_norm(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(_json_norm(x) for x in v)
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return float(v)
+    return v
 
 
-def _parsed_values(rows, column):
+def _parsed_values(rows, column, parse):
     out = []
     for r in rows:
         v = r[column]
-        try:
-            v = float(v)
-        except (TypeError, ValueError):
-            pass
+        if isinstance(v, tuple):
+            v = tuple((k, _number(x)) for k, x in v)
+        else:
+            v = parse(v)
         out.append(r[:column] + (v,) + r[column + 1:])
     return out
 
@@ -42,7 +62,11 @@ def test_job_matches_sql(spark, duck_sf001, name):
     ours = spark_rows(df)
     theirs = duck_rows(duck_sf001, STATEMENTS[name])
     if name in TEXT_NUMBERS:
-        column = df.columns.index("value")
-        ours, theirs = _parsed_values(ours, column), _parsed_values(theirs, column)
+        column = df.columns.index(TEXT_NUMBERS[name])
+        ours, theirs = _parsed_values(ours, column, _number), _parsed_values(theirs, column, _number)
+    if name in JSON_TEXT:
+        column = df.columns.index(JSON_TEXT[name])
+        parse = lambda text: _json_norm(json.loads(text))
+        ours, theirs = _parsed_values(ours, column, parse), _parsed_values(theirs, column, parse)
     assert [f.name for f in df.schema.fields] == duck_sf001.sql(STATEMENTS[name]).columns
     assert_same(ours, theirs, name)
