@@ -52,5 +52,5 @@ def duck_for(base: str, tables=RAW_TABLES) -> duckdb.DuckDBPyConnection:
 
 
 @pytest.fixture(scope="session")
-def duck_sf001():
+def duck_sf0_01():
     return duck_for(data_dir("sf0.01"))

@@ -57,10 +57,10 @@ def _parsed_values(rows, column, parse):
 
 
 @pytest.mark.parametrize("name", sorted(n for n in STATEMENTS if _job(n) is not None))
-def test_job_matches_sql(spark, duck_sf001, name):
+def test_job_matches_sql(spark, duck_sf0_01, name):
     df = _job(name)(spark, data_dir("sf0.01"))
     ours = spark_rows(df)
-    theirs = duck_rows(duck_sf001, STATEMENTS[name])
+    theirs = duck_rows(duck_sf0_01, STATEMENTS[name])
     if name in TEXT_NUMBERS:
         column = df.columns.index(TEXT_NUMBERS[name])
         ours, theirs = _parsed_values(ours, column, _number), _parsed_values(theirs, column, _number)
@@ -68,5 +68,5 @@ def test_job_matches_sql(spark, duck_sf001, name):
         column = df.columns.index(JSON_TEXT[name])
         parse = lambda text: _json_norm(json.loads(text))
         ours, theirs = _parsed_values(ours, column, parse), _parsed_values(theirs, column, parse)
-    assert [f.name for f in df.schema.fields] == duck_sf001.sql(STATEMENTS[name]).columns
+    assert [f.name for f in df.schema.fields] == duck_sf0_01.sql(STATEMENTS[name]).columns
     assert_same(ours, theirs, name)
