@@ -191,3 +191,24 @@ def rejects_by_reason(rejects: DataFrame, readings: DataFrame) -> DataFrame:
     return (rejected.join(totals, "feed", "left")
             .select("feed", "reason", "rejected", "total",
                     (F.col("rejected") / F.col("total")).alias("share")))
+
+
+def reading_coverage(readings: DataFrame, rules: dict[str, Rule] | None = None) -> DataFrame:
+    """How well each city reports each feed, per UTC month.
+
+    One row per feed, city, year and month of a valid instant: ``readings``
+    (clean records), ``hours`` and ``days`` (distinct UTC hours and days
+    with at least one clean reading) and ``rejected`` (records with a valid
+    instant that the validators reject).  Each record id counts once.  One
+    aggregate with a map-side partial step; the distinct counts are per
+    group, so a station sending a large share of the feed stays spread over
+    its months.
+    """
+    judged = judge(readings, rules).where(F.col("ts").isNotNull())
+    unique = judged.select("reading_id", "feed", "city", "ts", "reason").distinct()
+    clean = F.col("reason").isNull()
+    return (unique.groupBy("feed", "city", F.year("ts").alias("year"), F.month("ts").alias("month"))
+            .agg(F.count(F.when(clean, F.lit(1))).alias("readings"),
+                 F.count_distinct(F.when(clean, F.date_trunc("hour", "ts"))).alias("hours"),
+                 F.count_distinct(F.when(clean, F.to_date("ts"))).alias("days"),
+                 F.count(F.when(~clean, F.lit(1))).alias("rejected")))

@@ -403,3 +403,10 @@ def reload_cluster_model(spark: SparkSession, base: str) -> DataFrame:
     reloaded = clustering.save_and_reload(model, scratch_path(spark, "site_clusters_model"))
     assigned = clustering.assign_site_clusters(site_rows, clustering.model_centres(spark, reloaded))
     return assigned.select("city", "cluster")
+
+
+def reading_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed, city and UTC month: clean readings, distinct hours and days
+    observed, and rejected records, to watch how well each station reports."""
+    configure_session(spark)
+    return cleaning.reading_coverage(load(spark, base, "readings"))

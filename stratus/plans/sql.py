@@ -178,6 +178,16 @@ SELECT feed, city, ts, reading_id, received_at, value, description FROM (
 WHERE rn = 1
 """
 
+READING_COVERAGE_SQL = _with(JUDGED_READINGS) + """
+SELECT feed, city, year(ts)::INT AS year, month(ts)::INT AS month,
+  count(*) FILTER (reason IS NULL) AS readings,
+  count(DISTINCT date_trunc('hour', ts)) FILTER (reason IS NULL) AS hours,
+  count(DISTINCT ts::DATE) FILTER (reason IS NULL) AS days,
+  count(*) FILTER (reason IS NOT NULL) AS rejected
+FROM judged WHERE ts IS NOT NULL
+GROUP BY ALL
+"""
+
 STREAM_READINGS_INGEST_SQL = _with(JUDGED_READINGS) + """
 SELECT c.reading_id, c.feed, c.city, c.ts, c.value, c.description, d.received_at
 FROM clean c JOIN dedup d USING (reading_id)
@@ -482,6 +492,7 @@ def all_sql() -> dict[str, str]:
         "clean_descriptions": CLEAN_DESCRIPTIONS_SQL,
         "clean_with_rule": CLEAN_WITH_RULE_SQL,
         "reading_rejects": READING_REJECTS_SQL,
+        "reading_coverage": READING_COVERAGE_SQL,
         "rejects_by_reason": REJECTS_BY_REASON_SQL,
         "read_sites": READ_SITES_SQL,
         "site_conflicts": SITE_CONFLICTS_SQL,
