@@ -31,21 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
     every executor can reach.  Only a local session without that setting gets
-    a fresh temporary folder, which is then recorded as the checkpoint dir.
+    a fresh temporary folder, which the Spark context then remembers.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} must name shared storage on a cluster")
-        path = tempfile.mkdtemp(prefix="stratus-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_KEY} must name shared storage on a cluster")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stratus-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def stable_path(spark: SparkSession, name: str) -> str:
