@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.words import word_count
-from stratus.session import bounded_broadcast, scratch_path, write_and_read
+from stratus.llm.words import small_side, word_count
 from stratus.sources.tables import load
 
 #: Steps into which the draws of a source are counted to place its cut.
@@ -59,13 +58,11 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     Null texts have size 0, a null source is a source like any other, and a source without
     any word keeps each document once.  Repeated rows get the same number of copies.
     """
-    spark = docs.sparkSession
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sized = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), "source",
                         word_count("text").alias("size"),
                         F.floor(draw * DRAW_STEPS).cast("int").alias("step"))
-    counted = write_and_read(sized.groupBy("source", "step").agg(F.sum("size").alias("words")),
-                             scratch_path(spark, "source-draws"))
+    counted = sized.groupBy("source", "step").agg(F.sum("size").alias("words"))
     targets = source_targets(counted.groupBy("source").agg(F.sum("words").alias("source_size")),
                              weights, most_repeats)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
@@ -81,7 +78,7 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
             .select("name", "source_size", "target", "times",
                     F.when(F.col("best.miss") < F.col("extra"), F.col("best.cut")).otherwise(0).alias("cut")))
     copies = F.col("times") + (F.col("step") < F.col("cut")).cast("int")
-    return (sized.join(bounded_broadcast(cuts, 100_000), same_source)
+    return (sized.join(small_side(cuts), same_source)
             .select("doc", "size", "source_size", "target", copies.cast("int").alias("copies")))
 
 

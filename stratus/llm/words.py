@@ -10,6 +10,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.session import scratch_path, write_and_read
+
 #: A word is a run of characters other than space and the ASCII control blanks.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -78,3 +80,13 @@ def filter_texts(docs: DataFrame, keep: Callable[[list[bytes]], np.ndarray], blo
                 yield part.filter(pa.array(keep(texts.to_pylist())))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def small_side(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """``df``, computed once and ready to join: broadcast if it has at most ``most_rows`` rows,
+    else written to shared storage and left to a shuffle join."""
+    spark = df.sparkSession
+    rows = df.limit(most_rows + 1).collect()
+    if len(rows) <= most_rows:
+        return F.broadcast(spark.createDataFrame(rows, df.schema))
+    return write_and_read(df, scratch_path(spark, "joined-side"))
