@@ -152,9 +152,10 @@ def read_records(index: DataFrame) -> DataFrame:
     Stretches of neighbouring records are dealt to tasks and read in order.  Revisits have no
     payload, but the digest and length of the page they refer to.
     """
+    held = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     stretch = F.floor(F.col("offset") / READ_LENGTH)
     rows = index.select("file", "offset", "length", "url", stretch.alias("stretch"))
-    return map_arrow(rows.repartition("file", "stretch").sortWithinPartitions("file", "offset")
+    return map_arrow(rows.repartition(1 + held // READ_LENGTH, "file", "stretch").sortWithinPartitions("file", "offset")
                      .select("file", "offset", "length", "url"), _fetch, RECORD)
 
 
