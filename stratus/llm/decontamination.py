@@ -104,11 +104,11 @@ class BenchmarkIndex:
             own = self.words[self.bounds[item]:self.bounds[item + 1]]
             start, end = max(0, shift), min(len(words), shift + len(own))
             equal = words[start:end] == own[start - shift:end - shift]
-            # the stretch of the highest sum, where a changed word costs as much as it may
+            # the longest stretch with enough equal words: one whose changed words do not outweigh them
             sums = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -agreement / (1 - agreement)))])
-            gain = sums - np.minimum.accumulate(sums)
-            last = int(gain.argmax())
-            first = int(sums[:last + 1].argmin())
+            firsts = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-6)
+            last = int((np.arange(len(sums)) - firsts).argmax())
+            first = int(firsts[last])
             if last - first >= min_overlap:
                 found = (int(equal[first:last].sum()), last - first, start + first)
                 best[item] = max(best.get(item, found), found)
