@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.words import filter_texts, in_fold, map_arrow, utf8
+from stratus.llm.words import filter_texts, in_fold, map_arrow, small_side, utf8
 from stratus.session import scratch_path, write_and_read
 from stratus.sources.tables import load
 
@@ -206,7 +206,7 @@ def train_language_models(labelled: DataFrame, docs_per_language: int = TRAINING
     known = labelled.where("lang IS NOT NULL").select(F.col("doc_id").cast("long"), "lang", "text")
     shares = known.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(shares, "lang").where(draw < F.col("share")).select("doc_id", "lang", utf8("text").alias("text"))
+    sample = known.join(small_side(shares), "lang").where(draw < F.col("share")).select("doc_id", "lang", utf8("text").alias("text"))
     sample = write_and_read(sample, scratch_path(spark, "language-sample"))
     held = F.pmod(F.xxhash64(F.lit(6), "doc_id"), F.lit(5)) == 0
     counts = (map_arrow(sample.where(~held).select("lang", "text"), _count_grams, "lang string, gram long, n long")
