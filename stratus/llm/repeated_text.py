@@ -108,11 +108,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     # the first document with the same words around a seed, and whether the seed has other surroundings
     first = write_and_read(seeds.groupBy("seed", "around").agg(F.min("doc_id").alias("origin")),
                            scratch_path(spark, "origins"))
-    varied = first.groupBy("seed").agg(F.min("origin").alias("a"), F.max("origin").alias("b")).where("a < b").select("seed")
+    varied = write_and_read(first.groupBy("seed").agg(F.min("origin").alias("a"), F.max("origin").alias("b"))
+                            .where("a < b").select("seed"), scratch_path(spark, "varied-seeds"))
     placed = seeds.join(first, ["seed", "around"])
     whole = placed.where("doc_id > origin").select("doc_id", (F.col("place") - (window - seed)).alias("first"),
                                                    (F.col("place") + window).alias("last"))
-    edges = write_and_read(placed.where("doc_id = origin").join(varied, "seed", "left_semi")
+    edges = write_and_read(placed.where("doc_id = origin").join(bounded_broadcast(varied), "seed", "left_semi")
                            .groupBy("doc_id").agg(F.collect_set("place").alias("places")), scratch_path(spark, "edges"))
     windows = write_and_read(
         map_arrow(texts.join(bounded_broadcast(edges), "doc_id").select("doc_id", "text", "places"),
@@ -131,7 +132,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text.as_py().split()
             change = np.zeros(len(words) + 1, np.int64)
             if spans.is_valid:
-                first, last = (np.clip(spans.values.field(k).to_numpy(), 0, len(words)) for k in (0, 1))
+                first, last = (np.minimum(place, len(words)) for place in np.divmod(spans.values.to_numpy(), 1 << 32))
                 np.add.at(change, first, 1)
                 np.add.at(change, last, -1)
             kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
@@ -151,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, seed:
     ``doc_id`` stay.
     """
     spans = repeated_spans(docs, window, seed).groupBy("doc_id").agg(
-        F.collect_set(F.struct("first", "last")).alias("spans"))
+        F.collect_set(F.shiftleft(F.greatest("first", F.lit(0)), 32) + F.col("last")).alias("spans"))
     spans = write_and_read(spans, scratch_path(docs.sparkSession, "repeated-spans"))
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return map_arrow(texts.join(bounded_broadcast(spans), "doc_id", "left").select("doc_id", "text", "spans"), _cut,
