@@ -45,8 +45,8 @@ def tokens(text: bytes) -> list[bytes]:
 
 
 def _key(word: bytes) -> int:
-    """Signed 64-bit hash by which words are counted and joined."""
-    value = xxhash.xxh64_intdigest(word)
+    """Signed 64-bit hash by which words are joined, the same as Spark's ``xxhash64``."""
+    value = xxhash.xxh64_intdigest(word, 42)
     return value - (1 << 64) if value >> 63 else value
 
 
@@ -56,8 +56,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([_key(word) for word in counts], pa.int64()), pa.array(list(counts), pa.binary()),
-             pa.array(list(counts.values()), pa.int64())], ["key", "word", "n"])
+            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
     for batch in batches:
         for teaches, text in zip(batch.column(0), batch.column(1)):
@@ -134,27 +133,33 @@ def _discount(counts: np.ndarray) -> float:
 
 
 def word_probabilities(cells: np.ndarray, customers: np.ndarray, contexts: int, width: int, seed: int = 1) -> np.ndarray:
-    """Probability of each word number in each context, averaged over sampled seatings."""
+    """Probability of each word number in each context, averaged over sampled seatings.
+
+    ``cells`` are sorted.  Contexts are seated one after the other, given those above them.
+    """
     draw = np.random.default_rng(seed)
-    context, word = np.divmod(cells, width)
-    guests = np.bincount(context, customers, contexts)
+    bounds = np.searchsorted(cells, np.arange(contexts + 1) * width)
+    word = (cells % width).astype(np.int32)
     discount, discount_above = _discount(customers), 0.5
     above = np.full(width, 1.0 / width)
-    tables, tables_above = np.ones(len(cells), np.int64), np.ones(width, np.int64)
-    average = np.zeros((contexts, width))
+    opened, tables_above = np.diff(bounds), np.ones(width, np.int64)
+    average = np.zeros((contexts, width), np.float32)
     for sweep in range(SWEEPS):
-        opening = STRENGTH + discount * np.bincount(context, tables, contexts)
-        tables = draw_tables(customers, opening[context] * above[word], discount, draw)
-        asked = np.bincount(word, tables, width).astype(np.int64)  # tables are customers above
+        asked = np.zeros(width, np.int64)  # tables are customers of the restaurant above
+        for context in range(contexts):
+            own = slice(bounds[context], bounds[context + 1])
+            opening = STRENGTH + discount * opened[context]
+            tables = draw_tables(customers[own], opening * above[word[own]], discount, draw)
+            opened[context] = tables.sum()
+            asked[word[own]] += tables
+            if sweep >= BURN_IN:
+                found = (STRENGTH + discount * opened[context]) * above
+                found[word[own]] += customers[own] - discount * tables
+                average[context] += found / (STRENGTH + customers[own].sum()) / (SWEEPS - BURN_IN)
         weight = (STRENGTH + discount_above * tables_above.sum()) / width
         tables_above = np.where(asked > 0, draw_tables(asked, np.full(width, weight), discount_above, draw), 0)
         above = ((asked - discount_above * tables_above)
                  + (STRENGTH + discount_above * tables_above.sum()) / width) / (STRENGTH + asked.sum())
-        if sweep >= BURN_IN:
-            opening = STRENGTH + discount * np.bincount(context, tables, contexts)
-            found = (opening / (STRENGTH + guests))[:, None] * above[None, :]
-            found[context, word] += (customers - discount * tables) / (STRENGTH + guests[context])
-            average += found / (SWEEPS - BURN_IN)
     return average
 
 
@@ -223,19 +228,19 @@ def score_documents(docs: DataFrame, teaches: Column, seated_words: int = SEATED
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"),
                         F.coalesce(teaches, F.lit(False)).alias("teaches"))
     counts = write_and_read(
-        map_arrow(texts.select("teaches", "text"), _count_words, "key long, word binary, n long")
-        .groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n")), scratch_path(spark, "word-counts"))
+        map_arrow(texts.select("teaches", "text"), _count_words, "word binary, n long")
+        .groupBy("word").agg(F.sum("n").alias("n")).withColumn("key", F.xxhash64("word")), scratch_path(spark, "word-counts"))
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     top = counts.where("n > 0").orderBy(F.desc("n"), "key").limit(seated_words).select("word", "n", "key").collect()
     lexicon = Lexicon({bytes(row.word): number for number, row in enumerate(top)}, min(context_words, len(top)))
     width, contexts = len(top) + 1, lexicon.contexts + 1
 
     seats = (map_arrow(texts.where("teaches").select("text"), _count_seats(lexicon), "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow())
+    logs = np.zeros((contexts, width), np.float32)
     if len(seats):
-        logs = np.log10(word_probabilities(seats["cell"].to_numpy(), seats["n"].to_numpy(), contexts, width))
-    else:
-        logs = np.zeros((contexts, width))
+        np.log10(word_probabilities(seats["cell"].to_numpy(), seats["n"].to_numpy(), contexts, width), out=logs)
+    del seats
     base = np.log10((np.array([row.n for row in top]) + 0.5) / (total + 0.5 * (kinds + 1)))
 
     # rare words: all those that are not among the seated ones
@@ -251,7 +256,7 @@ def score_documents(docs: DataFrame, teaches: Column, seated_words: int = SEATED
                     F.log10((F.col("seen") + 0.5) / (total + 0.5 * (kinds + 1))).alias("rare_base")))
 
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = map_arrow(numbered, _score_texts(lexicon, logs.astype(np.float32), base),
+    parts = map_arrow(numbered, _score_texts(lexicon, logs, base),
                       "row long, doc_id long, key long, n long, tokens long, base double, score double")
     times = F.col("n")
     return (parts.join(rare, "key", "left")
