@@ -1,4 +1,4 @@
-"""The block consumer when a topic's header record arrives late.
+"""Streams when files or records arrive out of order.
 
 The records below are made up for the test: one topic whose partition-1
 record arrives before the partition-0 record that carries the header.
@@ -8,10 +8,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from compare import assert_same, spark_rows
+from conftest import data_dir
+from stratus.plans import jobs
+from stratus.plans import observations as obs
 from stratus.session import scratch_path
 from stratus.sources.messages import read_message_blocks
-from stratus.streaming import blocks
+from stratus.sources.tables import load
+from stratus.streaming import blocks, feeds
 
 SCHEMA = "topic string, partition_no int, offset_no long, broker_ts timestamp_ntz, value binary"
 T = dt.datetime(2017, 3, 1, 0, 0)
@@ -37,3 +43,21 @@ def test_records_parked_until_their_header_arrives(spark):
     got = consumer.result(spark)
     assert got.count() == 6  # the short line of record (1, 1) is dropped
     assert_same(spark_rows(got), spark_rows(expected))
+
+
+def test_streams_keep_rows_of_files_in_any_order(spark, tmp_path):
+    base = data_dir("sf0.001")
+    readings = load(spark, base, "readings")
+    source = str(tmp_path / "readings")
+    for part in (4, 0, 5, 2, 1, 3):  # arrival times of the files overlap and go back
+        readings.where(F.pmod(F.dayofyear("received_at"), F.lit(6)) == part).coalesce(1).write.mode("append").parquet(source)
+    sites = obs.enriched_sites(spark, base)
+    ingest, stats = (feeds.BatchTable(str(tmp_path / name)) for name in ("ingest", "stats"))
+    feeds.start_ingest(feeds.readings_stream(spark, source), ingest, str(tmp_path / "c1")).awaitTermination()
+    feeds.start_monthly_stats(feeds.readings_stream(spark, source), sites, stats, str(tmp_path / "c2")).awaitTermination()
+    ids = {row[0] for row in jobs.clean_readings(spark, base).select("reading_id").collect()}
+    found = [row[0] for row in feeds.ingested(spark, ingest).select("reading_id").collect()]
+    assert len(found) == len(ids) and set(found) == ids
+    keys = [*feeds.STATS_KEYS, F.round("mean", 6), F.round("stddev", 6), "min", "max"]
+    expected = {tuple(row) for row in jobs.country_monthly_stats(spark, base).select(*keys).collect()}
+    assert {tuple(row) for row in feeds.monthly_stats_result(spark, stats).select(*keys).collect()} == expected
