@@ -20,7 +20,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 # Texts naming a non-finite value.
-NON_FINITE_PATTERN = r"^[+-]?(NaN|Infinity)$"
+NON_FINITE_TEXTS = ("NaN", "Infinity", "-Infinity")
 
 
 def trimmed(col: Column) -> Column:
@@ -50,11 +50,6 @@ def parse_plain_decimal(text: Column, low: float, high: float) -> Column:
     return F.when(is_finite(v) & v.between(low, high), v)
 
 
-def names_non_finite(text: Column) -> Column:
-    """True when the trimmed text is ``NaN`` or a signed ``Infinity``."""
-    return trimmed(text).rlike(NON_FINITE_PATTERN)
-
-
 def restore_decimal_point(v: Column) -> Column:
     """Undo a lost decimal point in a kelvin temperature.
 

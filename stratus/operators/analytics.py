@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.operators.cleaning import DESCRIPTION_FEED, MEASURES
@@ -170,13 +170,15 @@ def seasonal_gap_leaders(ranking: DataFrame, year: int = 2017, previous: int = 2
     """The top ``k`` cities of ``year`` per country that also have a gap in
     ``previous``, with their position in the full ``previous`` ranking.
 
-    A top city without a previous gap is dropped and nobody moves up.  The
-    cut to ``k`` happens before the join, which then pairs two city-sized
-    tables.
+    A top city without a previous gap is dropped and nobody moves up.  Both
+    years come out of one aggregate over the ranking, so that the readings
+    are read once.
     """
-    cur = ranking.where((F.col("year") == year) & (F.col("position") <= k))
-    prev = ranking.where(F.col("year") == previous).select(
-        "country", "city", F.col("gap").alias("previous_gap"),
-        F.col("position").alias("previous_position"))
-    return (cur.join(prev, ["country", "city"], "inner")
-            .select("country", "city", "gap", "position", "previous_gap", "previous_position"))
+    def of(when: int) -> Column:
+        return F.max(F.when(F.col("year") == when, F.struct("gap", "position")))
+
+    both = (ranking.where(F.col("year").isin(year, previous)).groupBy("country", "city")
+            .agg(of(year).alias("now"), of(previous).alias("before")))
+    return (both.where((F.col("now.position") <= k) & F.col("before").isNotNull())
+            .select("country", "city", "now.gap", "now.position", F.col("before.gap").alias("previous_gap"),
+                    F.col("before.position").alias("previous_position")))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.clock import parse_utc
-from stratus.functions.numbers import (DECIMAL_PATTERN, NON_FINITE_PATTERN, is_finite,
+from stratus.functions.numbers import (DECIMAL_PATTERN, NON_FINITE_TEXTS, is_finite,
                                        restore_decimal_point, trimmed)
 
 ColumnFn = Callable[[Column], Column]
@@ -86,7 +86,7 @@ def judge(readings: DataFrame, rules: dict[str, Rule] | None = None) -> DataFram
         num = F.when(feed == name, rule.repair(parsed)).otherwise(num)
     staged = staged.withColumns({
         "num": num,
-        "_non_finite": F.col("_text").rlike(NON_FINITE_PATTERN)
+        "_non_finite": F.col("_text").isin(*NON_FINITE_TEXTS)
                         | (parsed.isNotNull() & ~is_finite(parsed))})
     value = F.col("num")
     for name, rule in rules.items():

@@ -25,16 +25,26 @@ def _num_text(c: Column) -> Column:
 # flat text lines
 # --------------------------------------------------------------------------
 
+def escape_name(name: Column) -> Column:
+    """A name without commas, for a line of fields: ``\\c`` stands for a comma, ``\\b`` for ``\\``."""
+    return F.replace(F.replace(name, F.lit("\\"), F.lit("\\b")), F.lit(","), F.lit("\\c"))
+
+
+def unescape_name(text: Column) -> Column:
+    """The name that ``escape_name`` wrote."""
+    return F.replace(F.replace(text, F.lit("\\c"), F.lit(",")), F.lit("\\b"), F.lit("\\"))
+
+
 def query1_lines(q1: DataFrame) -> DataFrame:
     """``year,[c1, c2]`` per year."""
     return q1.select(F.concat(F.col("year").cast("string"), F.lit(",["),
-                              F.array_join("cities", ", "), F.lit("]")).alias("value"))
+                              F.array_join(F.transform("cities", escape_name), ", "), F.lit("]")).alias("value"))
 
 
 def query2_lines(q2: DataFrame) -> DataFrame:
     """``country,year,month,mean,std,min,max`` with the measure kept aside."""
     return q2.select("measure", F.concat_ws(
-        ",", "country", F.col("year").cast("string"), F.col("month").cast("string"),
+        ",", escape_name(F.col("country")), F.col("year").cast("string"), F.col("month").cast("string"),
         _num_text(F.col("mean")), _num_text(F.col("stddev")),
         _num_text(F.col("min")), _num_text(F.col("max"))).alias("value"))
 
@@ -42,7 +52,7 @@ def query2_lines(q2: DataFrame) -> DataFrame:
 def query3_lines(q3: DataFrame) -> DataFrame:
     """``country,city,gap2017,pos2017,gap2016,pos2016``."""
     return q3.select(F.concat_ws(
-        ",", "country", "city", _num_text(F.col("gap")), F.col("position").cast("string"),
+        ",", escape_name(F.col("country")), escape_name(F.col("city")), _num_text(F.col("gap")), F.col("position").cast("string"),
         _num_text(F.col("previous_gap")), F.col("previous_position").cast("string")).alias("value"))
 
 
@@ -71,7 +81,7 @@ def read_query1_lines(spark, path: str) -> DataFrame:
     inner = F.regexp_replace(F.regexp_replace(parts[1], r"^\[", ""), r"\]$", "")
     return t.select(parts[0].try_cast("int").alias("year"),
                     F.when(inner == "", F.array().cast("array<string>"))
-                    .otherwise(F.split(inner, ", ")).alias("cities"))
+                    .otherwise(F.transform(F.split(inner, ", "), unescape_name)).alias("cities"))
 
 
 def read_query2_lines(spark, path: str) -> DataFrame:
@@ -79,7 +89,7 @@ def read_query2_lines(spark, path: str) -> DataFrame:
     t = _nonblank(spark.read.text(path))
     f = F.split("value", ",")
     return t.where(F.size(f) == 7).select(
-        F.col("measure"), f[0].alias("country"), f[1].try_cast("int").alias("year"),
+        F.col("measure"), unescape_name(f[0]).alias("country"), f[1].try_cast("int").alias("year"),
         f[2].try_cast("int").alias("month"), f[3].try_cast("double").alias("mean"),
         f[4].try_cast("double").alias("stddev"), f[5].try_cast("double").alias("min"),
         f[6].try_cast("double").alias("max"))
@@ -90,7 +100,7 @@ def read_query3_lines(spark, path: str) -> DataFrame:
     t = _nonblank(spark.read.text(path))
     f = F.split("value", ",")
     return t.where(F.size(f) == 6).select(
-        f[0].alias("country"), f[1].alias("city"), f[2].try_cast("double").alias("gap"),
+        unescape_name(f[0]).alias("country"), unescape_name(f[1]).alias("city"), f[2].try_cast("double").alias("gap"),
         f[3].try_cast("int").alias("position"), f[4].try_cast("double").alias("previous_gap"),
         f[5].try_cast("int").alias("previous_position"))
 
@@ -182,12 +192,15 @@ def lookup_result_cells(versions: DataFrame, requests: DataFrame) -> DataFrame:
     return current_cells(versions.join(keys, CELL_KEYS, "left_semi"))
 
 
+def _one_per_version(versions: DataFrame) -> DataFrame:
+    """One row per cell and version; of a version written twice, the later load's."""
+    return versions.groupBy(*CELL_KEYS, "version").agg(F.max_by("value", "load").alias("value"))
+
+
 def result_history(versions: DataFrame) -> DataFrame:
     """Every version of each cell as a map, plus the latest value.  A version
     written twice for the same cell keeps the value of the later load."""
-    per_version = (versions.groupBy(*CELL_KEYS, "version")
-                   .agg(F.max_by("value", "load").alias("value")))
-    return (per_version.groupBy(*CELL_KEYS)
+    return (_one_per_version(versions).groupBy(*CELL_KEYS)
             .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("version", "value"))))
                  .alias("versions"),
                  F.max_by("value", "version").alias("latest")))
@@ -200,6 +213,7 @@ def retract_result_cells(versions: DataFrame, targets: DataFrame) -> DataFrame:
     qualifier, that family of the row; with both, only the largest version
     of that cell.  Each kind is an anti join on its own key columns.
     """
+    versions = _one_per_version(versions)
     t = targets.select(*CELL_KEYS).distinct()
     rows = t.where(F.col("family").isNull()).select("result", "row_key")
     fams = t.where(F.col("family").isNotNull() & F.col("qualifier").isNull()).select(

@@ -125,7 +125,8 @@ def latest_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_sites(spark: SparkSession, base: str) -> DataFrame:
     """Every site with the time zone and country whose polygons contain it."""
-    return obs.enriched_sites(spark, base)
+    configure_session(spark)
+    return spatial.enrich_sites(site_source.read_sites(load(spark, base, "sites")), obs.zone_rings(spark, base))
 
 
 def local_time_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -152,9 +153,9 @@ def daily_clear_counts(spark: SparkSession, base: str) -> DataFrame:
 def clear_sky_cities(spark: SparkSession, base: str) -> DataFrame:
     """Clear-sky cities per year, written as text lines and returned."""
     q1 = analytics.clear_sky_cities(_descriptions(spark, base, analytics.CLEAR_SKY))
-    path = scratch_path(spark, "query1")
-    results.query1_lines(q1).write.text(path)
-    return results.read_query1_lines(spark, path)
+    q1 = write_and_read(q1, scratch_path(spark, "clear-sky-cities"))
+    results.query1_lines(q1).write.text(scratch_path(spark, "query1"))
+    return q1
 
 
 def city_mean_temperature(spark: SparkSession, base: str) -> DataFrame:
@@ -167,12 +168,10 @@ def _monthly_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_monthly_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly statistics, written as one text output per measure and
-    returned read back."""
-    q2 = _monthly_stats(spark, base)
-    path = scratch_path(spark, "query2")
-    results.query2_lines(q2).write.partitionBy("measure").text(path)
-    return results.read_query2_lines(spark, path)
+    """Monthly statistics, also written as one text output per measure."""
+    q2 = write_and_read(_monthly_stats(spark, base), scratch_path(spark, "monthly-stats"))
+    results.query2_lines(q2).write.partitionBy("measure").text(scratch_path(spark, "query2"))
+    return q2
 
 
 def monthly_stats_wide(spark: SparkSession, base: str) -> DataFrame:
@@ -198,11 +197,10 @@ def _leaders(spark: SparkSession, base: str, year: int = 2017, previous: int = 2
 
 
 def seasonal_gap_leaders(spark: SparkSession, base: str) -> DataFrame:
-    """Seasonal gap leaders, written as text lines and returned read back."""
-    q3 = _leaders(spark, base)
-    path = scratch_path(spark, "query3")
-    results.query3_lines(q3).write.text(path)
-    return results.read_query3_lines(spark, path)
+    """Seasonal gap leaders, also written as text lines."""
+    q3 = write_and_read(_leaders(spark, base), scratch_path(spark, "seasonal-gap-leaders"))
+    results.query3_lines(q3).write.text(scratch_path(spark, "query3"))
+    return q3
 
 
 # --------------------------------------------------------------------------

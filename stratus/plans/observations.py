@@ -119,7 +119,7 @@ def enriched_sites(spark: SparkSession, base: str) -> DataFrame:
     raw_bounds = load(spark, base, "boundaries")
     return stored_by_content(
         spark, "enriched_sites", [raw_sites, raw_bounds],
-        lambda: enrich_sites(read_sites(raw_sites), read_zones(raw_bounds)).coalesce(1))
+        lambda: enrich_sites(read_sites(raw_sites), read_zones(raw_bounds)))
 
 
 def polygon_cell_cover(spark: SparkSession, base: str) -> DataFrame:

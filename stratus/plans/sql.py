@@ -43,7 +43,7 @@ judged AS (
     CASE WHEN ts IS NULL THEN 'bad_datetime'
          WHEN value = '' THEN 'empty'
          WHEN feed NOT IN ('temperature', 'pressure', 'humidity') THEN NULL
-         WHEN regexp_full_match(t, '[+-]?(NaN|Infinity)') OR isnan(num) OR isinf(num) THEN 'not_finite'
+         WHEN regexp_full_match(t, 'NaN|-?Infinity') OR isnan(num) OR isinf(num) THEN 'not_finite'
          WHEN num IS NULL THEN 'not_a_number'
          WHEN feed = 'temperature' AND rep > 400 THEN 'out_of_range'
          WHEN feed = 'humidity' AND (rep < 0 OR rep > 100) THEN 'out_of_range'
