@@ -182,3 +182,20 @@ def seasonal_gap_leaders(ranking: DataFrame, year: int = 2017, previous: int = 2
     return (both.where((F.col("now.position") <= k) & F.col("before").isNotNull())
             .select("country", "city", "now.gap", "now.position", F.col("before.gap").alias("previous_gap"),
                     F.col("before.position").alias("previous_position")))
+
+
+# --------------------------------------------------------------------------
+# hourly weather
+# --------------------------------------------------------------------------
+
+def hourly_weather(latest: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The measures and the description side by side, per city and UTC hour with any reading.
+
+    ``latest`` has one row per feed, city and instant.  A measure is its mean within the hour, the
+    description the last one of the hour.
+    """
+    said = F.col("description").isNotNull()
+    return (latest.groupBy("city", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"))
+            .agg(*[F.avg(F.when(F.col("feed") == m, F.col("value"))).alias(m) for m in measures],
+                 F.max(F.when(said, F.struct("ts", "description"))).alias("said"))
+            .select("city", "hour", *measures, F.col("said.description").alias("description")))

@@ -53,3 +53,20 @@ def unknown_city_readings(clean: DataFrame, sites: DataFrame) -> DataFrame:
             .groupBy("feed", "city")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def zone_release_changes(clean: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cities whose time zone differs between two releases, and what it does to their readings.
+
+    ``old`` and ``new`` give ``city, timezone``; a null zone means UTC on the clock but counts as a
+    different name.  ``readings`` counts the city's clean readings, ``shifted`` those whose local time changes.
+    Only the changed cities are sent to the readings, which are counted before any shuffle.
+    """
+    changed = (old.select("city", F.col("timezone").alias("old_timezone"))
+               .join(new.select("city", F.col("timezone").alias("new_timezone")), "city")
+               .where(~F.col("old_timezone").eqNullSafe(F.col("new_timezone"))))
+    moved = local_time(F.col("ts"), F.col("old_timezone")) != local_time(F.col("ts"), F.col("new_timezone"))
+    counts = (clean.select("city", "ts").join(bounded_broadcast(changed, MAX_BROADCAST_SITES), "city")
+              .groupBy("city").agg(F.count(F.lit(1)).alias("readings"), F.count_if(moved).alias("shifted")))
+    return (changed.join(counts, "city", "left").fillna(0, ["readings", "shifted"])
+            .select("city", "old_timezone", "new_timezone", "readings", "shifted"))

@@ -179,6 +179,12 @@ def current_cells(versions: DataFrame) -> DataFrame:
             .select(*CELL_KEYS, F.col("w.value").alias("value"), F.col("w.version").alias("version")))
 
 
+def cells_with_last_load(versions: DataFrame) -> DataFrame:
+    """The latest value of every cell and ``load_no``, the last load that held it."""
+    return versions.groupBy(*CELL_KEYS).agg(
+        F.max_by("value", F.struct("version", "load")).alias("value"), F.max("load").cast("int").alias("load_no"))
+
+
 def upsert_result_cells(existing: DataFrame | None, load: DataFrame, replace: bool = False) -> DataFrame:
     """Merge a new load into the stored cells; the newest version of a cell
     wins and cells only in the stored table survive unless ``replace``."""

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stratus.operators import analytics, cleaning, clustering, enrich, results, spatial
 from stratus.operators.cleaning import DESCRIPTION_FEED, MEASURES
-from stratus.operators.observation_table import ObservationTable
+from stratus.operators.observation_table import ObservationTable, latest_per_key
 from stratus.plans import observations as obs
-from stratus.session import configure_session, scratch_path, write_and_read
-from stratus.sources import messages, sheets
+from stratus.session import configure_session, scratch_path, stable_path, write_and_read
+from stratus.sources import files, messages, sheets
 from stratus.sources import sites as site_source
 from stratus.sources.readings import dedupe_readings as dedupe
 from stratus.sources.tables import load
@@ -109,14 +109,25 @@ def unknown_city_readings(spark: SparkSession, base: str) -> DataFrame:
     return enrich.unknown_city_readings(obs.clean(spark, base), obs.sites(spark, base))
 
 
-def latest_readings(spark: SparkSession, base: str) -> DataFrame:
+def latest_readings(spark: SparkSession, base: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
     """The long observation table holding the latest value per feed, city
-    and instant, kept as arrival batches merged on read."""
+    and instant, kept as arrival batches merged on read.
+
+    ``table`` names a table that lasts: later runs merge their readings into it under a ``batch_id`` of
+    their own, and a batch sent again replaces itself.  Without a name the table starts empty.
+    """
     configure_session(spark)
     batch = cleaning.clean_readings(load(spark, base, "readings"), keep=["received_at"])
-    table = ObservationTable(scratch_path(spark, "observations"))
-    table.upsert(batch, batch_id=0)
-    return table.current(spark)
+    stored = ObservationTable(stable_path(spark, table) if table else scratch_path(spark, "observations"))
+    stored.upsert(batch, batch_id)
+    return stored.current(spark)
+
+
+def hourly_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Temperature, pressure, humidity and description side by side per city and hour, corrections applied."""
+    configure_session(spark)
+    return analytics.hourly_weather(latest_per_key(
+        cleaning.clean_readings(load(spark, base, "readings"), keep=["received_at"])))
 
 
 # --------------------------------------------------------------------------
@@ -232,6 +243,17 @@ def join_containing_zone(spark: SparkSession, base: str) -> DataFrame:
     return spatial.join_containing_zone(obs.sites(spark, base), obs.zone_rings(spark, base))
 
 
+def zone_release_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Sites whose time zone changes with the later release of the zone polygons, with how many of their
+    readings exist and how many get another local time."""
+    configure_session(spark)
+    site_rows = obs.sites(spark, base)
+    site_rows = site_rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    old, new = (write_and_read(spatial.join_containing_zone(site_rows, rings), scratch_path(spark, "site-zones"))
+                for rings in (obs.zone_rings(spark, base), obs.released_zone_rings(spark, base)))
+    return enrich.zone_release_changes(obs.clean(spark, base), old, new)
+
+
 def assign_country(spark: SparkSession, base: str) -> DataFrame:
     """Each site's country by containment in the country polygons, or null."""
     return spatial.assign_country(obs.sites(spark, base), obs.zone_rings(spark, base))
@@ -248,8 +270,7 @@ def polygon_cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cell_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """Each grid cell's candidate zone polygons in lookup order, with one-zone and fallback marks.
-    Each grid cell's candidate zone polygons in lookup order, with one-zone and fallback marks."""
+    """Each grid cell's candidate zone polygons in lookup order, with one-zone and fallback marks."""
     return spatial.cell_candidates(_cells(spark, base))
 
 
@@ -313,9 +334,9 @@ def read_wide_parquet(spark: SparkSession, base: str) -> DataFrame:
 
 def land_sheets_csv(spark: SparkSession, base: str) -> DataFrame:
     """Land every sheet as a CSV file, return the landed lines read back."""
-    landed = sheets.land_sheets_csv(load(spark, base, "sheet_lines"),
-                                    scratch_path(spark, "landed"))
-    return sheets.read_landed_sheets(spark, landed)
+    folder = scratch_path(spark, "landed")
+    files.write_sheet_files(load(spark, base, "sheet_lines"), folder)
+    return files.read_sheet_files(spark, folder)
 
 
 def convert_sheets_to_parquet(spark: SparkSession, base: str) -> DataFrame:

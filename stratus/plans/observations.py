@@ -49,6 +49,11 @@ def zone_rings(spark: SparkSession, base: str) -> DataFrame:
     return read_zones(load(spark, base, "boundaries"))
 
 
+def released_zone_rings(spark: SparkSession, base: str) -> DataFrame:
+    """The rings of the later release of the time-zone polygons."""
+    return read_zones(load(spark, base, "zone_release").withColumn("layer", F.lit("timezone")))
+
+
 def sites(spark: SparkSession, base: str) -> DataFrame:
     return read_sites(load(spark, base, "sites"))
 
@@ -187,3 +192,18 @@ def source_observations(spark: SparkSession, base: str, source: str,
     clean_cells = clean_readings(cells(spark, base, source, feeds), deduped=source != "readings")
     return (local_time_readings(clean_cells, site_table)
             .withColumn("source", F.lit(source)).select(*OBSERVATION_COLUMNS))
+
+
+FILE_COLUMNS = ["format", "feed", "network", "city", "ts", "value", "description"]
+
+
+def file_observations(spark: SparkSession, csv_folder: str, parquet_folder: str) -> DataFrame:
+    """Clean observations of every wide CSV file and wide Parquet table under two landing folders.
+
+    Nothing is merged: repeated cells stay, as do those of a city that reports through several networks.
+    """
+    from stratus.sources.files import csv_file_cells, parquet_file_cells
+    landed = csv_file_cells(spark, csv_folder).withColumn("format", F.lit("csv")).unionByName(
+        parquet_file_cells(spark, parquet_folder).withColumn("format", F.lit("parquet")))
+    raw = landed.withColumn("reading_id", F.lit(None).cast("long")).withColumnRenamed("raw", "value")
+    return clean_readings(raw, deduped=True, keep=["format", "network"]).select(*FILE_COLUMNS)

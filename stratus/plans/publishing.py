@@ -8,9 +8,13 @@ those results out for the result store and read them back.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus import stores
 from stratus.operators import analytics, results
 from stratus.operators.cleaning import DESCRIPTION_FEED, MEASURES
 from stratus.plans import observations as obs
@@ -19,16 +23,20 @@ from stratus.session import configure_session, scratch_path, write_and_read
 
 def query_results(spark: SparkSession, base: str, readings: DataFrame | None = None,
                   site_table: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(clear-sky cities, monthly statistics, seasonal gap leaders)."""
+    """(clear-sky cities, monthly statistics, seasonal gap leaders).
+
+    The three small results are stored, so laying them out in several ways does not read the feed again.
+    """
     configure_session(spark)
     site_table = obs.enriched_sites(spark, base) if site_table is None else site_table
     desc = obs.observations(spark, base, [DESCRIPTION_FEED], F.col("value") == analytics.CLEAR_SKY,
                             readings, site_table)
     meas = obs.observations(spark, base, MEASURES, None, readings, site_table)
-    q1 = analytics.clear_sky_cities(desc)
-    q2 = analytics.monthly_stats(meas)
-    q3 = analytics.seasonal_gap_leaders(analytics.seasonal_gap_ranking(meas))
-    return q1, q2, q3
+    temperatures = obs.observations(spark, base, ["temperature"], None, readings, site_table)
+    return tuple(write_and_read(result, scratch_path(spark, name)) for name, result in (
+        ("clear-sky-cities", analytics.clear_sky_cities(desc)),
+        ("monthly-stats", analytics.monthly_stats(meas)),
+        ("seasonal-gap-leaders", analytics.seasonal_gap_leaders(analytics.seasonal_gap_ranking(temperatures)))))
 
 
 def results_text_roundtrip(spark: SparkSession, base: str) -> DataFrame:
@@ -52,28 +60,42 @@ def cells_from_text(spark: SparkSession, q1: DataFrame, q2: DataFrame, q3: DataF
                                 results.read_query3_lines(spark, paths["query3"]))
 
 
-def publish(spark: SparkSession, cells: DataFrame, store: str | None, version: int,
-            load_no: int, replace: bool = False) -> tuple[str, DataFrame]:
-    """Merge a load of cells into the versioned cell store at ``store``.
+def load_cells(spark: SparkSession, cells: DataFrame, store: str, replace: bool = False) -> DataFrame:
+    """Merge a load of cells into the named cell store; return all cell versions it then holds.
 
-    The store keeps every version.  Each load writes a new store folder
-    (earlier ones stay readable), so a failed load never leaves a
-    half-written table behind.  Returns the new store path and its current
-    cells.
+    ``replace`` empties the store first.  A load that fails leaves the store as it was.
+    """
+    folders = {} if replace else stores.current_folders(spark, store)
+    existing = spark.read.parquet(folders["cells"]) if folders else None
+    last = existing.agg(F.max("load"), F.max("version")).first() if folders else (None, None)
+    version = max(time.time_ns() // 1_000_000, (last[1] or 0) + 1)
+    path = stores.new_folder(spark, store, "cells")
+    stored = write_and_read(
+        results.store_load(existing, results.with_version(cells, version, (last[0] or 0) + 1)), path)
+    stores.commit(spark, store, {"cells": path})
+    return stored
+
+
+def publish_results(spark: SparkSession, base: str, replace: bool = False, store: str | None = None) -> DataFrame:
+    """Load the three results into a cell store via their text lines; return the latest value of every cell.
+
+    ``store`` names a store that lasts: earlier loads' cells survive unless ``replace``.  Without a name the
+    results go to an empty store of their own.
     """
-    existing = None if store is None or replace else spark.read.parquet(store)
-    stored = results.store_load(existing, results.with_version(cells, version, load_no), replace)
-    new_store = scratch_path(spark, "result_store")
-    stored = write_and_read(stored, new_store)
-    return new_store, results.current_cells(stored)
+    cells = cells_from_text(spark, *query_results(spark, base))
+    stored = load_cells(spark, cells, store or f"result-cells-{uuid.uuid4().hex}", replace)
+    return results.current_cells(stored).select(*results.CELL_KEYS, "value")
 
 
-def publish_results(spark: SparkSession, base: str, replace: bool = False) -> DataFrame:
-    """Load the three results into an empty cell store via their text lines;
-    return the latest value of every cell."""
-    cells = cells_from_text(spark, *query_results(spark, base))
-    _, current = publish(spark, cells, None, version=1, load_no=1, replace=replace)
-    return current.select(*results.CELL_KEYS, "value")
+def refresh_results(spark: SparkSession, base: str, store: str, readings: DataFrame | None = None,
+                    replace: bool = False) -> DataFrame:
+    """Compute the three results anew and merge them into the named store that earlier sessions left.
+
+    Returns the latest value of every cell and ``load_no``, the last load that held it; cells that the
+    results no longer have keep their older number.
+    """
+    cells = results.result_cells(*query_results(spark, base, readings))
+    return results.cells_with_last_load(load_cells(spark, cells, store, replace))
 
 
 def results_report(spark: SparkSession, base: str, result: str = "query2",

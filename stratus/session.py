@@ -7,6 +7,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return stable_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when no row was ever written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def attempt_token() -> str:
     """A token that sorts after every token made earlier, for one write."""
     return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
@@ -103,4 +114,4 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).schema(df.schema).load(path)

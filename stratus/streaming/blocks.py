@@ -1,12 +1,12 @@
 """Message blocks of wide CSV sheets consumed as a stream.
 
 Records arrive per topic and partition in offset order.  A topic's header
-is the first line of its record at the smallest (partition, offset), which
-is partition 0, offset 0; once that record has been seen the header is
-final.  Each micro-batch
+is the first line of its record at the smallest (partition, offset) that the
+queue still holds; once that record has been seen the header is final.  Each
+micro-batch
 
-1. merges the headers its records carry into the stored header table,
-2. turns every record whose topic has a final header into raw cells, and
+1. stores the headers that its records carry,
+2. turns every record whose topic has a header into raw cells, and
 3. parks records of topics still without a header; they are turned into
    cells in the batch in which their header first appears.
 
@@ -34,65 +34,50 @@ def messages_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def _first_records(records: DataFrame) -> DataFrame:
-    return (records.groupBy("topic")
-            .agg(F.min(F.struct("partition_no", "offset_no")).alias("pos"),
-                 F.min_by("value", F.struct("partition_no", "offset_no")).alias("value")))
-
-
 class BlockConsumer:
-    """The per-batch logic and stored state of the block stream."""
+    """The per-batch logic and stored state of the block stream.
+
+    ``starts`` tells where topics begin (``topic, partition_no, offset_no``, the earliest record that the
+    queue holds); topics that it does not name begin at partition 0, offset 0.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, starts: DataFrame | None = None):
         self.cells = BatchTable(f"{root}/cells")
         self.headers = BatchTable(f"{root}/headers")
         self.parked = BatchTable(f"{root}/parked")
-
-    def _known_headers(self, spark: SparkSession, before: int) -> DataFrame | None:
-        try:
-            h = self.headers.read(spark).where(F.col("batch") < before)
-        except Exception:  # no header stored yet
-            return None
-        return h
+        self.starts = starts
+
+    def _headers_in(self, records: DataFrame) -> DataFrame:
+        """``topic, header, header_fields`` of the topics whose first record is among ``records``."""
+        at = F.struct("partition_no", "offset_no")
+        if self.starts is None:
+            first = records.where((F.col("partition_no") == 0) & (F.col("offset_no") == 0))
+        else:
+            starts = self.starts.select("topic", at.alias("start"))
+            origin = F.struct(F.lit(0).alias("partition_no"), F.lit(0).cast("long").alias("offset_no"))
+            first = records.join(starts, "topic", "left").where(at == F.coalesce("start", origin))
+        lines = F.filter(F.split(F.decode(F.col("value"), "UTF-8"), r"[\r\n]+", -1), lambda s: s != "")
+        return (first.dropDuplicates(["topic"]).select("topic", lines[0].alias("header"))
+                .withColumn("header_fields", split_fields(F.col("header"))))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        seen = self._known_headers(spark, batch_id)
-        firsts = _first_records(batch.select("topic", "partition_no", "offset_no", "value"))
-        if seen is not None:
-            prev = seen.groupBy("topic").agg(F.min_by(F.struct("pos", "value"), F.col("pos")).alias("w")) \
-                .select("topic", "w.pos", "w.value")
-            firsts = _first_records(prev.select("topic", F.col("pos.partition_no").alias("partition_no"),
-                                                F.col("pos.offset_no").alias("offset_no"), "value")
-                                    .unionByName(firsts.select(
-                                        "topic", F.col("pos.partition_no").alias("partition_no"),
-                                        F.col("pos.offset_no").alias("offset_no"), "value")))
-        firsts = firsts.persist()
-        self.headers.write(firsts, batch_id)
-        final = firsts.where((F.col("pos.partition_no") == 0) & (F.col("pos.offset_no") == 0))
-        lines = F.filter(F.split(F.decode(F.col("value"), "UTF-8"), r"[\r\n]+", -1), lambda s: s != "")
-        header = final.select("topic", lines[0].alias("header")) \
-            .withColumn("header_fields", split_fields(F.col("header")))
-        ready = batch.join(header.select("topic"), "topic", "left_semi")
-        waiting = batch.join(header.select("topic"), "topic", "left_anti")
-        parts = [message_cells(ready, F.broadcast(header))]
-        if seen is not None:
-            was_final = seen.where((F.col("pos.partition_no") == 0) & (F.col("pos.offset_no") == 0)) \
-                .select("topic").distinct()
-            newly = header.join(was_final, "topic", "left_anti")
-            try:
-                parked = self.parked.read(spark).where(F.col("batch") < batch_id).drop("batch")
-                parts.append(message_cells(parked.join(newly.select("topic"), "topic", "left_semi"),
-                                           F.broadcast(newly)))
-            except Exception:  # nothing parked yet
-                pass
-        self.parked.write(waiting, batch_id)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        fresh = self._headers_in(batch)
+        known = self.headers.before(spark, batch_id)
+        if known is not None:
+            known = known.dropDuplicates(["topic"])
+            fresh = fresh.join(known, "topic", "left_anti")
+        fresh = fresh.persist()
+        headers = fresh if known is None else known.select(*fresh.columns).unionByName(fresh)
+        out = message_cells(batch, headers)
+        parked = self.parked.before(spark, batch_id)
+        if parked is not None:
+            out = out.unionByName(message_cells(parked, fresh))
+        self.headers.write(fresh, batch_id)
+        self.parked.write(batch.join(headers, "topic", "left_anti"), batch_id)
         self.cells.write(out.select(*CELL_COLUMNS), batch_id)
-        firsts.unpersist()
+        fresh.unpersist()
         batch.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
