@@ -27,9 +27,6 @@ from stratus.functions import geo
 
 # Height in degrees of the latitude strips edges are indexed by.
 DEFAULT_STRIP_DEG = 0.1
-# Polygons larger than this (degrees wide, degrees tall) get an exact cell
-# cover; smaller ones simply list every cell of their bounding box.
-LARGE_POLYGON_SPAN = (2.0, 1.0)
 TOTAL_CELLS = geo.GRID_COLUMNS * geo.GRID_ROWS
 
 
@@ -224,6 +221,15 @@ def grid_points(sites: DataFrame) -> DataFrame:
         F.when(ok, geo.cell_y(lat)).alias("cell_y"))
 
 
+def _located_sites(sites: DataFrame) -> DataFrame:
+    """Sites with the grid cell that polygons at their coordinates are listed under.
+
+    Unlike ``grid_points`` this keeps longitude 180 in the last column, where polygons reaching it are."""
+    return sites.select("city", "longitude", "latitude",
+                        _clamp(geo.cell_x(F.col("longitude")), 0, 359).alias("cell_x"),
+                        _clamp(geo.cell_y(F.col("latitude")), 0, 359).alias("cell_y"))
+
+
 def _clamp(c, lo, hi):
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
@@ -235,45 +241,40 @@ def _cell_range(lo_lng, hi_lng, lo_lat, hi_lat):
     return xs, ys
 
 
-def polygon_cells(rings: DataFrame, large_span: tuple[float, float] = LARGE_POLYGON_SPAN) -> DataFrame:
-    """The lookup-grid cells each polygon may touch.
+def _edge_cells(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """The grid cells that edges pass through: each edge is cut at the borders of the grid's rows, and a
+    piece lists the columns between its two ends."""
+    top, bottom = F.greatest("y1", "y2"), F.least("y1", "y2")
+    rows = F.sequence(_clamp(geo.cell_y(top), 0, 359), _clamp(geo.cell_y(bottom), 0, 359))
+    pieces = edges.select(*keys, "x1", "y1", "x2", "y2", F.explode(rows).alias("cell_y"))
+
+    def x_at(y, end: str):
+        across = F.col("x1") + (y - F.col("y1")) * (F.col("x2") - F.col("x1")) / F.nullif("rise", F.lit(0.0))
+        return F.coalesce(across, F.col(end))
+
+    pieces = pieces.withColumn("rise", F.col("y2") - F.col("y1"))
+    upper = x_at(F.least(top, F.lit(90.0) - F.col("cell_y") / 2.0), "x1")
+    lower = x_at(F.greatest(bottom, F.lit(90.0) - (F.col("cell_y") + 1) / 2.0), "x2")
+    columns = F.sequence(_clamp(geo.cell_x(F.least(upper, lower)), 0, 359),
+                         _clamp(geo.cell_x(F.greatest(upper, lower)), 0, 359))
+    return pieces.select(*keys, F.explode(columns).alias("cell_x"), "cell_y")
+
+
+def polygon_cells(rings: DataFrame) -> DataFrame:
+    """The lookup-grid cells each polygon's outline passes through or encloses.
 
-    A small polygon lists every cell of its bounding box.  A polygon wider
-    than ``large_span[0]`` and taller than ``large_span[1]`` degrees lists
-    only the cells its outline's edges pass through (each edge's box of
-    cells) and the cells whose centre lies inside the outline.
+    A cell without an edge lies wholly inside or outside, which its centre tells.
     Output: ``feature_id, layer, name, polygon_id, cell_x, cell_y``.
     """
     keys = ["feature_id", "layer", "name", "polygon_id"]
     outlines = rings.where(F.col("ring_id") == 0)
-    prof = polygon_profile(outlines)
-    large = ((F.col("max_lng") - F.col("min_lng") > large_span[0])
-             & (F.col("max_lat") - F.col("min_lat") > large_span[1]))
-    small_xs, small_ys = _cell_range(F.col("min_lng"), F.col("max_lng"),
-                                     F.col("min_lat"), F.col("max_lat"))
-    small = (prof.where(~large)
-             .select(*keys, F.explode(small_xs).alias("cell_x"), small_ys.alias("ys"))
-             .select(*keys, "cell_x", F.explode("ys").alias("cell_y")))
-    big = prof.where(large).select(*keys, "min_lng", "max_lng", "min_lat", "max_lat")
-    big_outlines = outlines.join(big.select(*keys), keys, "left_semi")
-    exs, eys = _cell_range(F.least("x1", "x2"), F.greatest("x1", "x2"),
-                           F.least("y1", "y2"), F.greatest("y1", "y2"))
-    edge_cells = (ring_edges(big_outlines)
-                  .select(*keys, F.explode(exs).alias("cell_x"), eys.alias("ys"))
-                  .select(*keys, "cell_x", F.explode("ys").alias("cell_y")))
-    # centres of every box cell of a large polygon, tested against its outline
-    bxs, bys = _cell_range(F.col("min_lng"), F.col("max_lng"), F.col("min_lat"), F.col("max_lat"))
-    centres = (big.select(*keys, F.explode(bxs).alias("cell_x"), bys.alias("ys"))
-               .select(*keys, "cell_x", F.explode("ys").alias("cell_y"))
+    centres = (polygon_boxes(outlines)
                .withColumn("lng", F.col("cell_x") - F.lit(180.0) + F.lit(0.5))
-               .withColumn("lat", F.lit(90.0) - F.col("cell_y") / 2.0 - F.lit(0.25))
-               .withColumn("pid", F.concat_ws(":", "feature_id", "polygon_id", "cell_x", "cell_y")))
-    inside = (containing_polygons(centres.select("pid", "lng", "lat").distinct(), big_outlines)
-              .select("pid", F.col("feature_id").alias("f2"), F.col("polygon_id").alias("p2")))
-    centre_cells = (centres.join(inside, "pid")
-                    .where((F.col("f2") == F.col("feature_id")) & (F.col("p2") == F.col("polygon_id")))
-                    .select(*keys, "cell_x", "cell_y"))
-    return small.unionByName(edge_cells).unionByName(centre_cells).distinct()
+               .withColumn("lat", F.lit(90.0) - F.col("cell_y") / 2.0 - F.lit(0.25)))
+    inside = containing_polygons(
+        centres.select(F.struct("cell_x", "cell_y").alias("pid"), "lng", "lat").distinct(), outlines)
+    return (_edge_cells(ring_edges(outlines), keys)
+            .unionByName(inside.select(*keys, "pid.cell_x", "pid.cell_y")).distinct())
 
 
 def cell_candidates(cells: DataFrame, layer: str = "timezone") -> DataFrame:
@@ -334,7 +335,7 @@ def join_likely_zone(sites: DataFrame, rings: DataFrame, candidates: DataFrame)
     first that contains the site wins; when none does the last zone wins
     untested.  An empty cell, or unusable coordinates, give null.
     """
-    pts = grid_points(sites).join(sites.select("city", "longitude", "latitude"), "city")
+    pts = _located_sites(sites).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     summary = candidates.select("cell_x", "cell_y", "zones", "sole_zone", "fallback_zone").distinct()
     located = pts.join(summary, ["cell_x", "cell_y"], "left")
     mixed = located.where(F.col("zones") > 1).select(
@@ -347,7 +348,8 @@ def join_likely_zone(sites: DataFrame, rings: DataFrame, candidates: DataFrame)
                     ["cell_x", "cell_y", "feature_id", "polygon_id"])
               .where(F.col("zone") != F.col("fallback_zone"))
               .groupBy("pid").agg(F.min_by("zone", "priority").alias("exact_zone")))
-    return (located.join(tested.withColumnRenamed("pid", "city"), "city", "left")
+    return (sites.select("city").join(located, "city", "left")
+            .join(tested.withColumnRenamed("pid", "city"), "city", "left")
             .select("city", F.when(F.col("zones") == 1, F.col("sole_zone"))
                     .otherwise(F.coalesce("exact_zone", "fallback_zone")).alias("timezone")))
 
@@ -358,15 +360,15 @@ def zone_distances(sites: DataFrame, rings: DataFrame, cells: DataFrame,
 
     Nearby polygons are those listed in the site's grid cell or in the cells
     up to ``radius_cells`` degrees away in every direction (rows are half a
-    degree, so twice as many rows as columns are searched).  The distance is
+    degree, so twice as many rows as columns are searched), across longitude 180 too.  The distance is
     the smallest over the polygon's outline vertices, or over its edges when
     ``exact``.  Output: ``city, feature_id, polygon_id, zone, km``.
     """
-    pts = grid_points(sites).where(F.col("cell_x").isNotNull()).join(
-        sites.select("city", "longitude", "latitude"), "city")
+    pts = _located_sites(sites).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     r = radius_cells
     near = (pts.select("city", "longitude", "latitude",
-                       F.explode(F.sequence(F.col("cell_x") - r, F.col("cell_x") + r)).alias("nx"),
+                       F.explode(F.transform(F.sequence(F.col("cell_x") - r, F.col("cell_x") + r),
+                                             lambda x: F.pmod(x, F.lit(geo.GRID_COLUMNS)))).alias("nx"),
                        F.sequence(F.col("cell_y") - 2 * r, F.col("cell_y") + 2 * r).alias("nys"))
             .select("city", "longitude", "latitude", "nx", F.explode("nys").alias("ny")))
     tz_cells = cells.where(F.col("layer") == "timezone").select(

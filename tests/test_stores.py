@@ -6,13 +6,14 @@ All rows here are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.operators import stats_store
+from stratus.operators import analytics, enrich, results, stats_store
 from stratus.operators.observation_table import ObservationTable
-from stratus.plans import incremental
+from stratus.plans import incremental, publishing
 from stratus.session import scratch_path
 
 OBS = ("feed string, city string, ts timestamp_ntz, reading_id long, received_at timestamp_ntz, "
@@ -48,3 +49,36 @@ def test_redelivery_across_runs_counts_once(spark):
     assert (row["month"], row["mean"], row["min"], row["max"]) == (3, 290.0, 280.0, 300.0)
     assert row["stddev"] == pytest.approx(8.164966, abs=1e-6)
     assert spark.read.parquet(state.seen).where(F.col("reading_id") == 1).count() == 1
+
+
+def test_a_later_session_merges_into_the_named_store(spark):
+    cells = "result string, row_key string, family string, qualifier string, value string"
+    store = f"cells-{uuid.uuid4().hex}"
+    first = spark.newSession()
+    publishing.load_cells(first, first.createDataFrame([("q", "a", "f", "x", "1"), ("q", "b", "f", "x", "2")], cells), store)
+    load = spark.createDataFrame([("q", "b", "f", "x", "3")], cells)
+    for number in (2, 3):  # loading again changes no value
+        got = results.cells_with_last_load(publishing.load_cells(spark, load, store))
+        assert {(r["row_key"], r["value"], r["load_no"]) for r in got.collect()} == {("a", "1", 1), ("b", "3", number)}
+    emptied = publishing.load_cells(spark, load, store, replace=True)
+    assert [r["row_key"] for r in emptied.collect()] == ["b"]
+
+
+def test_zone_changes_count_readings_whose_clock_moves(spark):
+    zones = "city string, timezone string"
+    old = spark.createDataFrame([("Alder", "Europe/London"), ("Birch", None), ("Cedar", "UTC"), ("Dogwood", None)], zones)
+    new = spark.createDataFrame([("Alder", "UTC"), ("Birch", "UTC"), ("Cedar", "UTC"), ("Dogwood", None)], zones)
+    clean = spark.createDataFrame([("Alder", dt.datetime(2017, 1, 1)), ("Alder", dt.datetime(2017, 7, 1)),
+                                   ("Cedar", T), ("alder", T)], "city string, ts timestamp_ntz")
+    for a, b in ((old, new), (new, old)):
+        got = {r["city"]: (r["readings"], r["shifted"]) for r in enrich.zone_release_changes(clean, a, b).collect()}
+        assert got == {"Alder": (2, 1), "Birch": (0, 0)}
+
+
+def test_hourly_weather_puts_feeds_side_by_side(spark):
+    late = T + dt.timedelta(minutes=40)
+    rows = [("temperature", "Alder", T, 1, T, 280.0, None), ("temperature", "Alder", late, 2, T, 282.0, None),
+            ("weather_description", "Alder", late, 3, T, None, "fog"), ("weather_description", "Alder", T, 4, T, None, "mist"),
+            ("humidity", "Birch", late, 5, T, 50.0, None)]
+    got = {tuple(r) for r in analytics.hourly_weather(spark.createDataFrame(rows, OBS)).collect()}
+    assert got == {("Alder", T, 281.0, None, None, "fog"), ("Birch", T, None, None, 50.0, None)}

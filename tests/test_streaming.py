@@ -15,7 +15,7 @@ from conftest import data_dir
 from stratus.plans import jobs
 from stratus.plans import observations as obs
 from stratus.session import scratch_path
-from stratus.sources.messages import read_message_blocks
+from stratus.sources.messages import first_positions, read_message_blocks
 from stratus.sources.tables import load
 from stratus.streaming import blocks, feeds
 
@@ -45,6 +45,21 @@ def test_records_parked_until_their_header_arrives(spark):
     assert_same(spark_rows(got), spark_rows(expected))
 
 
+def test_topics_may_begin_beyond_offset_zero(spark):
+    rows = _rows((1, 6, "2017-03-01 01:00:00,282.5,291"),
+                 (1, 5, "datetime,Alder,Port Birch\n2017-03-01 00:00:00,281.5,290"))
+    everything = spark.createDataFrame(rows, SCHEMA)
+    source = scratch_path(spark, "blocks-source")
+    consumer = blocks.BlockConsumer(scratch_path(spark, "blocks-state"), first_positions(everything))
+    checkpoint = scratch_path(spark, "blocks-checkpoint")
+    for row in rows:
+        spark.createDataFrame([row], SCHEMA).write.mode("append").parquet(source)
+        consumer.start(blocks.messages_stream(spark, source), checkpoint).awaitTermination()
+    got = spark_rows(consumer.result(spark))
+    assert len(got) == 4
+    assert_same(got, spark_rows(read_message_blocks(everything)))
+
+
 def test_streams_keep_rows_of_files_in_any_order(spark, tmp_path):
     base = data_dir("sf0.001")
     readings = load(spark, base, "readings")
