@@ -31,30 +31,3 @@ def parse_utc(text: Column) -> Column:
 def local_time(ts: Column, zone: Column) -> Column:
     """UTC ``ts`` shown on the clock of ``zone``; a null zone keeps UTC."""
     return F.convert_timezone(F.lit("UTC"), F.coalesce(zone, F.lit("UTC")), ts)
-
-
-def year_of(ts: Column) -> Column:
-    return F.year(ts)
-
-
-def month_of(ts: Column) -> Column:
-    return F.month(ts)
-
-
-def hour_in(ts: Column, first: int, last: int) -> Column:
-    """True when the hour field lies in ``[first, last]``; 18:59 is hour 18."""
-    return F.hour(ts).between(first, last)
-
-
-def year_range(ts: Column, years) -> Column:
-    """True when ``ts`` falls in one of ``years``, as half-open ranges.
-
-    Range predicates on the raw column, unlike ``year(ts) IN (...)``, can be
-    pushed into a Parquet scan.
-    """
-    cond = F.lit(False)
-    for y in sorted(set(years)):
-        lo = F.lit(f"{y}-01-01 00:00:00").cast("timestamp_ntz")
-        hi = F.lit(f"{y + 1}-01-01 00:00:00").cast("timestamp_ntz")
-        cond = cond | ((ts >= lo) & (ts < hi))
-    return cond

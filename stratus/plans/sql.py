@@ -178,6 +178,16 @@ SELECT feed, city, ts, reading_id, received_at, value, description FROM (
 WHERE rn = 1
 """
 
+HOURLY_WEATHER_SQL = f"""
+WITH latest AS ({LATEST_READINGS_SQL})
+SELECT city, date_trunc('hour', ts) AS hour,
+  avg(value) FILTER (feed = 'temperature') AS temperature,
+  avg(value) FILTER (feed = 'pressure') AS pressure,
+  avg(value) FILTER (feed = 'humidity') AS humidity,
+  arg_max(description, ts) FILTER (description IS NOT NULL) AS description
+FROM latest GROUP BY ALL
+"""
+
 READING_COVERAGE_SQL = _with(JUDGED_READINGS) + """
 SELECT feed, city, year(ts)::INT AS year, month(ts)::INT AS month,
   count(*) FILTER (reason IS NULL) AS readings,
@@ -198,6 +208,19 @@ ENRICH_SITES_SQL = _with(SITE_ROWS, RINGS, CONTAINED) + "SELECT * FROM enriched"
 JOIN_CONTAINING_ZONE_SQL = _with(SITE_ROWS, RINGS, CONTAINED) + \
     "SELECT city, timezone FROM enriched"
 
+ZONE_RELEASE_CHANGES_SQL = f"""
+WITH old AS ({JOIN_CONTAINING_ZONE_SQL}),
+new AS ({JOIN_CONTAINING_ZONE_SQL.replace("FROM boundaries",
+                                          "FROM (SELECT *, 'timezone' AS layer FROM zone_release)")}),
+changed AS (SELECT city, old.timezone AS old_timezone, new.timezone AS new_timezone
+            FROM old JOIN new USING (city) WHERE old.timezone IS DISTINCT FROM new.timezone),
+moved AS (SELECT city, timezone(coalesce(old_timezone, 'UTC'), timezone('UTC', ts))
+                    <> timezone(coalesce(new_timezone, 'UTC'), timezone('UTC', ts)) AS shifted
+          FROM changed JOIN ({CLEAN_READINGS_SQL}) USING (city))
+SELECT city, old_timezone, new_timezone, count(m.city) AS readings, count(*) FILTER (m.shifted) AS shifted
+FROM changed LEFT JOIN moved m USING (city) GROUP BY ALL
+"""
+
 ASSIGN_COUNTRY_SQL = _with(SITE_ROWS, RINGS, CONTAINED) + "SELECT city, country FROM enriched"
 
 GRID_POINTS_SQL = _with(SITE_ROWS) + """
@@ -498,6 +521,8 @@ def all_sql() -> dict[str, str]:
         "site_conflicts": SITE_CONFLICTS_SQL,
         "unknown_city_readings": UNKNOWN_CITY_READINGS_SQL,
         "latest_readings": LATEST_READINGS_SQL,
+        "hourly_weather": HOURLY_WEATHER_SQL,
+        "zone_release_changes": ZONE_RELEASE_CHANGES_SQL,
         "enrich_sites": ENRICH_SITES_SQL,
         "join_containing_zone": JOIN_CONTAINING_ZONE_SQL,
         "assign_country": ASSIGN_COUNTRY_SQL,

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 # Raw input tables a data folder holds, one Parquet file or folder each.
-RAW_TABLES = ("sites", "readings", "sheet_lines", "feed_messages", "boundaries")
+RAW_TABLES = ("sites", "readings", "sheet_lines", "feed_messages", "boundaries", "zone_release")
 
 
 def table_path(base: str, name: str) -> str:
