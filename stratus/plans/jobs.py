@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus import stores
 from stratus.operators import analytics, cleaning, clustering, enrich, results, spatial
 from stratus.operators.cleaning import DESCRIPTION_FEED, MEASURES
 from stratus.operators.observation_table import ObservationTable, latest_per_key
@@ -332,19 +333,24 @@ def read_wide_parquet(spark: SparkSession, base: str) -> DataFrame:
                                     scratch_path(spark, "wide_parquet"))
 
 
-def land_sheets_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Land every sheet as a CSV file, return the landed lines read back."""
-    folder = scratch_path(spark, "landed")
+def land_sheets_csv(spark: SparkSession, base: str, store: str = "landed-sheets") -> DataFrame:
+    """Land every sheet as a CSV file, return the landed lines read back.
+
+    The files become the current version of ``store``, in place of those that an earlier run landed.
+    """
+    folder = stores.new_folder(spark, store, "sheets")
     files.write_sheet_files(load(spark, base, "sheet_lines"), folder)
+    stores.commit(spark, store, {"sheets": folder})
     return files.read_sheet_files(spark, folder)
 
 
-def convert_sheets_to_parquet(spark: SparkSession, base: str) -> DataFrame:
+def convert_sheets_to_parquet(spark: SparkSession, base: str, store: str = "sheet-observations") -> DataFrame:
     """The sheets' raw cells written as a Parquet table partitioned by feed, malformed lines
-    quarantined."""
-    return sheets.convert_sheets_to_parquet(load(spark, base, "sheet_lines"),
-                                            scratch_path(spark, "observation_cells"),
-                                            scratch_path(spark, "malformed_sheet_lines"))
+    quarantined.  Both become the current version of ``store``, in place of an earlier conversion."""
+    folders = {part: stores.new_folder(spark, store, part) for part in ("cells", "malformed")}
+    cells = sheets.convert_sheets_to_parquet(load(spark, base, "sheet_lines"), folders["cells"], folders["malformed"])
+    stores.commit(spark, store, folders)
+    return cells
 
 
 def publish_message_blocks(spark: SparkSession, base: str) -> DataFrame:
@@ -416,10 +422,12 @@ def site_cluster_cost(spark: SparkSession, base: str) -> DataFrame:
     return clustering.site_cluster_cost(assign_site_clusters(spark, base))
 
 
-def reload_cluster_model(spark: SparkSession, base: str) -> DataFrame:
-    """Save the fitted model, load it back and assign the sites with it."""
+def reload_cluster_model(spark: SparkSession, base: str, store: str = "site-clusters") -> DataFrame:
+    """Save the fitted model as the current version of ``store``, load it back and assign the sites with it."""
     site_rows, model = _fitted(spark, base)
-    reloaded = clustering.save_and_reload(model, scratch_path(spark, "site_clusters_model"))
+    folder = stores.new_folder(spark, store, "model")
+    reloaded = clustering.save_and_reload(model, folder)
+    stores.commit(spark, store, {"model": folder})
     assigned = clustering.assign_site_clusters(site_rows, clustering.model_centres(spark, reloaded))
     return assigned.select("city", "cluster")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from stratus.plans import observations as obs
 from stratus.plans import recovery
 from stratus.session import scratch_path
@@ -17,11 +19,11 @@ def test_sheet_files_hold_the_lines_unchanged(spark, tmp_path):
     rows = [("temperature/n 1+x.csv", 1, "datetime,St. Alder\r"), ("temperature/n 1+x.csv", 2, " \"é, \t\r"),
             ("temperature/n 1+x.csv", 3, ""), ("humidity/n2.csv", 1, "datetime,Birch"), ("humidity/n2.csv", 2, "a,1")]
     lines = spark.createDataFrame(rows[::-1], "sheet string, line_no long, text string")
-    for _ in range(2):  # landing again gives the same files
+    files.write_sheet_files(lines, str(tmp_path))
+    assert (tmp_path / "temperature" / "n 1+x.csv").read_bytes() == "datetime,St. Alder\r\n \"é, \t\r\n\n".encode()
+    assert sorted(map(tuple, files.read_sheet_files(spark, str(tmp_path)).collect())) == sorted(rows)
+    with pytest.raises(FileExistsError):  # earlier files are never touched
         files.write_sheet_files(lines, str(tmp_path))
-        assert (tmp_path / "temperature" / "n 1+x.csv").read_bytes() == \
-            "datetime,St. Alder\r\n \"é, \t\r\n\n".encode()
-        assert sorted(map(tuple, files.read_sheet_files(spark, str(tmp_path)).collect())) == sorted(rows)
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
