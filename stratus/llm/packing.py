@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ from stratus.sources.tables import load
 
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longest run of blanks that the tokenizer gets at once; its splitting runs out of stack on very long ones.
+MOST_BLANKS = 100_000
+LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{MOST_BLANKS},}}")
 ROW_LENGTH = 2048
 #: Tokens that a task packs together, which bounds its memory.
 POOL_TOKENS = 4_000_000
@@ -105,6 +109,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encode(text: str, encoder: tiktoken.Encoding) -> np.ndarray:
+    """Token ids of a text; only runs of blanks beyond ``MOST_BLANKS`` are tokenised in parts."""
+    cuts = [cut for run in LONG_BLANKS.finditer(text) for cut in range(run.start(), run.end(), MOST_BLANKS)]
+    return np.concatenate([encoder.encode_to_numpy(text[start:end], disallowed_special=())
+                           for start, end in zip([0, *cuts], [*cuts, len(text)])])
+
+
 def pack_documents(docs: DataFrame, ranks: dict[bytes, int], row_length: int = ROW_LENGTH,
                    end_token: int | None = None, pool_tokens: int = POOL_TOKENS) -> DataFrame:
     """Rows of ``row_length`` token ids that hold all documents, each closed by ``end_token``.
@@ -126,7 +137,7 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], row_length: int = R
         pool, held = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
-                tokens = encoder.encode_to_numpy(text.as_py().decode("utf-8", "replace"), disallowed_special=())
+                tokens = encode(text.as_py().decode("utf-8", "replace"), encoder)
                 pool.append((doc.as_py(), np.append(tokens, end).astype("<i4")))
                 held += len(tokens) + 1
                 if held >= pool_tokens:
