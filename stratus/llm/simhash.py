@@ -50,16 +50,16 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fingerprint`` of every document; null texts are empty."""
+    """``doc_id``, signed 64-bit ``fingerprint`` and ``text_hash`` of every document; null texts are empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(text.as_py(), shingle) for text in batch.column(1)),
                                 np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), batch.column(2)],
+                                             ["doc_id", "fingerprint", "text_hash"])
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), utf8("text")), run,
-                     "doc_id long, fingerprint long")
+    return map_arrow(docs.select(F.col("doc_id").cast("long"), utf8("text"), F.xxhash64("text")), run,
+                     "doc_id long, fingerprint long, text_hash long")
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -176,7 +176,7 @@ def close_links(prints: DataFrame, distance: int = MAX_DISTANCE, part: int = ANC
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``fingerprint``, ``text_hash`` and ``component_id`` of every document.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest ``doc_id`` that links reach.  Texts that are null or hold
@@ -190,15 +190,28 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = MAX
     groups = connected_components(close_links(distinct, distance))
     named = (distinct.join(groups, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "text_hash", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without near duplicates: of each group, that with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, shingle, distance)
-    dropped = write_and_read(groups.where("doc_id != component_id").select("doc_id").distinct(),
-                             scratch_path(docs.sparkSession, "near-duplicates"))
-    return docs.join(bounded_broadcast(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without near duplicates: of each group, that with the smallest ``doc_id``.
+
+    Of rows that repeat a ``doc_id`` and its text, one stays.  Where different texts share a
+    ``doc_id``, each is judged on its own.  Rows without a ``doc_id`` stay.
+    """
+    spark = docs.sparkSession
+    copies = (near_duplicate_groups(docs, shingle, distance).where("doc_id IS NOT NULL")
+              .groupBy("doc_id", "text_hash").agg(F.min("component_id").alias("first"), F.count("*").alias("n")))
+    copies = write_and_read(copies.where("doc_id != first OR n > 1"), scratch_path(spark, "near-duplicates"))
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")
+    rows = docs.select(row, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    once = rows.join(bounded_broadcast(copies), ["doc_id", "text_hash"], "left_anti").select("doc.*")
+    repeated = copies.where("doc_id = first")
+    if repeated.isEmpty():
+        return once
+    kept = (rows.join(bounded_broadcast(repeated), ["doc_id", "text_hash"], "left_semi")
+            .groupBy("doc_id", "text_hash").agg(F.first("doc").alias("doc")))
+    return once.union(kept.select("doc.*"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

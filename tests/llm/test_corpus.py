@@ -75,7 +75,16 @@ def test_near_duplicates_equal_all_pairs(docs, odd_documents, no_docs):
     assert {k: row.component_id for k, row in found.items()} == root
     assert simhash.near_duplicate_groups(no_docs).count() == 0
     kept = simhash.keep_one_of_each_group(docs)
-    assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == set(root.values())
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(root.values()))
+
+
+def test_rows_that_share_an_id_are_judged_on_their_own(spark):
+    draw = random.Random(4)
+    first, second, third = (words_of(draw, 80) for _ in range(3))
+    rows = [(1, first), (2, first), (2, second), (3, third), (3, third), (None, second), (None, words_of(draw, 80))]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], *rows[5:]], key=str)
 
 
 @pytest.mark.parametrize("part", [4, 20_000])
@@ -260,6 +269,13 @@ def test_packing_restores_every_document(docs, odd_documents, no_docs):
     assert packing.pack_documents(no_docs, ranks).count() == 0
 
 
+def test_very_long_runs_of_blanks_are_tokenised():
+    ranks = {bytes([k]): k for k in range(256)}
+    encoder = packing.tiktoken.Encoding("bytes", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("", " " * 2_000_000, "a" + "\n" * 1_234_567 + "b c" + " " * packing.MOST_BLANKS + "d"):
+        assert bytes(packing.encode(text, encoder).astype(np.uint8)) == text.encode()
+
+
 def test_best_fit_fills_rows():
     draw = np.random.default_rng(9)
     lengths = draw.integers(1, 101, 500)
