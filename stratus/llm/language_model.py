@@ -1,42 +1,37 @@
 """Word probabilities of texts under a hierarchical Pitman-Yor model.
 
-Every context is a restaurant: the words seen in it are customers, and each table serves one
-word.  A new table of a context asks the restaurant above, which all contexts share, for its
-word.  A word's context is the latest very frequent word before it, which tells the language and
-style of a passage.  Seatings are drawn anew by Gibbs sweeps, and predicted probabilities are
-averaged over them.
-
-The most frequent words have their own seats in every context.  All rarer words share one seat
-there; which of them it is comes from a restaurant of their own that all contexts share.  So the
-part of the model that travels to every task has a fixed size, whatever the size of the corpus,
-while the counts of all words stay distributed.
+Every context, that is every word of the training texts, is a restaurant: the words that follow
+it are its customers, and each table serves one word.  A new table of a context asks the
+restaurant above, which all contexts share, for its word; that one asks for any word alike.
+Seatings are drawn anew by Gibbs sweeps and averaged.
+
+Counts of all pairs of a context and a word stay distributed, as do their seatings.  A pair seen
+once has one table however it is drawn, so only pairs seen more often are seated.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.words import in_fold, map_arrow, utf8
-from stratus.session import scratch_path, write_and_read
+from stratus.llm.words import WordHashes, in_fold, map_arrow, utf8
+from stratus.session import bounded_broadcast, scratch_path, write_and_read
 from stratus.sources.tables import load
 
-#: Words with a seat in every context, and those of them that make contexts.
-SEATED_WORDS = 50_000
-CONTEXT_WORDS = 64
 SWEEPS, BURN_IN = 6, 2
 STRENGTH = 10.0
-#: The token that ends each text.
+#: The token that ends each text, and the context of its first word.
 END = b""
-#: Words that a task counts before it hands the counts on.
-HELD_WORDS = 400_000
+#: Words that a task holds before it hands their counts on.
+HELD_WORDS = 2_000_000
+#: Most pairs whose probabilities travel to every task; those of all others are joined.
+CARRIED_PAIRS = 500_000
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -44,67 +39,37 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _key(word: bytes) -> int:
-    """Signed 64-bit hash by which words are joined, the same as Spark's ``xxhash64``."""
-    value = xxhash.xxh64_intdigest(word, 42)
-    return value - (1 << 64) if value >> 63 else value
+def _contexts(words: np.ndarray) -> np.ndarray:
+    """Hash of the context of each hashed word of a text; its exclusive or with the word's is the pair's."""
+    return np.roll(words, 1) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the words of (teaches, text) rows; words of texts that do not teach count 0."""
-    counts: Counter = Counter()
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the pairs of (teaches, text) rows; pairs of texts that do not teach count 0."""
+    hashes = WordHashes()
+    held: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    size = 0
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+    def counted() -> Iterator[pa.RecordBatch]:
+        for teaches, texts in held.items():
+            if texts:
+                words, contexts = np.concatenate(texts), np.concatenate([_contexts(words) for words in texts])
+                _, at, counts = np.unique(words ^ contexts, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(contexts[at].view(np.int64)), pa.array(words[at].view(np.int64)),
+                     pa.array(counts.astype(np.int64) * teaches)], ["context", "word", "n"])
+                texts.clear()
 
     for batch in batches:
         for teaches, text in zip(batch.column(0), batch.column(1)):
-            own = tokens(text.as_py())
-            if teaches.as_py():
-                counts.update(own)
-            else:
-                counts.update(dict.fromkeys(own, 0))
-            if len(counts) > HELD_WORDS:
-                yield counted()
-                counts.clear()
-    if counts:
-        yield counted()
-
-
-@dataclass
-class Lexicon:
-    """Numbers of the seated words, most frequent first; the first ``contexts`` make contexts.
-
-    All other words have number ``len(numbers)``.
-    """
-
-    numbers: dict[bytes, int]
-    contexts: int
-
-    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Number and context of each word; context ``contexts`` is that before any frequent word."""
-        rare = len(self.numbers)
-        found = np.fromiter((self.numbers.get(word, rare) for word in words), np.int64, len(words))
-        latest = np.maximum.accumulate(np.where(found < self.contexts, np.arange(len(words)), -1))
-        before = np.concatenate([[-1], latest[:-1]])
-        return found, np.where(before >= 0, found[before], self.contexts)
-
-
-def _count_seats(lexicon: Lexicon):
-    """Count customers by cell, that is context and word number, over blocks of texts."""
-    width = len(lexicon.numbers) + 1
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((lexicon.contexts + 1) * width, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                words, contexts = lexicon.read(tokens(text.as_py()))
-                np.add.at(total, contexts * width + words, 1)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
-
-    return run
+            words = hashes.of(tokens(text.as_py()))
+            hashes.trim()
+            held[teaches.as_py()].append(words)
+            size += len(words)
+            if size > HELD_WORDS:
+                yield from counted()
+                size = 0
+    yield from counted()
 
 
 def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -126,53 +91,20 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, dra
     return tables
 
 
-def _discount(counts: np.ndarray) -> float:
+def _discount(once: int, twice: int) -> float:
     """Discount suggested by how many counts are one and two."""
-    once, twice = (counts == 1).sum(), (counts == 2).sum()
     return float(np.clip(once / max(1, once + 2 * twice), 0.05, 0.95))
 
 
-def word_probabilities(cells: np.ndarray, customers: np.ndarray, contexts: int, width: int, seed: int = 1) -> np.ndarray:
-    """Probability of each word number in each context, averaged over sampled seatings.
+def shared_probabilities(counts: np.ndarray, words: np.ndarray, seed: int = 2) -> tuple[np.ndarray, float]:
+    """Probability of a word in the restaurant that all contexts share, by its count, and of an unseen one.
 
-    ``cells`` are sorted.  Contexts are seated one after the other, given those above them.
-    """
-    draw = np.random.default_rng(seed)
-    bounds = np.searchsorted(cells, np.arange(contexts + 1) * width)
-    word = (cells % width).astype(np.int32)
-    discount, discount_above = _discount(customers), 0.5
-    above = np.full(width, 1.0 / width)
-    opened, tables_above = np.diff(bounds), np.ones(width, np.int64)
-    average = np.zeros((contexts, width), np.float32)
-    for sweep in range(SWEEPS):
-        asked = np.zeros(width, np.int64)  # tables are customers of the restaurant above
-        for context in range(contexts):
-            own = slice(bounds[context], bounds[context + 1])
-            opening = STRENGTH + discount * opened[context]
-            tables = draw_tables(customers[own], opening * above[word[own]], discount, draw)
-            opened[context] = tables.sum()
-            asked[word[own]] += tables
-            if sweep >= BURN_IN:
-                found = (STRENGTH + discount * opened[context]) * above
-                found[word[own]] += customers[own] - discount * tables
-                average[context] += found / (STRENGTH + customers[own].sum()) / (SWEEPS - BURN_IN)
-        weight = (STRENGTH + discount_above * tables_above.sum()) / width
-        tables_above = np.where(asked > 0, draw_tables(asked, np.full(width, weight), discount_above, draw), 0)
-        above = ((asked - discount_above * tables_above)
-                 + (STRENGTH + discount_above * tables_above.sum()) / width) / (STRENGTH + asked.sum())
-    return average
-
-
-def rare_probabilities(counts: np.ndarray, words: np.ndarray, seed: int = 2) -> tuple[np.ndarray, float]:
-    """Probability of a rare word, given that the word is rare, by its count, and of an unseen one.
-
-    ``words[k]`` rare words have count ``counts[k]``.  They share a restaurant whose new tables
-    serve every known word and one unknown word alike.  Tables are averaged over draws.
+    ``words[k]`` words have count ``counts[k]``.  New tables serve every known word and one unknown
+    word alike.  Tables are averaged over draws.
     """
     draw = np.random.default_rng(seed)
     known, total = words.sum(), (counts * words).sum()
-    once, twice = (words[counts == k].sum() for k in (1, 2))
-    discount = float(np.clip(once / max(1, once + 2 * twice), 0.05, 0.95))
+    discount = _discount(*(words[counts == k].sum() for k in (1, 2)))
     tables = np.ones(len(counts))
     for _ in range(SWEEPS):
         opening = np.full(64 * len(counts), (STRENGTH + discount * (tables * words).sum()) / (known + 1))
@@ -181,40 +113,108 @@ def rare_probabilities(counts: np.ndarray, words: np.ndarray, seed: int = 2) ->
     return (counts - discount * tables + unseen) / (STRENGTH + total), float(unseen / (STRENGTH + total))
 
 
-def _score_texts(lexicon: Lexicon, logs: np.ndarray, base: np.ndarray):
-    """Sum up what each text's seated words give, and list its rare words for a join.
+def _shared_restaurant(asked: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted counts, 0 first, and the probability of a word ``asked`` for as often."""
+    found = asked.where("asked > 0").groupBy("asked").agg(F.sum("words").alias("words")).orderBy("asked").toPandas()
+    counts = found["asked"].to_numpy(np.int64)
+    chances, unseen = shared_probabilities(counts, found["words"].to_numpy(np.int64), seed)
+    return np.concatenate([[0], counts]), np.concatenate([[unseen], chances])
 
-    The first row of a text has its sums and a key of its own; rows of rare words have the word's
-    key and how often the text holds it.
-    """
-    rare = len(lexicon.numbers)
 
+def _seat(discount: float, counts: np.ndarray, chances: np.ndarray, sweep: int) -> Callable:
+    """Draw the tables of each pair anew and add them up once the first sweeps are over."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            n, opened, asked, total = (batch.column(name).to_numpy() for name in ("n", "opened", "asked", "total"))
+            above = chances[np.searchsorted(counts, asked)]
+            tables = draw_tables(n, (STRENGTH + discount * opened) * above, discount, draw)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:5], pa.array(tables), pa.array(total + tables * (sweep >= BURN_IN))],
+                ["context", "word", "n", "context_once", "word_once", "tables", "total"])
+
+    return run
+
+
+def seat_pairs(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """``context``, ``word``, ``n`` and the mean ``tables`` of every pair, and the discount."""
+    spark = pairs.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return write_and_read(df, scratch_path(spark, name))
+
+    discount = _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    once = {side: stored(pairs.where("n > 0").groupBy(side).agg(
+        F.count_if(F.col("n") == 1).alias(f"{side}_once"), F.count_if(F.col("n") > 1).alias("more")), f"{side}-once")
+        for side in ("context", "word")}
+    # words without a pair to seat are asked for equally often in every sweep
+    still = stored(once["word"].where("more = 0").groupBy(F.col("word_once").alias("asked"))
+                   .agg(F.count("*").alias("words")), "still-words")
+    seated = pairs.where("n > 1")
+    for side, counts in once.items():
+        seated = seated.join(bounded_broadcast(counts.where("more > 0").drop("more")), side)
+    seated = stored(seated.select("context", "word", "n", "context_once", "word_once", F.lit(1).cast("long").alias("tables"),
+                                  F.lit(0).cast("long").alias("total")), "seated-pairs")
+    for sweep in range(SWEEPS):
+        opened, asked = (stored(seated.groupBy(side).agg((F.first(f"{side}_once") + F.sum("tables")).alias(name)), name)
+                         for side, name in (("context", "opened"), ("word", "asked")))
+        counts, chances = _shared_restaurant(still.union(asked.select("asked", F.lit(1).alias("words"))), sweep)
+        given = (seated.join(bounded_broadcast(opened), "context").join(bounded_broadcast(asked), "word")
+                 .select(*seated.columns, "opened", "asked"))
+        seated = stored(map_arrow(given, _seat(discount, counts, chances, sweep), "context long, word long, n long, "
+                                  "context_once long, word_once long, tables long, total long"), "seated-pairs")
+    mean = (F.col("total") / (SWEEPS - BURN_IN)).alias("tables")
+    return (pairs.where("n <= 1").withColumn("tables", F.col("n").cast("double"))
+            .union(seated.select("context", "word", "n", mean))), discount
+
+
+def pair_probabilities(pairs: DataFrame) -> DataFrame:
+    """``pair``, ``n``, ``seen``, the count of its word, and ``chance``, the word's probability in the context."""
+    spark = pairs.sparkSession
+    seated, discount = seat_pairs(pairs)
+    contexts = write_and_read(seated.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("opened")),
+                              scratch_path(spark, "contexts"))
+    words = write_and_read(seated.groupBy("word").agg(F.sum("n").alias("seen"),
+                                                      F.round(F.sum("tables")).cast("long").alias("asked")),
+                           scratch_path(spark, "words"))
+    counts, chances = _shared_restaurant(words.select("asked", F.lit(1).alias("words")), SWEEPS)
+    above = spark.createDataFrame(pd.DataFrame({"asked": counts, "above": chances}), "asked long, above double")
+    words = words.join(F.broadcast(above), "asked").drop("asked")
+    chance = ((F.col("n") - discount * F.col("tables") + (STRENGTH + discount * F.col("opened")) * F.col("above"))
+              / (STRENGTH + F.col("customers")))
+    return (seated.join(bounded_broadcast(contexts), "context").join(bounded_broadcast(words), "word")
+            .select(F.col("context").bitwiseXOR(F.col("word")).alias("pair"), "n", "seen", chance.alias("chance")))
+
+
+def _score_texts(pairs: np.ndarray, scores: np.ndarray, bases: np.ndarray) -> Callable:
+    """Sum up what each text's pairs among the sorted ``pairs`` give, and list its others for a join.
+
+    The first row of a text has its sums and no pair; the others have a pair each.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
-            columns: list[list] = [[], [], [], [], [], [], []]
-            for row, doc, text in zip(*batch.columns):
-                words = tokens(text.as_py())
-                numbers, contexts = lexicon.read(words)
-                seated = numbers < rare
-                others = Counter(words[k] for k in np.flatnonzero(~seated))
-                extra = len(others)
-                for column, first, rest in zip(
-                        columns,
-                        (row.as_py(), doc.as_py(), row.as_py(), 0, len(words), base[numbers[seated]].sum(),
-                         logs[contexts, numbers].sum(dtype=np.float64)),
-                        ([row.as_py()] * extra, [doc.as_py()] * extra, map(_key, others), others.values(),
-                         [0] * extra, [0.0] * extra, [0.0] * extra)):
-                    column.append(first)
-                    column.extend(rest)
-            kinds = [pa.int64()] * 5 + [pa.float64()] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["row", "doc_id", "key", "n", "tokens", "base", "score"])
+            texts = [hashes.of(tokens(text.as_py())) for text in batch.column(2)]
+            hashes.trim()
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            own = np.concatenate([words ^ _contexts(words) for words in texts]).view(np.int64)
+            of = np.repeat(np.arange(len(texts)), sizes)
+            at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
+            carried = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
+            sums = [np.bincount(of[carried], values[at[carried]], len(texts)) for values in (scores, bases)]
+            rows, others = batch.column(0).to_numpy(), own[~carried]
+            names = ["row", "doc_id", "pair", "tokens", "known", "base", "score"]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.nulls(len(texts), pa.int64()), pa.array(sizes),
+                 pa.array(np.bincount(of[carried], minlength=len(texts))), pa.array(sums[1]), pa.array(sums[0])], names)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[of[~carried]]), pa.nulls(len(others), pa.int64()), pa.array(others),
+                 *(pa.nulls(len(others), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
 
     return run
 
 
-def score_documents(docs: DataFrame, teaches: Column, seated_words: int = SEATED_WORDS,
-                    context_words: int = CONTEXT_WORDS) -> DataFrame:
+def score_documents(docs: DataFrame, teaches: Column, carried_pairs: int = CARRIED_PAIRS) -> DataFrame:
     """Log probability of every document under a model of those that ``teaches`` selects.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -222,50 +222,34 @@ def score_documents(docs: DataFrame, teaches: Column, seated_words: int = SEATED
     as sums of decimal logarithms.  Null texts are empty and consist of their end.  Repeated rows are
     scored each.  Without training documents every token is unknown.
 
-    Words are joined by a 64-bit hash.
+    Words and pairs are told apart by 64-bit hashes.  The probabilities of up to ``carried_pairs`` of
+    the most frequent pairs go to every task and the others are joined, which gives the same scores.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"),
                         F.coalesce(teaches, F.lit(False)).alias("teaches"))
-    counts = write_and_read(
-        map_arrow(texts.select("teaches", "text"), _count_words, "word binary, n long")
-        .groupBy("word").agg(F.sum("n").alias("n")).withColumn("key", F.xxhash64("word")), scratch_path(spark, "word-counts"))
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    top = counts.where("n > 0").orderBy(F.desc("n"), "key").limit(seated_words).select("word", "n", "key").collect()
-    lexicon = Lexicon({bytes(row.word): number for number, row in enumerate(top)}, min(context_words, len(top)))
-    width, contexts = len(top) + 1, lexicon.contexts + 1
-
-    seats = (map_arrow(texts.where("teaches").select("text"), _count_seats(lexicon), "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow())
-    logs = np.zeros((contexts, width), np.float32)
-    if len(seats):
-        np.log10(word_probabilities(seats["cell"].to_numpy(), seats["n"].to_numpy(), contexts, width), out=logs)
-    del seats
-    base = np.log10((np.array([row.n for row in top]) + 0.5) / (total + 0.5 * (kinds + 1)))
-
-    # rare words: all those that are not among the seated ones
-    least = (top[-1].n, top[-1].key) if top else (0, 0)
-    rare = counts.where((F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("key") > least[1])))
-    by_count = rare.where("n > 0").groupBy("n").agg(F.count("*").alias("words")).toPandas()
-    chances, unseen = rare_probabilities(by_count["n"].to_numpy(np.int64), by_count["words"].to_numpy(np.int64))
-    chance_table = spark.createDataFrame(
-        [(0, float(np.log10(unseen)))] + [(int(n), float(np.log10(p))) for n, p in zip(by_count["n"], chances)],
-        "n long, rare_score double")
-    rare = (rare.select("key", F.col("n").alias("seen")).join(F.broadcast(chance_table), F.col("seen") == F.col("n"))
-            .select("key", "seen", "rare_score",
-                    F.log10((F.col("seen") + 0.5) / (total + 0.5 * (kinds + 1))).alias("rare_base")))
-
-    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = map_arrow(numbered, _score_texts(lexicon, logs, base),
-                      "row long, doc_id long, key long, n long, tokens long, base double, score double")
-    times = F.col("n")
-    return (parts.join(rare, "key", "left")
-            .groupBy("row", "doc_id")
-            .agg(F.sum("tokens").alias("n_tokens"),
-                 (F.sum("tokens") - F.sum(F.when(F.col("seen") == 0, times).otherwise(0))).alias("n_known"),
+    pairs = write_and_read(map_arrow(texts.select("teaches", "text"), _count_pairs, "context long, word long, n long")
+                           .groupBy("context", "word").agg(F.sum("n").alias("n")), scratch_path(spark, "pair-counts"))
+    by_count = pairs.where("n > 0").groupBy("n").agg(F.count("*").alias("pairs")).orderBy(F.desc("n")).toPandas()
+    total = int((by_count["n"] * by_count["pairs"]).sum())
+    least = int(by_count["n"][by_count["pairs"].cumsum() <= carried_pairs].min()) if total and by_count["pairs"][0] <= carried_pairs else total + 1
+    kinds = pairs.where("n > 0").select("word").distinct().count()
+
+    base = F.log10((F.col("seen") + 0.5) / (total + 0.5 * (kinds + 1)))
+    known = write_and_read(pair_probabilities(pairs).select("pair", (F.col("n") >= least).alias("carried"), "seen",
+                                                            F.log10("chance").cast("float").alias("chance")),
+                           scratch_path(spark, "pair-scores"))
+    carried = known.where("carried").select("pair", "chance", base.alias("base")).toArrow().sort_by("pair")
+    parts = map_arrow(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"),
+                      _score_texts(*(carried[name].to_numpy() for name in ("pair", "chance", "base"))),
+                      "row long, doc_id long, pair long, tokens long, known long, base double, score double")
+    return (parts.join(known.where("NOT carried").select("pair", "seen", "chance"), "pair", "left")
+            .groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"),
+                 (F.sum("known") + F.count_if(F.col("seen") > 0)).alias("n_known"),
                  F.lit(total).cast("long").alias("train_tokens"),
-                 F.sum(F.col("base") + times * F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-                 F.sum(F.col("score") + times * F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+                 F.sum(F.coalesce("base", base)).alias("base_score"),
+                 F.sum(F.coalesce("score", F.col("chance").cast("double"))).alias("score"))
             .drop("row"))
 
 

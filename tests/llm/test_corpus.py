@@ -205,7 +205,7 @@ def test_decontamination_bears_changed_words(spark, docs, no_docs):
 
 
 def test_language_model_beats_single_words(docs, odd_documents, spark, no_docs):
-    scored = language_model.score_documents(docs, docs.doc_id % 2 == 0, seated_words=20, context_words=4).collect()
+    scored = language_model.score_documents(docs, docs.doc_id % 2 == 0, carried_pairs=20).collect()
     assert len(scored) == len(odd_documents)
     seen = [w for k, text, *_ in odd_documents if k % 2 == 0 for w in [*(text or "").encode().lower().split(), b""]]
     for row in scored:
@@ -225,13 +225,34 @@ def test_language_model_beats_single_words(docs, odd_documents, spark, no_docs):
     assert (held["score"] > held["base_score"] + 10).all()
 
 
-def test_seatings_give_probabilities():
+def test_every_word_is_a_context(spark):
+    # made-up texts in which each of 1000 words, all about as frequent, tells the next one
+    draw = random.Random(10)
+    after = draw.sample(range(1000), 1000)
+    rows = []
+    for k in range(500):
+        chain = [draw.randrange(1000)]
+        while len(chain) < 100:
+            chain.append(after[chain[-1]])
+        rows.append((k, " ".join(f"w{word}" for word in chain)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    held = language_model.score_documents(table, table.doc_id < 400).where("doc_id >= 400").toPandas()
+    assert (held["score"] / held["n_tokens"]).mean() > -0.3
+
+
+def test_seatings_give_probabilities(spark):
     draw = np.random.default_rng(7)
-    cells = np.sort(draw.choice(5 * 40, 120, replace=False))
-    found = language_model.word_probabilities(cells, draw.integers(1, 50, 120), 5, 40)
-    assert (found > 0).all() and np.allclose(found.sum(axis=1), 1, atol=1e-4)
+    cells = draw.choice(5 * 40, 120, replace=False)
+    seen = dict(zip(cells.tolist(), draw.integers(1, 50, 120).tolist()))
+    # pairs that never occur have count 0, so that every word meets every context; word 40 is unknown
+    rows = [(context << 32, word, seen.get(context * 40 + word, 0)) for context in range(5) for word in range(41)]
+    known = {cell % 40 for cell in seen} | {40}
+    found = language_model.pair_probabilities(spark.createDataFrame(rows, "context long, word long, n long")).toPandas()
+    found = found[(found["pair"] & 0xFFFFFFFF).isin(known)]
+    assert (found["chance"] > 0).all()
+    assert np.allclose(found.groupby(found["pair"] // (1 << 32))["chance"].sum(), 1, atol=1e-4)
     counts, words = np.array([1, 2, 5]), np.array([70, 20, 10])
-    seen, unseen = language_model.rare_probabilities(counts, words)
+    seen, unseen = language_model.shared_probabilities(counts, words)
     assert (seen * words).sum() + unseen == pytest.approx(1)
 
 
