@@ -29,10 +29,13 @@ ORDER = 4
 TRAINING_DOCS = 1500
 #: Documents scored at a time, which bounds a worker's memory.
 BLOCK_DOCS = 500
-#: A document is rejected when its cross-entropy exceeds its language's mean by this share of it
-#: and this many standard deviations.
-REJECT_EXCESS = 0.25
-REJECT_DEVIATIONS = 8.0
+#: A document is rejected when its cross-entropy exceeds, by more than this share, what this quantile
+#: of passages of its length in its language stays below.
+REJECT_QUANTILE = 0.99
+REJECT_EXCESS = 0.4
+#: Lengths of those passages in characters, and how many of one length a limit needs.
+PASSAGE_LENGTHS = np.array([12, 25, 50, 100, 200, 400, 800, 1600])
+LEAST_PASSAGES = 30
 
 _SHIFT = np.uint64(16)
 
@@ -158,22 +161,24 @@ def score_texts(texts: list[bytes], models: CharacterModels) -> tuple[np.ndarray
 
 @dataclass
 class LanguageJudge:
-    """The models with ``limits``, the mean and deviation of each language's own texts."""
+    """The models with ``limits``, the highest entropy accepted of each language and passage length."""
 
     models: CharacterModels
-    limits: dict[str, tuple[float, float]]
+    limits: np.ndarray
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Language, score, entropy and acceptance of each text."""
         names = np.array([*self.models.languages, UNDETERMINED], dtype=object)
-        limits = np.array([self.limits.get(x, (np.inf, 0.0)) for x in self.models.languages])
         bits, size = score_texts(texts, self.models)
         best = bits.argmin(axis=1)
         lowest = bits[np.arange(len(best)), best]
         share = 1 / np.exp2(np.clip(lowest[:, None] - bits, -1000, 0)).sum(axis=1)
         known, size = size > 0, np.maximum(size, 1)
-        mean, spread = limits[best].T
-        allowed = (1 + REJECT_EXCESS) * mean + REJECT_DEVIATIONS * np.sqrt(spread ** 2 + mean ** 2 / size)
+        # between two lengths the limit is between theirs; below the shortest it rises as means scatter
+        place = np.interp(np.log(size), np.log(PASSAGE_LENGTHS), np.arange(len(PASSAGE_LENGTHS)))
+        shorter, longer = (self.limits[best, side(place).astype(int)] for side in (np.floor, np.ceil))
+        allowed = np.where(shorter == longer, shorter, shorter + (longer - shorter) * (place % 1))
+        allowed = allowed * np.sqrt(np.maximum(1, PASSAGE_LENGTHS[0] / size))
         return (names[np.where(known, best, len(names) - 1)], np.where(known, share, 0.0), lowest / size,
                 known & (lowest / size <= allowed))
 
@@ -191,6 +196,27 @@ def _predict(judge: LanguageJudge):
     return run
 
 
+def _measure_passages(models: CharacterModels):
+    """Entropy of the passages of (lang, text) rows, for each length; texts more like another language are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = LETTERS.findall(text.as_py().decode("utf-8", "replace").lower())
+                bits, sizes = score_texts([word.encode() for word in words], models)
+                if not words or models.languages[bits.sum(axis=0).argmin()] != lang:
+                    continue
+                own, starts = bits[:, models.languages.index(lang)], np.cumsum(sizes) - sizes
+                for number, length in enumerate(PASSAGE_LENGTHS):
+                    of, whole = (starts // length).astype(int), int(sizes.sum() // length)
+                    total, size = (np.bincount(of, values, whole)[:whole] for values in (own, sizes))
+                    found = total[size > 0] / size[size > 0]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(lang, len(found)), pa.repeat(number, len(found)), pa.array(found)],
+                        ["lang", "length", "entropy"])
+
+    return run
+
+
 PREDICTION = "doc_id long, lang_pred string, score double, entropy double, accepted boolean"
 
 
@@ -199,8 +225,8 @@ def train_language_models(labelled: DataFrame, docs_per_language: int = TRAINING
 
     A sample of about ``docs_per_language`` documents of each language, chosen by a hash of
     ``doc_id``, bounds what the models are fitted on and their size.  A fifth of it is kept
-    out of the counts and sets the limits: mean and deviation of the cross-entropy of
-    documents in their own language.  Without any labelled letter there is no model.
+    out of the counts and sets the limits: a high quantile of the cross-entropy of its passages in
+    their own language, by length.  Without any labelled letter there is no model.
     """
     spark = labelled.sparkSession
     known = labelled.where("lang IS NOT NULL").select(F.col("doc_id").cast("long"), "lang", "text")
@@ -214,10 +240,15 @@ def train_language_models(labelled: DataFrame, docs_per_language: int = TRAINING
     if counts.empty:
         return None
     models = kneser_ney(counts)
-    tried = map_arrow(sample.where(held).select("doc_id", "text"), _predict(LanguageJudge(models, {})), PREDICTION)
-    limits = (tried.join(sample.select("doc_id", "lang"), "doc_id").where("lang = lang_pred").groupBy("lang")
-              .agg(F.avg("entropy"), F.coalesce(F.stddev("entropy"), F.lit(0.0))).collect())
-    return LanguageJudge(models, {lang: (mean, spread) for lang, mean, spread in limits})
+    found = (map_arrow(sample.where(held).select("lang", "text"), _measure_passages(models),
+                       "lang string, length long, entropy double")
+             .groupBy("lang", "length").agg(F.percentile("entropy", F.lit(REJECT_QUANTILE)), F.count("*"))
+             .orderBy("lang", "length").collect())
+    limits = np.full((len(models.languages), len(PASSAGE_LENGTHS)), np.inf)
+    for lang, length, entropy, passages in found:  # a length with too few passages takes the limit of the one below
+        if passages >= LEAST_PASSAGES:
+            limits[models.languages.index(lang), length:] = (1 + REJECT_EXCESS) * entropy
+    return LanguageJudge(models, limits)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame,

@@ -182,6 +182,19 @@ def test_languages_are_told_apart(spark, docs, no_docs):
     assert language_id.identify_languages(docs, no_docs).where("lang_pred != 'und'").count() == 0
 
 
+def test_a_language_that_nobody_labelled_is_rejected(spark):
+    # made-up languages: the letters of a word are in order in the labelled ones, and in any order in the other
+    draw = random.Random(11)
+
+    def text(letters: str, ordered: bool) -> str:
+        return " ".join("".join(sorted(word) if ordered else word) for word in words_of(draw, 25, letters).split())
+
+    rows = [(k, text("abcdefgh" if k % 2 else "stuvwxyz", True), f"l{k % 2}") for k in range(800)]
+    rows += [(1000 + k, text("abcdefgh", False), None) for k in range(200)]
+    kept = [row.doc_id for row in language_id.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()]
+    assert sum(k < 800 for k in kept) >= 798 and sum(k >= 1000 for k in kept) <= 4
+
+
 def test_decontamination_bears_changed_words(spark, docs, no_docs):
     draw = random.Random(5)
     items = [(k, words_of(draw, 20)) for k in range(30)] + [(90, "too short"), (91, None), (92, "")]
