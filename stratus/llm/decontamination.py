@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from stratus.llm.words import filter_texts, map_arrow, utf8
 from stratus.sources.tables import load
 
-#: Words under a 1 are hashed, words under a 0 ignored.  Whichever two of 13 words are changed,
-#: one of the masks fits over the unchanged rest somewhere.
-MASKS = ("10111001011", "1101001111", "11110111")
+#: Words under a 1 are hashed, words under a 0 ignored.  Whichever 2 of 13, 3 of 15, 4 of 20 or 5 of
+#: 25 words are changed, one of the masks fits over the unchanged rest somewhere.  Every overlap of
+#: ``MIN_OVERLAP`` and ``MIN_AGREEMENT`` holds such a stretch: one of 30 words or more has a half that agrees as well.
+MASKS = ("10111001011", "1101001111", "11110111", "111000000010111", "111000101011", "11000001100111")
 #: Words that a document must share with an item, in place, to be contaminated.
 MIN_OVERLAP = 13
 #: Least share of equal words within an overlap.

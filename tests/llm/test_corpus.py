@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import random
 import re
 
@@ -195,6 +196,15 @@ def test_a_language_that_nobody_labelled_is_rejected(spark):
     assert sum(k < 800 for k in kept) >= 798 and sum(k >= 1000 for k in kept) <= 4
 
 
+def test_every_placement_of_changed_words_is_found():
+    for length, changes in ((13, 2), (15, 3), (20, 4)):
+        words = [f"w{k}" for k in range(length)]
+        index = decontamination.BenchmarkIndex.build([(1, " ".join(words))], 13)
+        for places in itertools.combinations(range(length), changes):
+            text = " ".join("changed" if k in places else word for k, word in enumerate(words))
+            assert index.overlaps(text.encode(), 13, 0.8), (length, places)
+
+
 def test_decontamination_bears_changed_words(spark, docs, no_docs):
     draw = random.Random(5)
     items = [(k, words_of(draw, 20)) for k in range(30)] + [(90, "too short"), (91, None), (92, "")]
