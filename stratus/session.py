@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Shared folders of applications whose settings name none, by application id.
+_named_folders: dict[str, str] = {}
+
 
 def configure_session(spark: SparkSession) -> SparkSession:
     """Pin the settings every job here relies on.
@@ -31,16 +34,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only a local session without that setting gets
-    a fresh temporary folder, which the Spark context then remembers.
+    every executor can reach.  All sessions of an application use the same one:
+    that of the application's settings, else the one that a session names first.
+    Only a local application without that setting gets a fresh temporary folder.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if path:
-        return path
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"{CHECKPOINT_KEY} must name shared storage on a cluster")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stratus-"))
-    return spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = context.getConf().get(CHECKPOINT_KEY) or _named_folders.get(context.applicationId)
+    if not path:
+        path = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
+        if not path:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"{CHECKPOINT_KEY} must name shared storage on a cluster")
+            path = tempfile.mkdtemp(prefix="stratus-")
+        _named_folders[context.applicationId] = path
+    return path
 
 
 def stable_path(spark: SparkSession, name: str) -> str:

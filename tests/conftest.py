@@ -28,18 +28,23 @@ def data_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 
 
+def local_session() -> SparkSession:
+    """The session of this process, started when there is none yet."""
+    session = SparkSession.getActiveSession()
+    if session is None:
+        session = (SparkSession.builder.master("local[4]")
+                   .config("spark.sql.shuffle.partitions", "8")
+                   .config("spark.ui.enabled", "false")
+                   .config("spark.ui.showConsoleProgress", "false")
+                   .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stratus-tests-"))
+                   .config("spark.driver.memory", "6g").getOrCreate())
+        session.sparkContext.setLogLevel("ERROR")
+    return configure_session(session)
+
+
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[4]")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stratus-tests-"))
-               .config("spark.driver.memory", "6g"))
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    configure_session(session)
-    yield session
+    return local_session()
 
 
 def duck_for(base: str, tables=RAW_TABLES) -> duckdb.DuckDBPyConnection:
