@@ -27,7 +27,7 @@ def haversine_km(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Colu
     return F.lit(EARTH_DIAMETER_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
-def _unit(lng: Column, lat: Column):
+def unit_vector(lng: Column, lat: Column):
     la, lo = F.radians(lat), F.radians(lng)
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
@@ -39,9 +39,9 @@ def edge_distance_km(lng: Column, lat: Column, lng1: Column, lat1: Column,
     When the foot of the perpendicular falls on the arc the cross-track
     distance is returned, otherwise the nearer end's great-circle distance.
     """
-    px, py, pz = _unit(lng, lat)
-    ax, ay, az = _unit(lng1, lat1)
-    bx, by, bz = _unit(lng2, lat2)
+    px, py, pz = unit_vector(lng, lat)
+    ax, ay, az = unit_vector(lng1, lat1)
+    bx, by, bz = unit_vector(lng2, lat2)
     # normal of the arc's plane: a x b
     nx = ay * bz - az * by
     ny = az * bx - ax * bz

@@ -20,10 +20,11 @@ edge index stays the same size however much reading data flows through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import geo
+from stratus.operators import nearest
 
 # Height in degrees of the latitude strips edges are indexed by.
 DEFAULT_STRIP_DEG = 0.1
@@ -362,7 +363,7 @@ def zone_distances(sites: DataFrame, rings: DataFrame, cells: DataFrame,
     up to ``radius_cells`` degrees away in every direction (rows are half a
     degree, so twice as many rows as columns are searched), across longitude 180 too.  The distance is
     the smallest over the polygon's outline vertices, or over its edges when
-    ``exact``.  Output: ``city, feature_id, polygon_id, zone, km``.
+    ``exact``; only those near the site are measured.  Output: ``city, feature_id, polygon_id, zone, km``.
     """
     pts = _located_sites(sites).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     r = radius_cells
@@ -376,19 +377,32 @@ def zone_distances(sites: DataFrame, rings: DataFrame, cells: DataFrame,
         F.col("name").alias("zone"))
     pairs = near.join(tz_cells, ["nx", "ny"]).select(
         "city", "longitude", "latitude", "feature_id", "polygon_id", "zone").distinct()
+    polygon = F.struct("feature_id", "polygon_id").alias("shape")
+    points = pairs.select(polygon, F.col("longitude").alias("lng"), F.col("latitude").alias("lat")).distinct()
+    measured = _measured(points, rings, polygon, exact).groupBy("shape", "lng", "lat").agg(F.min("km").alias("km"))
+    return (pairs.select("city", "zone", polygon, F.col("longitude").alias("lng"), F.col("latitude").alias("lat"))
+            .join(measured, ["shape", "lng", "lat"]).select("city", "shape.*", "zone", "km"))
+
+
+def _measured(points: DataFrame, rings: DataFrame, shape: Column, exact: bool) -> DataFrame:
+    """Kilometres from points to the vertices, or edges when ``exact``, that may be the nearest of a shape."""
     outlines = rings.where((F.col("layer") == "timezone") & (F.col("ring_id") == 0))
-    if exact:
-        parts = ring_edges(outlines).select("feature_id", "polygon_id", "x1", "y1", "x2", "y2")
-        km = geo.edge_distance_km(F.col("longitude"), F.col("latitude"),
-                                  F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    else:
-        parts = outlines.select("feature_id", "polygon_id",
-                                F.inline(F.transform("vertices", lambda v: F.struct(
-                                    v["lng"].alias("vx"), v["lat"].alias("vy")))))
-        km = geo.haversine_km(F.col("longitude"), F.col("latitude"), F.col("vx"), F.col("vy"))
-    return (pairs.join(parts, ["feature_id", "polygon_id"])
-            .groupBy("city", "feature_id", "polygon_id", "zone")
-            .agg(F.min(km).alias("km")))
+    if not exact:
+        return nearest.distances(points, nearest.vertex_parts(outlines.select(shape, "name", "vertices")))
+    edges = ring_edges(outlines).select(shape, "name", "x1", "y1", "x2", "y2")
+    return nearest.distances(points, nearest.edge_parts(edges))
+
+
+def nearest_zones(sites: DataFrame, rings: DataFrame) -> DataFrame:
+    """The time zone with the nearest edge for every site that has coordinates, however far it is.
+
+    Distances are compared in whole metres; equally near zones go by name.  Output: ``city, timezone, km``.
+    """
+    located = sites.select("city", F.col("longitude").alias("lng"), F.col("latitude").alias("lat")).dropna()
+    everywhere = F.lit(0).alias("shape")
+    found = (_measured(located.select(everywhere, "lng", "lat").distinct(), rings, everywhere, exact=True)
+             .groupBy("lng", "lat").agg(F.min(F.struct(F.round(F.col("km") * 1000).alias("metres"), "name", "km")).alias("best")))
+    return located.join(found, ["lng", "lat"]).select("city", F.col("best.name").alias("timezone"), "best.km")
 
 
 def join_nearest_zone(sites: DataFrame, rings: DataFrame, cells: DataFrame,
