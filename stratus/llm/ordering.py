@@ -34,8 +34,9 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def number_within(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     """``rows`` with ``place``, which counts from 0 within each value of ``group`` in ascending ``order``.
 
-    An array may only be the last of ``order``.  Nulls come first and form a group of their own; rows that are equal in ``order`` are numbered in any
-    order.  Tasks sort ranges of group and order, so a group that holds most rows is spread over many of them.
+    An array may only be the last of ``order``.  Nulls come first and form a group of their own; rows that are
+    equal in ``order`` are numbered in any order.  Tasks sort ranges of group and order, so a group that holds
+    most rows is spread over many of them.
     The result is written to shared storage, which keeps the numbers when tasks are repeated.
     """
     spark = rows.sparkSession
