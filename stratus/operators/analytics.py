@@ -146,7 +146,12 @@ def seasonal_gaps(local: DataFrame, hot: Sequence[int] = HOT_MONTHS,
          .groupBy(F.year("ts").alias("year"), "country", "city")
          .agg(F.avg(F.when(month.isin(*hot), F.col("value"))).alias("hot_mean"),
               F.avg(F.when(month.isin(*cold), F.col("value"))).alias("cold_mean")))
-    return (g.withColumn("gap", F.abs(F.col("hot_mean") - F.col("cold_mean")))
+    return with_gap(g)
+
+
+def with_gap(means: DataFrame) -> DataFrame:
+    """``means`` with the absolute ``gap`` of ``hot_mean`` and ``cold_mean``, where both are known."""
+    return (means.withColumn("gap", F.abs(F.col("hot_mean") - F.col("cold_mean")))
             .where(F.col("gap").isNotNull()))
 
 
@@ -160,7 +165,12 @@ def rank_within(df: DataFrame, group: Sequence[str], score: str = "gap",
 
 def seasonal_gap_ranking(local: DataFrame, **kwargs) -> DataFrame:
     """Every city ranked within its country and year by seasonal gap."""
-    return (rank_within(seasonal_gaps(local, **kwargs), ["year", "country"])
+    return rank_gaps(seasonal_gaps(local, **kwargs))
+
+
+def rank_gaps(gaps: DataFrame) -> DataFrame:
+    """Rank the cities of ``seasonal_gaps`` within their country and year."""
+    return (rank_within(gaps, ["year", "country"])
             .select(F.col("year").cast("int").alias("year"), "country", "city",
                     "hot_mean", "cold_mean", "gap", F.col("position").cast("int").alias("position")))
 

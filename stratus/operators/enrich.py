@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,14 @@ def attach_sites(clean: DataFrame, sites: DataFrame) -> DataFrame:
     return joined.where(keep).drop("_known")
 
 
-def local_time_readings(clean: DataFrame, sites: DataFrame) -> DataFrame:
+def local_time_readings(clean: DataFrame, sites: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean readings with site country and zone and their local clock time.
 
     ``local_ts`` is the UTC instant shown in the site's zone, daylight saving
-    included; a null zone leaves it equal to ``ts``.
+    included; a null zone leaves it equal to ``ts``.  ``keep`` names further columns to carry along.
     """
     j = attach_sites(clean, sites)
-    return j.withColumn("local_ts", local_time(F.col("ts"), F.col("timezone"))).select(*LOCAL_COLUMNS)
+    return j.withColumn("local_ts", local_time(F.col("ts"), F.col("timezone"))).select(*LOCAL_COLUMNS, *keep)
 
 
 def unknown_city_readings(clean: DataFrame, sites: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELL_KEYS = ["result", "row_key", "family", "qualifier"]
+STORED_CELLS = ("result string, row_key string, family string, qualifier string, value string, version long, "
+                "load long")
 MEASURE_FAMILIES = ("temperature", "pressure", "humidity")
 
 

@@ -135,10 +135,15 @@ def hourly_weather(spark: SparkSession, base: str) -> DataFrame:
 # enrichment
 # --------------------------------------------------------------------------
 
-def enrich_sites(spark: SparkSession, base: str) -> DataFrame:
-    """Every site with the time zone and country whose polygons contain it."""
+def enrich_sites(spark: SparkSession, base: str, store: str = "enriched-sites") -> DataFrame:
+    """Every site with the time zone and country whose polygons contain it, written as the current version of
+    ``store``."""
     configure_session(spark)
-    return spatial.enrich_sites(site_source.read_sites(load(spark, base, "sites")), obs.zone_rings(spark, base))
+    folder = stores.new_folder(spark, store, "sites")
+    sites = write_and_read(spatial.enrich_sites(site_source.read_sites(load(spark, base, "sites")),
+                                                obs.zone_rings(spark, base)), folder)
+    stores.commit(spark, store, {"sites": folder})
+    return sites
 
 
 def local_time_readings(spark: SparkSession, base: str) -> DataFrame:

@@ -14,14 +14,14 @@ import importlib
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus import stores
 from stratus.operators.cleaning import FEEDS, clean_readings
 from stratus.operators.enrich import local_time_readings
 from stratus.operators.spatial import enrich_sites
-from stratus.session import configure_session, scratch_path, stable_path
+from stratus.session import configure_session
 from stratus.sources.sites import read_sites
 from stratus.sources.tables import load
 from stratus.sources.zones import read_zones
@@ -79,37 +79,23 @@ def _content_hash(df: DataFrame) -> str:
     return f"{r['n']:x}{r['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a completed write left its ``_SUCCESS`` marker at ``path``."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:  # the marker does not exist
-        return False
-
-
 def stored_by_content(spark: SparkSession, name: str, inputs: Sequence[DataFrame],
                       build: Callable[[], DataFrame]) -> DataFrame:
     """A derived table stored in shared storage under a fingerprint of the
-    contents of ``inputs``, built by ``build`` only when no committed copy
-    exists.
+    contents of ``inputs``, built by ``build`` only when there is none yet.
 
     Jobs over the same inputs then share one stored table instead of
-    recomputing it, and changed inputs get a table of their own.  Only a
-    committed write (``_SUCCESS`` present) is reused; nothing is ever
-    overwritten.  The key also covers the code that derives the tables.
+    recomputing it, and changed inputs get a table of their own.  Jobs that
+    build the same table at the same time each write a folder, one of which
+    becomes the stored table.  The key also covers the code that derives the tables.
     """
-    key = "-".join([_code_hash()] + [_content_hash(df) for df in inputs])
-    path = stable_path(spark, f"{name}-{key}")
-    if _committed(spark, path):
-        return spark.read.parquet(path)
-    try:
-        build().write.parquet(path)
-    except AnalysisException:
-        # another run left an unfinished table there; build a private copy
-        path = scratch_path(spark, name)
-        build().write.parquet(path)
-    return spark.read.parquet(path)
+    store = "-".join([name, _code_hash()] + [_content_hash(df) for df in inputs])
+    folders = stores.current_folders(spark, store)
+    if not folders:
+        folders = {"table": stores.new_folder(spark, store, "table")}
+        build().write.parquet(folders["table"])
+        stores.commit(spark, store, folders)
+    return spark.read.parquet(folders["table"])
 
 
 def enriched_sites(spark: SparkSession, base: str) -> DataFrame:

@@ -10,41 +10,52 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import stores
-from stratus.operators import analytics, results
+from stratus.operators import analytics, results, stats_store
 from stratus.operators.cleaning import DESCRIPTION_FEED, MEASURES
 from stratus.plans import observations as obs
 from stratus.session import configure_session, scratch_path, write_and_read
 
+#: Loads that a cell store keeps apart before they are written into one table.
+MOST_LOADS = 16
+
 
 def query_results(spark: SparkSession, base: str, readings: DataFrame | None = None,
                   site_table: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(clear-sky cities, monthly statistics, seasonal gap leaders).
 
-    The three small results are stored, so laying them out in several ways does not read the feed again.
+    The measures are read once: statistics per city and month, which are stored, answer both questions
+    about them.  The three small results are stored too, so laying them out in several ways computes nothing again.
     """
     configure_session(spark)
     site_table = obs.enriched_sites(spark, base) if site_table is None else site_table
     desc = obs.observations(spark, base, [DESCRIPTION_FEED], F.col("value") == analytics.CLEAR_SKY,
                             readings, site_table)
-    meas = obs.observations(spark, base, MEASURES, None, readings, site_table)
-    temperatures = obs.observations(spark, base, ["temperature"], None, readings, site_table)
+    cities = write_and_read(
+        stats_store.city_partial_stats(obs.observations(spark, base, MEASURES, None, readings, site_table)),
+        scratch_path(spark, "city-stats"))
     return tuple(write_and_read(result, scratch_path(spark, name)) for name, result in (
         ("clear-sky-cities", analytics.clear_sky_cities(desc)),
-        ("monthly-stats", analytics.monthly_stats(meas)),
-        ("seasonal-gap-leaders", analytics.seasonal_gap_leaders(analytics.seasonal_gap_ranking(temperatures)))))
+        ("monthly-stats", stats_store.finish(stats_store.merge(cities))),
+        ("seasonal-gap-leaders", analytics.seasonal_gap_leaders(stats_store.seasonal_gap_ranking(cities)))))
 
 
-def results_text_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    """Write the results as flat text (one output per result and measure,
-    replacing earlier output) and return the statistics read back."""
-    q1, q2, q3 = query_results(spark, base)
-    paths = results.write_result_lines(q1, q2, q3, scratch_path(spark, "result_lines"))
-    return results.read_query2_lines(spark, paths["query2"]).select(*analytics.STATS_COLUMNS)
+def results_text_roundtrip(spark: SparkSession, base: str, store: str = "result-lines") -> DataFrame:
+    """Write the results as flat text, one output per result and measure, and return the statistics read back.
+
+    The text becomes the current version of ``store``, in place of what an earlier run wrote.
+    """
+    folder = stores.new_folder(spark, store, "lines")
+    results.write_result_lines(*query_results(spark, base), folder)
+    stores.commit(spark, store, {"lines": folder})
+    written = stores.current_folders(spark, store)["lines"]
+    return results.read_query2_lines(spark, f"{written}/query2").select(*analytics.STATS_COLUMNS)
 
 
 def result_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -60,20 +71,66 @@ def cells_from_text(spark: SparkSession, q1: DataFrame, q2: DataFrame, q3: DataF
                                 results.read_query3_lines(spark, paths["query3"]))
 
 
-def load_cells(spark: SparkSession, cells: DataFrame, store: str, replace: bool = False) -> DataFrame:
+def stored_cells(spark: SparkSession, store: str) -> DataFrame:
+    """All cell versions that the named store holds; none when nothing was loaded yet."""
+    parts = stores.current_parts(spark, store)
+    if not parts:
+        return spark.createDataFrame([], results.STORED_CELLS)
+    return spark.read.schema(results.STORED_CELLS).parquet(*parts)
+
+
+def load_cells(spark: SparkSession, cells: DataFrame, store: str, replace: bool = False,
+               load: int | None = None) -> DataFrame:
     """Merge a load of cells into the named cell store; return all cell versions it then holds.
 
-    ``replace`` empties the store first.  A load that fails leaves the store as it was.
+    A load writes its own cells only.  Loads may run at the same time: each keeps the cells of the others, also
+    of those that began later and ended first.  ``load`` is the number of the load, by default the next one.
+    ``replace`` takes out what the store held when the load began.  A load that fails leaves the store as it was.
     """
-    folders = {} if replace else stores.current_folders(spark, store)
-    existing = spark.read.parquet(folders["cells"]) if folders else None
-    last = existing.agg(F.max("load"), F.max("version")).first() if folders else (None, None)
-    version = max(time.time_ns() // 1_000_000, (last[1] or 0) + 1)
+    before = stores.current_parts(spark, store)
+    held = stored_cells(spark, store).where(F.lit(not replace))
+    last = held.agg(F.coalesce(F.max("load"), F.lit(0)), F.coalesce(F.max("version"), F.lit(0))).first()
+    version = max(time.time_ns() // 1_000_000, last[1] + 1)
     path = stores.new_folder(spark, store, "cells")
-    stored = write_and_read(
-        results.store_load(existing, results.with_version(cells, version, (last[0] or 0) + 1)), path)
-    stores.commit(spark, store, {"cells": path})
-    return stored
+    results.with_version(cells, version, last[0] + 1 if load is None else load).write.parquet(path)
+    stores.change_parts(spark, store, path, before if replace else ())
+    if len(before) >= MOST_LOADS and not replace:
+        merge_loads(spark, store)
+    return stored_cells(spark, store)
+
+
+def merge_loads(spark: SparkSession, store: str) -> None:
+    """Write the loads of a cell store into one table, sorted so that lookups of cells skip most of its files.
+
+    Loads that are added meanwhile stay apart.
+    """
+    parts, path = stores.current_parts(spark, store), stores.new_folder(spark, store, "cells")
+    (spark.read.schema(results.STORED_CELLS).parquet(*parts).repartitionByRange(*results.CELL_KEYS)
+     .sortWithinPartitions(*results.CELL_KEYS).write.parquet(path))
+    stores.change_parts(spark, store, path, parts, merges=True)
+
+
+def backfill_results(spark: SparkSession, base: str, store: str = "backfilled-results",
+                     years: Sequence[int] = (2016, 2017)) -> DataFrame:
+    """Empty the named store, then load the clear-sky lists and monthly statistics of each year side by side.
+
+    Returns a row per cell: numbers as ``number``, other values as ``text``, and ``load_year``, the year
+    whose load wrote it.
+    """
+    lists, stats, _ = query_results(spark, base)
+    stores.change_parts(spark, store, None, stores.current_parts(spark, store))
+
+    def load_year(year: int) -> None:
+        own = F.col("year") == year
+        load_cells(spark, results.query1_cells(lists.where(own)).unionByName(results.query2_cells(stats.where(own))),
+                   store, load=year)
+
+    with ThreadPoolExecutor(len(years)) as side_by_side:
+        list(side_by_side.map(load_year, years))
+    numeric = F.col("qualifier").isin("mean", "devstd", "min", "max")
+    return results.cells_with_last_load(stored_cells(spark, store)).select(
+        *results.CELL_KEYS, F.when(~numeric, F.col("value")).alias("text"),
+        F.when(numeric, F.col("value").try_cast("double")).alias("number"), F.col("load_no").alias("load_year"))
 
 
 def publish_results(spark: SparkSession, base: str, replace: bool = False, store: str | None = None) -> DataFrame:
