@@ -30,16 +30,18 @@ def _vectors(sites: DataFrame) -> DataFrame:
 
 
 def fit_site_clusters(sites: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_ITERATIONS,
-                      seed: int = DEFAULT_SEED) -> KMeansModel:
-    """Fit k-means on the sites with both coordinates."""
+                      seed: int = DEFAULT_SEED) -> KMeansModel | None:
+    """Fit k-means on the sites with both coordinates; None when there are none."""
+    if usable_sites(sites).isEmpty():
+        return None
     km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", initMode="k-means||")
     return km.fit(_vectors(sites))
 
 
-def model_centres(spark: SparkSession, model: KMeansModel) -> DataFrame:
+def model_centres(spark: SparkSession, model: KMeansModel | None) -> DataFrame:
     """The model's centres as ``cluster, latitude, longitude``, numbered in
     (latitude, longitude) order."""
-    pts = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
+    pts = sorted((float(c[0]), float(c[1])) for c in (model.clusterCenters() if model else ()))
     return spark.createDataFrame([(i, lat, lng) for i, (lat, lng) in enumerate(pts)],
                                  "cluster int, latitude double, longitude double")
 
@@ -50,7 +52,8 @@ def assign_site_clusters(sites: DataFrame, centres: DataFrame) -> DataFrame:
     rows = centres.orderBy("cluster").collect()
     arr = F.array(*[F.struct(F.lit(int(r["cluster"])).alias("cluster"),
                              F.lit(float(r["latitude"])).alias("lat"),
-                             F.lit(float(r["longitude"])).alias("lng")) for r in rows])
+                             F.lit(float(r["longitude"])).alias("lng")) for r in rows]
+                  ).cast("array<struct<cluster: int, lat: double, lng: double>>")
     scored = F.transform(arr, lambda c: F.struct(
         (F.pow(F.col("latitude") - c["lat"], 2) + F.pow(F.col("longitude") - c["lng"], 2)).alias("d2"),
         c["cluster"].alias("cluster")))

@@ -18,6 +18,8 @@ from stratus.session import append_attempt, latest_attempts
 
 KEY = ["feed", "city", "ts"]
 COLUMNS = ["feed", "city", "ts", "reading_id", "received_at", "value", "description"]
+SCHEMA = ("feed string, city string, ts timestamp_ntz, reading_id long, received_at timestamp_ntz, value double, "
+          "description string")
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -40,4 +42,4 @@ class ObservationTable:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The merged table: one row per key, the latest arrival winning."""
-        return latest_per_key(latest_attempts(spark, self.path).drop("batch")).select(*COLUMNS)
+        return latest_per_key(latest_attempts(spark, self.path, SCHEMA).drop("batch")).select(*COLUMNS)

@@ -9,7 +9,7 @@ group-by on the row key.  All of it runs as ordinary Spark jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL_KEYS = ["result", "row_key", "family", "qualifier"]
@@ -72,13 +72,22 @@ def write_result_lines(q1: DataFrame, q2: DataFrame, q3: DataFrame, path: str) -
     return out
 
 
-def _nonblank(df: DataFrame) -> DataFrame:
-    return df.where(F.trim("value") != "")
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines under ``path`` that are not blank, and the path of their file."""
+    return (spark.read.option("recursiveFileLookup", "true").text(path)
+            .select("value", F.col("_metadata.file_path").alias("file")).where(F.trim("value") != ""))
+
+
+def _fields(count: int) -> Column:
+    """The fields of a line; a line with another number of them stops the job instead of getting lost."""
+    fields = F.split("value", ",")
+    message = F.concat(F.lit(f"not {count} fields: "), F.col("value"))
+    return F.when(F.size(fields) == count, fields).otherwise(F.raise_error(message).cast("array<string>"))
 
 
 def read_query1_lines(spark, path: str) -> DataFrame:
     """Parse ``year,[c1, c2]`` lines, splitting at the first comma only."""
-    t = _nonblank(spark.read.text(path))
+    t = _lines(spark, path)
     parts = F.split("value", ",", 2)
     inner = F.regexp_replace(F.regexp_replace(parts[1], r"^\[", ""), r"\]$", "")
     return t.select(parts[0].try_cast("int").alias("year"),
@@ -88,10 +97,9 @@ def read_query1_lines(spark, path: str) -> DataFrame:
 
 def read_query2_lines(spark, path: str) -> DataFrame:
     """Parse the seven-field monthly statistics lines of every measure."""
-    t = _nonblank(spark.read.text(path))
-    f = F.split("value", ",")
-    return t.where(F.size(f) == 7).select(
-        F.col("measure"), unescape_name(f[0]).alias("country"), f[1].try_cast("int").alias("year"),
+    f = F.col("fields")
+    return _lines(spark, path).withColumn("fields", _fields(7)).select(
+        F.regexp_extract("file", "/measure=([^/]+)/", 1).alias("measure"), unescape_name(f[0]).alias("country"), f[1].try_cast("int").alias("year"),
         f[2].try_cast("int").alias("month"), f[3].try_cast("double").alias("mean"),
         f[4].try_cast("double").alias("stddev"), f[5].try_cast("double").alias("min"),
         f[6].try_cast("double").alias("max"))
@@ -99,9 +107,8 @@ def read_query2_lines(spark, path: str) -> DataFrame:
 
 def read_query3_lines(spark, path: str) -> DataFrame:
     """Parse the six-field seasonal gap lines."""
-    t = _nonblank(spark.read.text(path))
-    f = F.split("value", ",")
-    return t.where(F.size(f) == 6).select(
+    f = F.col("fields")
+    return _lines(spark, path).withColumn("fields", _fields(6)).select(
         unescape_name(f[0]).alias("country"), unescape_name(f[1]).alias("city"), f[2].try_cast("double").alias("gap"),
         f[3].try_cast("int").alias("position"), f[4].try_cast("double").alias("previous_gap"),
         f[5].try_cast("int").alias("previous_position"))

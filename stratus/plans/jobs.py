@@ -431,8 +431,8 @@ def reload_cluster_model(spark: SparkSession, base: str, store: str = "site-clus
     """Save the fitted model as the current version of ``store``, load it back and assign the sites with it."""
     site_rows, model = _fitted(spark, base)
     folder = stores.new_folder(spark, store, "model")
-    reloaded = clustering.save_and_reload(model, folder)
-    stores.commit(spark, store, {"model": folder})
+    reloaded = model and clustering.save_and_reload(model, folder)
+    stores.commit(spark, store, {"model": folder} if model else {})
     assigned = clustering.assign_site_clusters(site_rows, clustering.model_centres(spark, reloaded))
     return assigned.select("city", "cluster")
 

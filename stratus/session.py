@@ -21,9 +21,12 @@ def configure_session(spark: SparkSession) -> SparkSession:
     """Pin the settings every job here relies on.
 
     Observation instants are UTC wall-clock values kept as ``timestamp_ntz``;
-    a UTC session zone keeps calendar functions on them unambiguous.
+    a UTC session zone keeps calendar functions on them unambiguous.  Streams
+    keep their state in RocksDB, on disk, as some of it grows with the stream.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -90,11 +93,15 @@ def append_attempt(df: DataFrame, path: str, batch_id: int) -> None:
      .write.mode("append").partitionBy("batch", "attempt").parquet(path))
 
 
-def latest_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest attempt of every batch, without the attempt."""
-    rows = spark.read.parquet(path)
+def latest_attempts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the newest attempt of every batch, with columns ``schema`` and ``batch``.
+
+    There are none when no row was ever written."""
+    if read_if_stored(spark, path) is None:
+        return spark.createDataFrame([], f"{schema}, batch long")
+    rows = spark.read.schema(f"{schema}, batch long, attempt string").parquet(path)
     newest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(F.broadcast(newest), ["batch", "attempt"], "left_semi").drop("attempt")
+    return rows.join(bounded_broadcast(newest), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -66,8 +66,13 @@ def message_cells(messages: DataFrame, headers: DataFrame) -> DataFrame:
     Lines equal to the header and lines of the wrong width are dropped; a
     record stored twice yields its cells twice.
     """
-    lines = messages.select("topic", F.explode(_lines(F.col("value"))).alias("line"))
-    kept = (lines.join(headers, "topic")
+    return cells_of_records(messages.select("topic", "value").join(headers, "topic"))
+
+
+def cells_of_records(records: DataFrame) -> DataFrame:
+    """Raw cells of records that come with the ``header`` and ``header_fields`` of their topic."""
+    lines = records.select("topic", "header", "header_fields", F.explode(_lines(F.col("value"))).alias("line"))
+    kept = (lines
             .where((F.col("line") != F.col("header"))
                    & (F.size(split_fields(F.col("line"))) == F.size("header_fields")))
             .withColumn("fields", split_fields(F.col("line")))

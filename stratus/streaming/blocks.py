@@ -1,32 +1,29 @@
 """Message blocks of wide CSV sheets consumed as a stream.
 
-Records arrive per topic and partition in offset order.  A topic's header
-is the first line of its record at the smallest (partition, offset) that the
-queue still holds; once that record has been seen the header is final.  Each
-micro-batch
-
-1. stores the headers that its records carry,
-2. turns every record whose topic has a header into raw cells, and
-3. parks records of topics still without a header; they are turned into
-   cells in the batch in which their header first appears.
-
-Cells are written to a ``BatchTable``, so a batch replayed after a restart
-replaces its own output and every stored record yields its cells exactly
-once; a record the broker stored twice still yields them twice.
+Records arrive per topic and partition.  A topic's header is the first line of its record at the smallest
+(partition, offset) that the queue still holds; other records can arrive before it.  What a topic needs from one
+batch to the next is kept as state: which offsets of each partition were consumed, the header, and the records
+that wait for it.  Every offset therefore counts once, also when its record is delivered again in another
+file or after a restart; a record that the broker stored twice has two offsets and counts twice.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from stratus.sources.messages import CELL_COLUMNS, message_cells
+from stratus.sources.messages import CELL_COLUMNS, LINE_BREAKS, cells_of_records
 from stratus.sources.sheets import split_fields
-from stratus.streaming.feeds import BatchTable
 
 MESSAGES_SCHEMA = ("topic string, partition_no int, offset_no long, broker_ts timestamp_ntz, "
                    "value binary")
+CELLS_SCHEMA = ", ".join(f"{name} string" for name in CELL_COLUMNS)
 
 
 def messages_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,55 +31,76 @@ def messages_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-class BlockConsumer:
-    """The per-batch logic and stored state of the block stream.
+def consume(bounds: list[int], offset: int) -> bool:
+    """Add ``offset`` to the consumed offsets; False when it is among them already.
 
-    ``starts`` tells where topics begin (``topic, partition_no, offset_no``, the earliest record that the
-    queue holds); topics that it does not name begin at partition 0, offset 0.
+    ``bounds`` are the begins and ends of all unbroken runs of offsets in ascending order, so a partition read from
+    its first record on has two.
     """
+    at = bisect_right(bounds, offset)
+    if at % 2:
+        return False
+    touched = slice(at - (bounds[at - 1:at] == [offset]), at + (bounds[at:at + 1] == [offset + 1]))
+    bounds[touched] = [bound for bound in (offset, offset + 1) if bound not in bounds[touched]]
+    return True
+
+
+class TopicReader(StatefulProcessor):
+    """Passes each record of a topic on once, together with the topic's header."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.start = handle.getValueState("start", "partition_no int, offset_no long")
+        self.header = handle.getValueState("header", "header string")
+        self.consumed = handle.getMapState("consumed", "partition_no int", "bounds array<long>")
+        self.parked = handle.getListState("parked", "value binary")
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        first = initialState.iloc[0]
+        self.start.update((int(first["partition_no"]), int(first["offset_no"])))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        start = self.start.get() if self.start.exists() else (0, 0)
+        header = self.header.get()[0] if self.header.exists() else None
+        for frame in rows:
+            fresh = []
+            for partition, records in frame.sort_values("offset_no").groupby("partition_no"):
+                place = (int(partition),)
+                bounds = list(self.consumed.getValue(place)[0]) if self.consumed.containsKey(place) else []
+                for offset, value in zip(records["offset_no"].tolist(), records["value"]):
+                    if consume(bounds, offset):
+                        fresh.append(value)
+                        if header is None and (place[0], offset) == tuple(start):
+                            header = next(filter(None, re.split(LINE_BREAKS, value.decode("utf-8", "replace"))), "")
+                            self.header.update((header,))
+                            fresh += [parked for parked, in self.parked.get()] if self.parked.exists() else []
+                            self.parked.clear()
+                self.consumed.updateValue(place, (bounds,))
+            if header is None:
+                if fresh:
+                    self.parked.appendList([(value,) for value in fresh])
+            elif fresh:
+                yield pd.DataFrame({"topic": key[0], "header": header, "value": fresh})
+
+    def close(self) -> None:
+        pass
+
+
+def start_cells(stream: DataFrame, table: str, checkpoint: str, starts: DataFrame | None = None) -> StreamingQuery:
+    """Write the raw cells of a stream of records to the Parquet table at the path ``table``.
 
-    def __init__(self, root: str, starts: DataFrame | None = None):
-        self.cells = BatchTable(f"{root}/cells")
-        self.headers = BatchTable(f"{root}/headers")
-        self.parked = BatchTable(f"{root}/parked")
-        self.starts = starts
-
-    def _headers_in(self, records: DataFrame) -> DataFrame:
-        """``topic, header, header_fields`` of the topics whose first record is among ``records``."""
-        at = F.struct("partition_no", "offset_no")
-        if self.starts is None:
-            first = records.where((F.col("partition_no") == 0) & (F.col("offset_no") == 0))
-        else:
-            starts = self.starts.select("topic", at.alias("start"))
-            origin = F.struct(F.lit(0).alias("partition_no"), F.lit(0).cast("long").alias("offset_no"))
-            first = records.join(starts, "topic", "left").where(at == F.coalesce("start", origin))
-        lines = F.filter(F.split(F.decode(F.col("value"), "UTF-8"), r"[\r\n]+", -1), lambda s: s != "")
-        return (first.dropDuplicates(["topic"]).select("topic", lines[0].alias("header"))
-                .withColumn("header_fields", split_fields(F.col("header"))))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        fresh = self._headers_in(batch)
-        known = self.headers.before(spark, batch_id)
-        if known is not None:
-            known = known.dropDuplicates(["topic"])
-            fresh = fresh.join(known, "topic", "left_anti")
-        fresh = fresh.persist()
-        headers = fresh if known is None else known.select(*fresh.columns).unionByName(fresh)
-        out = message_cells(batch, headers)
-        parked = self.parked.before(spark, batch_id)
-        if parked is not None:
-            out = out.unionByName(message_cells(parked, fresh))
-        self.headers.write(fresh, batch_id)
-        self.parked.write(batch.join(headers, "topic", "left_anti"), batch_id)
-        self.cells.write(out.select(*CELL_COLUMNS), batch_id)
-        fresh.unpersist()
-        batch.unpersist()
-
-    def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        return (stream.writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(self.process).trigger(availableNow=True).start())
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        return self.cells.read(spark).select(*CELL_COLUMNS)
+    ``starts`` tells where topics begin (``topic, partition_no, offset_no``, the earliest record that the
+    queue holds); topics that it does not name begin at partition 0, offset 0.  It is read when the stream starts
+    for the first time.
+    """
+    records = stream.select("topic", "partition_no", "offset_no", F.coalesce("value", F.lit(b"")).alias("value"))
+    complete = records.groupBy("topic").transformWithStateInPandas(
+        TopicReader(), "topic string, header string, value binary", "Append", "None",
+        None if starts is None else starts.select("topic", "partition_no", "offset_no").groupBy("topic"))
+    cells = cells_of_records(complete.withColumn("header_fields", split_fields(F.col("header"))))
+    return (cells.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
+
+
+def read_cells(spark: SparkSession, table: str) -> DataFrame:
+    """The cells that ``start_cells`` has written so far."""
+    return spark.read.schema(CELLS_SCHEMA).parquet(table)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from stratus.plans import observations as obs
@@ -62,6 +64,26 @@ def test_csv_and_parquet_files_give_the_same_observations(spark, tmp_path):
         assert sorted((r[1:] for r in rows if r[0] == form), key=str) == sorted(expected, key=str)
 
 
+def test_parquet_tables_may_be_single_files_and_keep_their_names(spark, tmp_path):
+    for path, city in (("temperature/upper.parquet", "Port_Birch"), ("temperature/lower.parquet", "port_birch")):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"datetime": ["2017-03-01 00:00:00"], city: ["281.5"]}), str(tmp_path / path))
+    (spark.createDataFrame([("2017-03-01 00:00:00", "fog")], "datetime string, PORT_BIRCH string")
+     .write.parquet(str(tmp_path / "weather_description" / "folder.parquet")))
+    assert sorted(map(tuple, files.parquet_file_cells(spark, str(tmp_path)).collect())) == [
+        ("temperature", "lower", "2017-03-01 00:00:00", "port birch", "281.5"),
+        ("temperature", "upper", "2017-03-01 00:00:00", "Port Birch", "281.5"),
+        ("weather_description", "folder", "2017-03-01 00:00:00", "PORT BIRCH", "fog")]
+
+
+def test_a_misplaced_parquet_file_is_no_table(spark, tmp_path):
+    (tmp_path / "temperature").mkdir()
+    pq.write_table(pa.table({"datetime": ["2017-03-01 00:00:00"]}), str(tmp_path / "temperature" / "part-0.zstd.parquet"))
+    pq.write_table(pa.table({"datetime": ["2017-03-01 00:00:00"]}), str(tmp_path / "stray.parquet"))
+    with pytest.raises(Exception, match="not <feed>/<network>.parquet"):
+        files.parquet_file_cells(spark, str(tmp_path))
+
+
 def test_sheets_are_rebuilt_without_producer_retries(spark, monkeypatch):
     monkeypatch.setattr(messages, "OFFSETS_PER_BLOCK", 2)  # so that a retry falls into the next block
     day = dt.timedelta(days=1)

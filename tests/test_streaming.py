@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
@@ -33,14 +35,14 @@ def test_records_parked_until_their_header_arrives(spark):
     early_data = _rows((1, 0, "2017-03-01 01:00:00,282.5,291\r\n2017-03-01 02:00:00,,292"),
                        (1, 1, "datetime,Alder,Port Birch\n2017-03-01 03:00:00,283.5"))
     source = scratch_path(spark, "blocks-source")
-    consumer = blocks.BlockConsumer(scratch_path(spark, "blocks-state"))
+    table = scratch_path(spark, "blocks-cells")
     checkpoint = scratch_path(spark, "blocks-checkpoint")
-    for rows in (early_data, late_header):
+    for rows in (early_data, late_header, early_data + late_header):  # all records come a second time
         spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(source)
-        consumer.start(blocks.messages_stream(spark, source), checkpoint).awaitTermination()
+        blocks.start_cells(blocks.messages_stream(spark, source), table, checkpoint).awaitTermination()
     everything = spark.createDataFrame(early_data + late_header, SCHEMA)
     expected = read_message_blocks(everything)
-    got = consumer.result(spark)
+    got = blocks.read_cells(spark, table)
     assert got.count() == 6  # the short line of record (1, 1) is dropped
     assert_same(spark_rows(got), spark_rows(expected))
 
@@ -50,16 +52,28 @@ def test_topics_may_begin_beyond_offset_zero(spark):
                  (1, 5, "datetime,Alder,Port Birch\n2017-03-01 00:00:00,281.5,290"))
     everything = spark.createDataFrame(rows, SCHEMA)
     source = scratch_path(spark, "blocks-source")
-    consumer = blocks.BlockConsumer(scratch_path(spark, "blocks-state"), first_positions(everything))
+    table, starts = scratch_path(spark, "blocks-cells"), first_positions(everything)
     checkpoint = scratch_path(spark, "blocks-checkpoint")
     for row in rows:
         spark.createDataFrame([row], SCHEMA).write.mode("append").parquet(source)
-        consumer.start(blocks.messages_stream(spark, source), checkpoint).awaitTermination()
-    got = spark_rows(consumer.result(spark))
+        blocks.start_cells(blocks.messages_stream(spark, source), table, checkpoint, starts).awaitTermination()
+    got = spark_rows(blocks.read_cells(spark, table))
     assert len(got) == 4
     assert_same(got, spark_rows(read_message_blocks(everything)))
 
 
+@given(st.lists(st.integers(0, 12)))
+def test_consumed_offsets_are_known_in_any_order(offsets):
+    bounds: list[int] = []
+    seen: set[int] = set()
+    for offset in offsets:
+        assert blocks.consume(bounds, offset) == (offset not in seen)
+        seen.add(offset)
+        runs = list(zip(bounds[::2], bounds[1::2]))
+        assert {k for begin, stop in runs for k in range(begin, stop)} == seen
+        assert all(stop < begin for (_, stop), (begin, _) in zip(runs, runs[1:]))
+
+
 def test_streams_keep_rows_of_files_in_any_order(spark, tmp_path):
     base = data_dir("sf0.001")
     readings = load(spark, base, "readings")
