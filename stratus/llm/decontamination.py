@@ -25,10 +25,14 @@ from stratus.sources.tables import load
 MASKS = ("10111001011", "1101001111", "11110111", "111000000010111", "111000101011", "11000001100111")
 #: Words that a document must share with an item, in place, to be contaminated.
 MIN_OVERLAP = 13
+#: Shorter items count where they stand as a whole and unchanged; phrases of fewer words than this prove nothing.
+MIN_ITEM = 5
 #: Least share of equal words within an overlap.
 MIN_AGREEMENT = 0.8
 #: Benchmark items that are compared with the documents in one pass.
 ITEMS_PER_PASS = 50_000
+#: Seed hits of a document that are looked up together.
+HITS_AT_ONCE = 100_000
 
 WORDS = re.compile(r"\w+")
 _TABLE_BITS = 22
@@ -51,6 +55,7 @@ class BenchmarkIndex:
     Words are numbered from 1 in ``numbers``; ``words`` holds those of all items end to end, and
     ``bounds`` where each of ``items`` starts.  For each mask, ``seeds`` holds its sorted hashes,
     their positions in ``words``, and a table of the hashes' highest bits for a fast first look.
+    ``whole`` holds the items that are too short for seeds, by their numbers of words and hashes.
     """
 
     items: list
@@ -58,18 +63,22 @@ class BenchmarkIndex:
     words: np.ndarray
     bounds: np.ndarray
     seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    whole: dict[int, dict[int, list]]
 
     @classmethod
     def build(cls, items: list[tuple], min_overlap: int) -> BenchmarkIndex:
-        """Index ``(item_id, text)`` rows; an item shorter than ``min_overlap`` words proves nothing."""
+        """Index ``(item_id, text)`` rows; items shorter than ``min_overlap`` words are only found whole."""
         numbers: dict[str, int] = {}
-        kept, words, bounds = [], [], [0]
+        kept, words, bounds, whole = [], [], [0], {}
         for item, text in items:
-            own = WORDS.findall((text or "").lower())
+            own = [numbers.setdefault(word, len(numbers) + 1) for word in WORDS.findall((text or "").lower())]
             if len(own) >= min_overlap:
                 kept.append(item)
-                words += [numbers.setdefault(word, len(numbers) + 1) for word in own]
+                words += own
                 bounds.append(len(words))
+            elif len(own) >= MIN_ITEM:
+                [seed] = _seeds(np.array(own, np.uint64), "1" * len(own)).tolist()
+                whole.setdefault(len(own), {}).setdefault(seed, []).append((item, own))
         words, bounds = np.array(words, np.uint64), np.array(bounds)
         seeds = []
         for mask in MASKS:
@@ -81,20 +90,35 @@ class BenchmarkIndex:
             table = np.zeros(1 << _TABLE_BITS, bool)
             table[all_hashes >> np.uint64(64 - _TABLE_BITS)] = True
             seeds.append((all_hashes[order], np.concatenate(at)[order], table))
-        return cls(kept, numbers, words, bounds, seeds)
+        return cls(kept, numbers, words, bounds, seeds, whole)
 
-    def alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Item number and the document position of the item's first word, of each seed hit."""
-        found: set[tuple[int, int]] = set()
+    def alignments(self, words: np.ndarray) -> list[tuple[int, int]]:
+        """Item number and the document position of the item's first word, of all seed hits; the last ones first."""
+        found = [np.zeros((0, 2), np.int64)]
         for mask, (hashes, at, table) in zip(MASKS, self.seeds):
             own = _seeds(words, mask)
             places = np.flatnonzero(table[own >> np.uint64(64 - _TABLE_BITS)])
             first, last = (np.searchsorted(hashes, own[places], side) for side in ("left", "right"))
-            for place, start, end in zip(places[last > first], first[last > first], last[last > first]):
-                for there in at[start:end]:
-                    item = int(np.searchsorted(self.bounds, there, "right")) - 1
-                    found.add((item, int(place - (there - self.bounds[item]))))
-        return found
+            places, first, hits = places[last > first], first[last > first], (last - first)[last > first]
+            for start in range(0, len(places), HITS_AT_ONCE):
+                block = slice(start, start + HITS_AT_ONCE)
+                nth = np.arange(hits[block].sum()) - np.repeat(np.cumsum(hits[block]) - hits[block], hits[block])
+                there = at[np.repeat(first[block], hits[block]) + nth]
+                item = np.searchsorted(self.bounds, there, "right") - 1
+                shift = np.repeat(places[block], hits[block]) - (there - self.bounds[item])
+                found.append(np.unique(np.stack([item, shift], axis=1), axis=0))
+        return [tuple(hit) for hit in np.unique(np.concatenate(found), axis=0)[::-1].tolist()]
+
+    def found_whole(self, words: np.ndarray) -> Iterator[tuple]:
+        """The first place of each short item that the document holds, as in ``overlaps``."""
+        for length, items in self.whole.items():
+            own = _seeds(words, "1" * length)
+            hashes = np.fromiter(items, np.uint64, len(items))
+            places = np.flatnonzero(np.isin(own, hashes))
+            for seed, place in zip(*(part.tolist() for part in np.unique(own[places], return_index=True))):
+                start = int(places[place])
+                yield from ((item, start, length, length) for item, text in items[seed]
+                            if text == words[start:start + length].tolist())
 
     def overlaps(self, text: bytes, min_overlap: int, agreement: float) -> list[tuple]:
         """Best overlap with each item: (item_id, start word, words, equal words)."""
@@ -103,6 +127,8 @@ class BenchmarkIndex:
         best: dict[int, tuple] = {}
         for item, shift in self.alignments(words):
             own = self.words[self.bounds[item]:self.bounds[item + 1]]
+            if best.get(item, (0,))[0] == len(own):  # no overlap is better than the whole item
+                continue
             start, end = max(0, shift), min(len(words), shift + len(own))
             equal = words[start:end] == own[start - shift:end - shift]
             # the longest stretch with enough equal words: one whose changed words do not outweigh them
@@ -113,7 +139,8 @@ class BenchmarkIndex:
             if last - first >= min_overlap:
                 found = (int(equal[first:last].sum()), last - first, start + first)
                 best[item] = max(best.get(item, found), found)
-        return [(self.items[item], start, length, same) for item, (same, length, start) in best.items()]
+        return [*((self.items[item], start, length, same) for item, (same, length, start) in best.items()),
+                *self.found_whole(words)]
 
 
 def _passes(benchmark: DataFrame, min_overlap: int, items_per_pass: int) -> Iterator[BenchmarkIndex]:
@@ -131,7 +158,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_overlap: int =
 
     Returns ``doc_id``, ``item_id``, ``start_word`` and ``words`` of the longest overlap in the
     document, and ``equal_words`` in it.  Words are letters, digits and underscores in lower case,
-    so punctuation, case and line breaks do not matter.  Documents without such an overlap, and
+    so punctuation, case and line breaks do not matter.  Items of fewer than ``min_overlap`` words, but at least
+    ``MIN_ITEM``, count where a document holds all their words unchanged.  Documents without such an overlap, and
     null or empty texts on either side, give no row; repeated documents give a row each.  A
     benchmark larger than ``items_per_pass`` is compared in as many passes as it takes.
     """
@@ -155,7 +183,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_overlap: int =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_overlap: int = MIN_OVERLAP,
                       agreement: float = MIN_AGREEMENT, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
-    """The documents that hold no benchmark passage, all columns unchanged."""
+    """The documents that hold no benchmark passage, all columns unchanged.
+
+    Null and empty texts hold none and stay, repeated rows are judged alike, and an empty benchmark drops nothing.
+    """
     for index in _passes(benchmark, min_overlap, items_per_pass):
         def keep(texts: list[bytes], index: BenchmarkIndex = index) -> np.ndarray:
             return np.array([not index.overlaps(text, min_overlap, agreement) for text in texts])

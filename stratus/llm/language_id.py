@@ -8,6 +8,7 @@ once.  A document gets the language of the lowest cross-entropy per character.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +23,10 @@ from stratus.session import scratch_path, write_and_read
 from stratus.sources.tables import load
 
 UNDETERMINED = "und"
-#: Letters only: digits, signs and blanks end a word.
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as fractions, superscripts and Roman numerals, which patterns take for parts of words.
+_NUMERALS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isnumeric() and not sign.isalpha())
+#: Letters only: numerals, signs and blanks end a word.
+LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 ORDER = 4
 #: About how many labelled documents of each language the models are trained on.
 TRAINING_DOCS = 1500
@@ -36,6 +39,8 @@ REJECT_EXCESS = 0.4
 #: Lengths of those passages in characters, and how many of one length a limit needs.
 PASSAGE_LENGTHS = np.array([12, 25, 50, 100, 200, 400, 800, 1600])
 LEAST_PASSAGES = 30
+#: Labelled documents that a language needs before some of them set its limits instead of teaching.
+LEAST_DOCS = 100
 
 _SHIFT = np.uint64(16)
 
@@ -226,15 +231,18 @@ def train_language_models(labelled: DataFrame, docs_per_language: int = TRAINING
     A sample of about ``docs_per_language`` documents of each language, chosen by a hash of
     ``doc_id``, bounds what the models are fitted on and their size.  A fifth of it is kept
     out of the counts and sets the limits: a high quantile of the cross-entropy of its passages in
-    their own language, by length.  Without any labelled letter there is no model.
+    their own language, by length.  All documents of languages with fewer than ``LEAST_DOCS`` teach, and
+    these languages have no limit.  Without any labelled letter there is no model.
     """
     spark = labelled.sparkSession
     known = labelled.where("lang IS NOT NULL").select(F.col("doc_id").cast("long"), "lang", "text")
-    shares = known.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share"))
+    shares = known.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share"),
+                                       (F.count("*") >= LEAST_DOCS).alias("limited"))
     draw = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(small_side(shares), "lang").where(draw < F.col("share")).select("doc_id", "lang", utf8("text").alias("text"))
+    sample = known.join(small_side(shares), "lang").where(draw < F.col("share")).select(
+        "doc_id", "lang", "limited", utf8("text").alias("text"))
     sample = write_and_read(sample, scratch_path(spark, "language-sample"))
-    held = F.pmod(F.xxhash64(F.lit(6), "doc_id"), F.lit(5)) == 0
+    held = F.col("limited") & (F.pmod(F.xxhash64(F.lit(6), "doc_id"), F.lit(5)) == 0)
     counts = (map_arrow(sample.where(~held).select("lang", "text"), _count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if counts.empty:
@@ -270,7 +278,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame,
 
 
 def keep_known_languages(docs: DataFrame, docs_per_language: int = TRAINING_DOCS) -> DataFrame:
-    """The documents whose language is accepted, learned from their own ``lang`` column."""
+    """The documents whose language is accepted, learned from their own ``lang`` column.
+
+    Null texts and texts without a letter go, repeated rows are judged alike, and without any label no document stays.
+    """
     judge = train_language_models(docs, docs_per_language)
     return docs.limit(0) if judge is None else filter_texts(docs, lambda texts: judge(texts)[3], BLOCK_DOCS)
 

@@ -9,6 +9,7 @@ import base64
 import hashlib
 import itertools
 import random
+import time
 import re
 
 import numpy as np
@@ -196,6 +197,14 @@ def test_a_language_that_nobody_labelled_is_rejected(spark):
     assert sum(k < 800 for k in kept) >= 798 and sum(k >= 1000 for k in kept) <= 4
 
 
+def test_few_labels_teach_and_numerals_are_no_letters(spark):
+    rows = [(k, "ein kleiner satz", "de") for k in range(5)] + [(10, "½ ² 12 Ⅷ", None), (11, "ein Satz", None)]
+    for label in range(5):  # whichever document is the only one with a label
+        table = spark.createDataFrame([(k, text, lang if k == label else None) for k, text, lang in rows], "doc_id long, text string, lang string")
+        found = {row.doc_id: row.lang_pred for row in language_id.identify_languages(table, table).collect()}
+        assert found == {k: "und" if k == 10 else "de" for k, *_ in rows}
+
+
 def test_every_placement_of_changed_words_is_found():
     for length, changes in ((13, 2), (15, 3), (20, 4)):
         words = [f"w{k}" for k in range(length)]
@@ -227,6 +236,23 @@ def test_decontamination_bears_changed_words(spark, docs, no_docs):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    item = "Which of nine planets has the shortest known year"
+    texts = [f"Quiz: {item.upper()}? Mercury.", item.replace("nine", "eight"), item.removesuffix(" year"), f"{item} {item}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", item), ("b", "of the"), ("c", item)], "item_id string, text string")
+    found = decontamination.find_contamination(table, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(k, name, k == 0, 9, 9) for k in (0, 3) for name in "ac"]
+    assert [row.doc_id for row in decontamination.drop_contaminated(table, benchmark).orderBy("doc_id").collect()] == [1, 2]
+
+
+def test_repeated_words_are_compared_once_for_each_alignment():
+    index = decontamination.BenchmarkIndex.build([(1, "ha " * 15), (2, "ha " * 14 + "ho")], 13)
+    begun = time.monotonic()
+    assert sorted(index.overlaps(b"ha " * 30_000, 13, 0.8)) == [(1, 29_985, 15, 15), (2, 29_985, 15, 14)]
+    assert time.monotonic() - begun < 10
+
+
 def test_language_model_beats_single_words(docs, odd_documents, spark, no_docs):
     scored = language_model.score_documents(docs, docs.doc_id % 2 == 0, carried_pairs=20).collect()
     assert len(scored) == len(odd_documents)
