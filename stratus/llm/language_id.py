@@ -8,7 +8,6 @@ once.  A document gets the language of the lowest cross-entropy per character.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,10 +22,8 @@ from stratus.session import scratch_path, write_and_read
 from stratus.sources.tables import load
 
 UNDETERMINED = "und"
-#: Signs such as fractions, superscripts and Roman numerals, which patterns take for parts of words.
-_NUMERALS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isnumeric() and not sign.isalpha())
-#: Letters only: numerals, signs and blanks end a word.
-LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+#: Letters and numerals such as fractions, superscripts and Roman ones; digits, signs and blanks end a word.
+WORDS = re.compile(r"[^\W\d_]+")
 ORDER = 4
 #: About how many labelled documents of each language the models are trained on.
 TRAINING_DOCS = 1500
@@ -45,6 +42,14 @@ LEAST_DOCS = 100
 _SHIFT = np.uint64(16)
 
 
+def letter_words(text: bytes) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    words = WORDS.findall(text.decode("utf-8", "replace").lower())
+    if "".join(words).isalpha():
+        return words
+    return "".join(sign if sign.isalpha() else " " for sign in " ".join(words)).split()
+
+
 def character_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The 4-gram that ends at each character of each word and at the blank after it.
 
@@ -134,7 +139,7 @@ def kneser_ney(counts: pd.DataFrame) -> CharacterModels:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1)):
-            words = LETTERS.findall(text.as_py().decode("utf-8", "replace").lower())
+            words = letter_words(text.as_py())
             if words:
                 grams, counts = np.unique(character_grams(words)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -148,8 +153,7 @@ def score_texts(texts: list[bytes], models: CharacterModels) -> tuple[np.ndarray
     codes: list[int] = []
     ends = [0]
     for text in texts:
-        codes += [index.setdefault(word, len(index))
-                  for word in LETTERS.findall(text.decode("utf-8", "replace").lower())]
+        codes += [index.setdefault(word, len(index)) for word in letter_words(text)]
         ends.append(len(codes))
     if not codes:
         return np.zeros((len(texts), len(models.languages))), np.zeros(len(texts))
@@ -206,7 +210,7 @@ def _measure_passages(models: CharacterModels):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = LETTERS.findall(text.as_py().decode("utf-8", "replace").lower())
+                words = letter_words(text.as_py())
                 bits, sizes = score_texts([word.encode() for word in words], models)
                 if not words or models.languages[bits.sum(axis=0).argmin()] != lang:
                     continue
