@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.clock import parse_utc
@@ -43,6 +43,18 @@ class Rule:
     accept: ColumnFn
 
 
+def sql_rule(spark: SparkSession, name: str, accept: str, repair: str = "value") -> Rule:
+    """A rule written in SQL, for callers who keep their rules as text.
+
+    ``repair`` and ``accept`` are expressions of the number ``value``, which is null where a cell holds none.  They
+    become the functions ``<name>_repair`` and ``<name>_accept`` of the session, in place of earlier ones of these
+    names, which queries can call as well.  Spark inlines them, so cells are judged as with any other rule.
+    """
+    for part, kind, expression in (("repair", "DOUBLE", repair), ("accept", "BOOLEAN", accept)):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}_{part}`(value DOUBLE) RETURNS {kind} RETURN {expression}")
+    return Rule(repair=lambda v: F.call_function(f"`{name}_repair`", v), accept=lambda v: F.call_function(f"`{name}_accept`", v))
+
+
 def temperature_rule(limit: float = TEMPERATURE_LIMIT) -> Rule:
     return Rule(repair=restore_decimal_point, accept=lambda v: v <= F.lit(limit))
 

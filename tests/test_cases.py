@@ -268,3 +268,29 @@ def test_no_python_udf_in_the_cleaning_plan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert math.isfinite(df.collect()[0]["value"])
+
+
+def test_a_rule_written_in_sql_equals_its_preset(spark):
+    cells = ["280.5", "28150", "401", "400", "", "x", "inf", "-1", "0", "100", "100.5", "5e2"]
+    rows = [(k, feed, "Alder", "2017-03-01 12:00:00", cell) for k, (feed, cell) in enumerate(
+        (feed, cell) for feed in ("temperature", "humidity") for cell in cells)]
+    readings = spark.createDataFrame(rows, "reading_id long, feed string, city string, datetime string, value string")
+    limit = cleaning.sql_rule(spark, "kelvin", "value <= 400")
+    for feed, rule, preset in (
+            ("humidity", cleaning.sql_rule(spark, "share", "value BETWEEN 0 AND 100"), cleaning.humidity_rule()),
+            ("temperature", limit, cleaning.Rule(lambda v: v, cleaning.temperature_rule().accept)),
+            ("humidity", cleaning.sql_rule(spark, "halved", "value < 100", "CASE WHEN value > 0 THEN value / 2 ELSE value END"),
+             cleaning.Rule(lambda v: F.when(v > 0, v / 2).otherwise(v), lambda v: v < 100))):
+        got = cleaning.clean_with_rule(readings, feed, rule)
+        assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(got.collect()) == sorted(cleaning.clean_with_rule(readings, feed, preset).collect()) != []
+
+
+def test_lookups_take_the_newest_version_and_skip_missing_cells(spark):
+    keys = "result string, row_key string, family string, qualifier string"
+    versions = [("q", "a", "f", "x", "old", 1, 1), ("q", "a", "f", "x", "new", 9, 2), ("q", "a", "f", "x", "late", 5, 3),
+                ("q", "a", "f", "y", "other", 9, 2), ("q", "b", "f", "x", "first", 4, 1), ("q", "b", "f", "x", "tie", 4, 2)]
+    requests = [("q", "a", "f", "x"), ("q", "a", "f", "x"), ("q", "b", "f", "x"), ("q", "b", "f", "z"), ("r", "a", "f", "x")]
+    got = results.lookup_result_cells(spark.createDataFrame(versions, f"{keys}, value string, version long, load long"),
+                                      spark.createDataFrame(requests, keys))
+    assert sorted((row["row_key"], row["value"], row["version"]) for row in got.collect()) == [("a", "new", 9), ("b", "tie", 4)]

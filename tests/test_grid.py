@@ -47,6 +47,17 @@ def test_candidates_and_occupancy_count_zones(spark, rings):
     assert occupancy["zones", 0] == 360 * 360 - len(candidates)
 
 
+def test_candidates_of_a_shared_cell_are_in_order(spark):
+    # made-up cells: two zones share one, with two polygons of the zone whose name comes first
+    rows = [(1, "timezone", "Zone/A", 0, 5, 7), (1, "timezone", "Zone/A", 1, 5, 7), (2, "timezone", "Zone/B", 0, 5, 7),
+            (2, "timezone", "Zone/B", 0, 6, 7), (3, "country", "Aldmere", 0, 5, 7)]
+    cells = spark.createDataFrame(rows, "feature_id long, layer string, name string, polygon_id int, cell_x int, cell_y int")
+    got = spatial.cell_candidates(cells).orderBy("cell_x", "priority").collect()
+    assert [(r["cell_x"], r["zone"], r["polygon_id"], r["zones"], r["sole_zone"], r["fallback_zone"]) for r in got] == [
+        (5, "Zone/B", 0, 2, None, "Zone/A"), (5, "Zone/A", 0, 2, None, "Zone/A"), (5, "Zone/A", 1, 2, None, "Zone/A"),
+        (6, "Zone/B", 0, 1, "Zone/B", "Zone/B")]
+
+
 def test_likely_and_nearest_zone_reach_across_longitude_180(spark, rings):
     cells = spatial.polygon_cells(rings)
     sites = spark.createDataFrame([("On the line", 180.0, 0.5), ("Just west", -179.9, 0.5), ("Far", 60.0, 60.0),
