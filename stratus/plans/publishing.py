@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import stores
-from stratus.operators import analytics, results, stats_store
+from stratus.operators import analytics, results, spatial, stats_store
 from stratus.operators.cleaning import DESCRIPTION_FEED, MEASURES
 from stratus.plans import observations as obs
 from stratus.session import configure_session, scratch_path, write_and_read
@@ -155,6 +155,41 @@ def refresh_results(spark: SparkSession, base: str, store: str, readings: DataFr
     return results.cells_with_last_load(load_cells(spark, cells, store, replace))
 
 
+def adopt_zones(spark: SparkSession, base: str, rings: DataFrame, store: str = "zoned-results",
+                site_store: str = "enriched-sites") -> DataFrame:
+    """Give the sites the time zones of ``rings`` and bring the stored results up to date; return what changes.
+
+    A row per result cell whose text differs: ``old_value`` under the zones so far and ``new_value``, null
+    where there is no such cell.  Gaps are compared as text with six decimals.  The site table becomes the current
+    version of ``site_store``; ``store`` then holds the cells of the new zones only.  Countries stay, and a site
+    outside all zones uses UTC.  Monthly statistics are those of UTC months, which no zone changes.
+    """
+    sites = obs.enriched_sites(spark, base)
+    folder = stores.new_folder(spark, site_store, "sites")
+    adopted = write_and_read(sites.drop("timezone").join(spatial.join_containing_zone(sites, rings), "city", "left")
+                             .select(*sites.columns), folder)
+    before = query_results(spark, base, site_table=sites)
+    lists, _, gaps = query_results(spark, base, site_table=adopted)
+    load_cells(spark, results.result_cells(*before), store, replace=True)
+    load_cells(spark, results.result_cells(lists, before[1], gaps), store, replace=True)
+    stores.commit(spark, site_store, {"sites": folder})
+
+    def text(cells: DataFrame, name: str) -> DataFrame:
+        gap = F.format_string("%.6f", F.col("value").try_cast("double"))
+        return cells.select(*results.CELL_KEYS, F.when(F.col("qualifier") == "abs_mean_diff", gap)
+                            .otherwise(F.col("value")).alias(name))
+
+    return (text(results.result_cells(*before), "old_value")
+            .join(text(results.current_cells(stored_cells(spark, store)), "new_value"), results.CELL_KEYS, "full")
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def adopt_zone_release(spark: SparkSession, base: str) -> DataFrame:
+    """Adopt the later release of the time-zone polygons and list every result cell that it changes."""
+    configure_session(spark)
+    return adopt_zones(spark, base, obs.released_zone_rings(spark, base))
+
+
 def results_report(spark: SparkSession, base: str, result: str = "query2",
                    family: str | None = "temperature") -> DataFrame:
     """Publish the results, then read ``result`` back for display."""
