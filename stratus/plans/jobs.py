@@ -206,9 +206,11 @@ def seasonal_gap_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _leaders(spark: SparkSession, base: str, year: int = 2017, previous: int = 2016) -> DataFrame:
-    # only the two compared years are ranked; dropping the others before the
-    # aggregate keeps the shuffle to the readings that matter
-    local = obs.observations(spark, base, ["temperature"])
+    # only the two compared years are ranked; times begin with the year, so
+    # the scan can skip most of the others
+    written = F.col("datetime")
+    local = obs.observations(spark, base, ["temperature"], (written >= str(min(year, previous)))
+                             & (written < str(max(year, previous) + 1)))
     local = local.where(F.year("ts").isin(year, previous))
     return analytics.seasonal_gap_leaders(analytics.seasonal_gap_ranking(local), year, previous)
 
