@@ -24,6 +24,11 @@ LEAF_ROWS = 128
 #: Steps of a component: vectors are compared as whole multiples of 1 / 1024.
 STEPS = 1024
 
+#: Score of a place that no candidate has taken; all real scores are higher.
+NONE = -(1 << 63) + 1
+#: Whole numbers up to this are exact as floating-point numbers.
+EXACT = 1 << 53
+
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -58,12 +63,13 @@ class TopScores:
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, k: int):
         self.queries, self.query_ids, self.floors, self.k = queries, query_ids, floors, k
         self.lengths = np.sqrt((queries ** 2).sum(axis=1))
-        self.scores = np.full((len(queries), k), -np.inf)
+        self.scores = np.full((len(queries), k), NONE)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def bounds(self, ball: Ball, queries: np.ndarray) -> np.ndarray:
-        """Highest score that a vector in the ball can have; scores are whole, so 0.5 covers rounding."""
-        return self.queries[queries] @ ball.centre + self.lengths[queries] * ball.radius + 0.5
+        """Highest score that a vector in the ball can have, with more than what rounding can take away."""
+        reach = self.lengths[queries] * (np.sqrt(ball.centre @ ball.centre) + ball.radius)
+        return self.queries[queries] @ ball.centre + self.lengths[queries] * ball.radius + 0.5 + 1e-12 * reach
 
     def search(self, ball: Ball, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> None:
         """Visit a ball for the queries that it can still improve, each its better half first."""
@@ -80,11 +86,18 @@ class TopScores:
         self.search(two, queries, vectors, ids)
         self.search(one, queries[~prefers_one], vectors, ids)
 
+    def _products(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Exact inner products; only very large components need the slower integers."""
+        own = self.queries[queries]
+        if np.abs(own).max() * np.abs(vectors).max() * vectors.shape[1] < EXACT:
+            return (own @ vectors.T).astype(np.int64)
+        return own.astype(np.int64) @ vectors.T.astype(np.int64)
+
     def _scan(self, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> None:
         for start in range(0, len(vectors), 4096):  # a leaf of equal vectors can be long
             part = ids[start:start + 4096]
-            scores = self.queries[queries] @ vectors[start:start + 4096].T
-            scores[self.query_ids[queries][:, None] == part[None, :]] = -np.inf
+            scores = self._products(queries, vectors[start:start + 4096])
+            scores[self.query_ids[queries][:, None] == part[None, :]] = NONE
             scores = np.concatenate([self.scores[queries], scores], axis=1)
             merged = np.concatenate([self.ids[queries], np.broadcast_to(part, (len(queries), len(part)))], axis=1)
             best = np.lexsort((merged, -scores), axis=1)[:, :self.k]
@@ -110,11 +123,11 @@ def _search_shard(k: int):
                          for column in (vectors["vector"], queries["query"])))
         table, ids = _matrix(vectors["vector"], width), vectors["vec_id"].to_numpy()
         top = TopScores(_matrix(queries["query"], width), queries["query_id"].to_numpy(),
-                        queries["floor"].to_numpy().astype(float), k)
+                        queries["floor"].to_numpy(), k)
         top.search(Ball.around(table, np.arange(len(table))), np.arange(len(queries)), table, ids)
-        row, place = np.nonzero(np.isfinite(top.scores))
+        row, place = np.nonzero(top.scores > NONE)
         return pa.table([pa.array(top.query_ids[row]), pa.array(top.ids[row, place]),
-                         pa.array(top.scores[row, place].astype(np.int64))], names)
+                         pa.array(top.scores[row, place])], names)
 
     return run
 

@@ -168,6 +168,18 @@ def test_vector_search_equals_brute_force(spark):
     assert vector_search.top_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_large_inner_products_are_exact(spark):
+    draw = np.random.default_rng(8)
+    whole = draw.integers(-100_000 * 1024, 100_000 * 1024, (200, 16))
+    whole[100:] = whole[:100] + draw.integers(-1, 2, (100, 16))  # scores that differ in their last digits
+    table = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(whole)], "vec_id long, vector array<long>")
+    found = vector_search.top_inner_products(table, table.where("vec_id < 20"), k=3, shard_rows=60)
+    exact = whole.astype(object) @ whole.astype(object).T
+    expected = [(q, rank + 1, k, -score) for q in range(20) for rank, (score, k) in
+                enumerate(sorted((-exact[q, k], k) for k in range(200) if k != q)[:3])]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_languages_are_told_apart(spark, docs, no_docs):
     draw = random.Random(4)
     alphabets = {"aa": "abcde", "bb": "cdefg", "cc": "xyzéß"}
