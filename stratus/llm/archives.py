@@ -20,8 +20,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.words import map_arrow, small_side, utf8
-from stratus.session import scratch_path, write_and_read
+from stratus.llm.words import map_arrow, utf8
+from stratus.session import bounded_broadcast, scratch_path, write_and_read
 from stratus.sources.tables import load
 
 #: Records at most this many bytes apart are fetched in one read.
@@ -86,10 +86,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html").alias("payload"))
     rows = rows.withColumn("key", F.when(F.length("payload") >= least_bytes, F.sha1("payload")))
-    shared = small_side(rows.where("key IS NOT NULL").groupBy("key")
-                        .agg(F.max("page_id").alias("response"), F.min("page_id").alias("other"))
-                        .where("response != other").select("key", "response"), 1_000_000)
-    rows = rows.join(shared, "key", "left").select(
+    shared = write_and_read(rows.where("key IS NOT NULL").groupBy("key")
+                            .agg(F.max("page_id").alias("response"), F.min("page_id").alias("other"))
+                            .where("response != other").select("key", "response"),
+                            scratch_path(pages.sparkSession, "shared-payloads"))
+    rows = rows.join(bounded_broadcast(shared), "key", "left").select(
         "page_id", "url", "payload", F.when(F.col("page_id").isNull() | (F.col("page_id") != F.col("response")),
                                             F.col("response")).alias("refers_to"))
     target = folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
