@@ -24,6 +24,9 @@ from stratus.sources.tables import load
 WINDOW_WORDS = 50
 SEED_WORDS = 20
 
+#: Up to about so many numbers, tables with arrays of them are broadcast to the texts.
+MOST_BROADCAST = 6_000_000
+
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -91,6 +94,16 @@ def _windows_with_seeds(window: int, seed: int):
     return run
 
 
+def _for_texts(df: DataFrame, array: str) -> DataFrame:
+    """``df``, a stored table with one row for each ``doc_id``, ready to be joined to the texts.
+
+    Its size lies in the column ``array``.  Large tables never pass through the driver: texts and ``df`` are then
+    dealt out by ``doc_id``, and only the part of ``df`` that belongs to a task is held in memory.
+    """
+    numbers = df.agg(F.sum(F.size(array) + 8)).first()[0] or 0  # a row takes the room of 8 more
+    return F.broadcast(df) if numbers <= MOST_BROADCAST else df.hint("shuffle_hash")
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
     """Spans ``first`` to ``last`` (excluded) of words of ``doc_id`` that a smaller one holds as well.
 
@@ -116,7 +129,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     edges = write_and_read(placed.where("doc_id = origin").join(bounded_broadcast(varied), "seed", "left_semi")
                            .groupBy("doc_id").agg(F.collect_set("place").alias("places")), scratch_path(spark, "edges"))
     windows = write_and_read(
-        map_arrow(texts.join(bounded_broadcast(edges), "doc_id").select("doc_id", "text", "places"),
+        map_arrow(texts.join(_for_texts(edges, "places"), "doc_id").select("doc_id", "text", "places"),
                   _windows_with_seeds(window, seed), "hash long, doc_id long, place long"), scratch_path(spark, "windows"))
     known = (windows.groupBy("hash").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("latest"))
              .where("origin < latest").select("hash", "origin"))
@@ -125,6 +138,18 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     return whole.union(single)
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping and adjoining spans of a document become one."""
+    for batch in batches:
+        merged = []
+        for spans in batch.column(1):
+            first, last = np.divmod(np.sort(spans.values.to_numpy()), 1 << 32)
+            reached = np.maximum.accumulate(last)
+            begins = np.flatnonzero(np.concatenate([[True], first[1:] > reached[:-1]]))
+            merged.append((first[begins] << 32) + reached[np.append(begins[1:], len(first)) - 1])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, pa.list_(pa.int64()))], ["doc_id", "spans"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -153,9 +178,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, seed:
     """
     spans = repeated_spans(docs, window, seed).groupBy("doc_id").agg(
         F.collect_set(F.shiftleft(F.greatest("first", F.lit(0)), 32) + F.col("last")).alias("spans"))
-    spans = write_and_read(spans, scratch_path(docs.sparkSession, "repeated-spans"))
+    spans = write_and_read(map_arrow(spans, _merge_spans, "doc_id long, spans array<long>"),
+                           scratch_path(docs.sparkSession, "repeated-spans"))
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    return map_arrow(texts.join(bounded_broadcast(spans), "doc_id", "left").select("doc_id", "text", "spans"), _cut,
+    return map_arrow(texts.join(_for_texts(spans, "spans"), "doc_id", "left").select("doc_id", "text", "spans"), _cut,
                      "doc_id long, n_words long, n_removed long, kept binary")
 
 

@@ -155,6 +155,15 @@ def test_repeated_passages_equal_brute_force(docs, odd_documents, no_docs):
     assert repeated_text.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_many_repeated_spans_stay_off_the_driver(docs, monkeypatch):
+    expected = sorted(repeated_text.remove_repeated_passages(docs).collect())
+    monkeypatch.setattr(repeated_text, "MOST_BROADCAST", 3)
+    found = repeated_text.remove_repeated_passages(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
+    assert sorted(found.collect()) == expected
+
+
 def test_vector_search_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [(k, [float(x) for x in draw.integers(-3, 4, 5) / 8]) for k in range(300)]  # many ties
