@@ -36,3 +36,7 @@ def test_spatial_join_has_no_cartesian_product(spark):
 def test_monthly_stats_aggregate_partially_before_the_shuffle(spark):
     plan = _plan(analytics.monthly_stats(obs.observations(spark, BASE)))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_state_stores_share_a_bounded_memory(spark):
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage") == "true"
