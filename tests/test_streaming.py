@@ -82,8 +82,8 @@ def test_streams_keep_rows_of_files_in_any_order(spark, tmp_path):
         readings.where(F.pmod(F.dayofyear("received_at"), F.lit(6)) == part).coalesce(1).write.mode("append").parquet(source)
     sites = obs.enriched_sites(spark, base)
     ingest, stats = (feeds.BatchTable(str(tmp_path / name)) for name in ("ingest", "stats"))
-    feeds.start_ingest(feeds.readings_stream(spark, source), ingest, str(tmp_path / "c1")).awaitTermination()
-    feeds.start_monthly_stats(feeds.readings_stream(spark, source), sites, stats, str(tmp_path / "c2")).awaitTermination()
+    feeds.start_ingest(feeds.readings_stream(spark, source, files_per_batch=1), ingest, str(tmp_path / "c1")).awaitTermination()
+    feeds.start_monthly_stats(feeds.readings_stream(spark, source, files_per_batch=1), sites, stats, str(tmp_path / "c2")).awaitTermination()
     ids = {row[0] for row in jobs.clean_readings(spark, base).select("reading_id").collect()}
     found = [row[0] for row in feeds.ingested(spark, ingest).select("reading_id").collect()]
     assert len(found) == len(ids) and set(found) == ids
