@@ -7,6 +7,7 @@ their scores.  Scores are linear in a few features of the text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.words import in_fold, map_arrow, utf8
+from stratus.session import scratch_path, write_and_read
 from stratus.sources.tables import load
 
-#: About how many labelled documents the scores are learned from.
-TRAINING_DOCS = 8000
-#: Preference pairs drawn from them.
-TRAINING_PAIRS = 60_000
+#: Documents of the more frequent label that are compared in one block, and the fewest expected of the other one.
+BLOCK_DOCS, BLOCK_RARE_DOCS = 128, 16
 #: A document counts as good from this score on.
 THRESHOLD = 0.3
 
@@ -80,51 +80,85 @@ class QualityRanking:
         return 1 / (1 + np.exp(-np.clip((raw - self.cut) * self.scale + shift, -30, 30)))
 
 
-def fit_ranking(rows: np.ndarray, good: np.ndarray, pairs: int = TRAINING_PAIRS, seed: int = 9) -> QualityRanking:
-    """Fit scores to preference pairs of good over bad rows by logistic loss on their differences.
+def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [features(text.as_py()) for text in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.list_(pa.float64()))],
+                                         ["doc_id", "good", "features"])
+
 
-    The cut is the quantile of the scores below which as many documents fall as are marked bad.
+def _in_blocks(table: DataFrame, good: int, bad: int) -> DataFrame:
+    """``better`` and ``worse``, the features of the documents to compare with each other, one row for each block.
+
+    Every document is in a block.  Those of the rarer label are in several ones where they would not go round.
     """
-    table = _expand(rows)
-    draw = np.random.default_rng(seed)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):  # nothing to prefer: everything is as the labels say
-        return QualityRanking(np.zeros(table.shape[1]), -1.0 if len(better) or not len(worse) else 1.0, 3.0)
-    difference = table[draw.choice(better, pairs)] - table[draw.choice(worse, pairs)]
-    weights = np.zeros(table.shape[1])
-    for _ in range(25):  # Newton's method with a small ridge
-        chance = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ (1 - chance) / pairs - 1e-3 * weights
-        curve = (difference * (chance * (1 - chance))[:, None]).T @ difference / pairs + 1e-3 * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    scores = table @ weights
-    share = len(worse) / len(good)
-    low, high = np.quantile(scores, [max(0.0, share - 0.005), min(1.0, share + 0.005)])
-    return QualityRanking(weights, float((low + high) / 2), 1.0)
+    blocks = math.ceil(max(good, bad) / BLOCK_DOCS)
+    copies = min(blocks, math.ceil(BLOCK_RARE_DOCS * blocks / min(good, bad)))
+    first = F.xxhash64(F.lit(7), "doc_id")
+    repeats = F.when(F.col("good") == (good < bad), F.lit(copies)).otherwise(1)
+    dealt = table.select("good", "features", F.explode(F.transform(
+        F.sequence(F.lit(0), repeats - 1), lambda k: F.pmod(F.pmod(first, F.lit(blocks)) + k, F.lit(blocks)))).alias("block"))
+    return dealt.groupBy("block").agg(*[F.sort_array(F.collect_list(F.when(which, F.col("features")))).alias(name)
+                                        for name, which in (("better", F.col("good")), ("worse", ~F.col("good")))]).drop("block")
+
+
+def _loss_sums(weights: np.ndarray):
+    """Number of pairs, slope and curvature of the logistic loss, summed over all pairs of the blocks of a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, slope, curve = 0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+        for batch in batches:
+            for block in zip(*batch.columns):
+                better, worse = (_expand(np.array(side.as_py()).reshape(-1, len(FEATURES))) for side in block)
+                difference = (better[:, None] - worse[None]).reshape(-1, len(weights))
+                chance = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
+                pairs += len(difference)
+                slope += difference.T @ (1 - chance)
+                curve += (difference * (chance * (1 - chance))[:, None]).T @ difference
+        sums = np.concatenate([[pairs], slope, curve.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([sums], pa.list_(pa.float64()))], ["sums"])
 
+    return run
 
-def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [features(text.as_py()) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))],
-                                         ["good", "features"])
 
+def _raw_scores(weights: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.array(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(_expand(rows) @ weights)], ["score"])
+
+    return run
 
-def train_quality(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> QualityRanking:
-    """Learn the ranking from rows with ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).
 
-    A sample of about ``most_docs`` rows, chosen by a hash of ``doc_id``, bounds what is
-    brought together; rows without a label teach nothing.
+def train_quality(labelled: DataFrame) -> QualityRanking:
+    """Learn the ranking from all rows with ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).
+
+    Rows without a label teach nothing.  Good and bad documents are dealt to blocks, and within a block each good
+    one is preferred to each bad one.  Scores are fitted to these preferences by logistic loss on their
+    differences; tasks sum up the loss, and only the sums are brought together.  The cut is the quantile of the
+    scores below which as many documents fall as are marked bad.
     """
-    known = labelled.where("quality IS NOT NULL")
-    share = min(1.0, most_docs / max(1, known.count()))
-    draw = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.where(draw < share).select((F.col("quality") > 0).alias("good"), utf8("text").alias("text"))
-    rows = map_arrow(sample, _with_features, "good boolean, features array<double>").toPandas()
-    return fit_ranking(np.array(rows["features"].tolist()).reshape(-1, len(FEATURES)), rows["good"].to_numpy(bool))
+    spark, size = labelled.sparkSession, 2 * len(FEATURES)
+    known = labelled.where("quality IS NOT NULL").select(
+        F.col("doc_id").cast("long"), (F.col("quality") > 0).alias("good"), utf8("text").alias("text"))
+    table = write_and_read(map_arrow(known, _with_features, "doc_id long, good boolean, features array<double>"),
+                           scratch_path(spark, "quality-features"))
+    counts = dict(table.groupBy("good").count().collect())
+    good, bad = counts.get(True, 0), counts.get(False, 0)
+    if not good or not bad:  # nothing to prefer: everything is as the labels say
+        return QualityRanking(np.zeros(size), -1.0 if good or not bad else 1.0, 3.0)
+    blocks = write_and_read(_in_blocks(table, good, bad), scratch_path(spark, "quality-blocks"))
+    weights = np.zeros(size)
+    for _ in range(25):  # Newton's method with a small ridge
+        sums = np.sum([row.sums for row in map_arrow(blocks, _loss_sums(weights), "sums array<double>").collect()], axis=0)
+        pairs, slope, curve = max(sums[0], 1), sums[1:size + 1], sums[size + 1:].reshape(size, size)
+        step = np.linalg.solve(curve / pairs + 1e-3 * np.eye(size), slope / pairs - 1e-3 * weights)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
+    share = bad / (good + bad)
+    low, high = map_arrow(table.select("features"), _raw_scores(weights), "score double").agg(F.percentile_approx(
+        "score", [max(0.0, share - 0.005), min(1.0, share + 0.005)], 100_000)).first()[0]
+    return QualityRanking(weights, (low + high) / 2, 1.0)
 
 
 def score_quality(docs: DataFrame, ranking: QualityRanking) -> DataFrame:

@@ -326,6 +326,14 @@ def test_seatings_give_probabilities(spark):
     assert (seen * words).sum() + unseen == pytest.approx(1)
 
 
+def test_every_labelled_document_is_compared(spark):
+    rows = [(k, k % 50 != 0, [float(k)] * len(quality.FEATURES)) for k in range(5000)]  # 100 bad ones
+    table = spark.createDataFrame(rows, "doc_id long, good boolean, features array<double>")
+    blocks = quality._in_blocks(table, 4900, 100).collect()
+    assert all(block.better and block.worse for block in blocks) and max(len(block.better) for block in blocks) < 256
+    assert {row[0] for block in blocks for row in block.better + block.worse} == set(range(5000))
+
+
 def test_quality_ranks_held_out_documents(spark, docs, no_docs):
     draw = random.Random(8)
     rows = []
