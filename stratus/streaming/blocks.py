@@ -20,15 +20,16 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from stratus.sources.messages import CELL_COLUMNS, LINE_BREAKS, cells_of_records
 from stratus.sources.sheets import split_fields
+from stratus.streaming.feeds import arriving_files
 
 MESSAGES_SCHEMA = ("topic string, partition_no int, offset_no long, broker_ts timestamp_ntz, "
                    "value binary")
 CELLS_SCHEMA = ", ".join(f"{name} string" for name in CELL_COLUMNS)
 
 
-def messages_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(MESSAGES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+def messages_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Message records as a stream of arriving Parquet files."""
+    return arriving_files(spark, MESSAGES_SCHEMA, source, files_per_batch)
 
 
 def consume(bounds: list[int], offset: int) -> bool:
@@ -96,6 +97,8 @@ def start_cells(stream: DataFrame, table: str, checkpoint: str, starts: DataFram
     complete = records.groupBy("topic").transformWithStateInPandas(
         TopicReader(), "topic string, header string, value binary", "Append", "None",
         None if starts is None else starts.select("topic", "partition_no", "offset_no").groupBy("topic"))
+    # a topic's records leave one task; their cells, which are many more, are made by all
+    complete = complete.repartition("topic", "value")
     cells = cells_of_records(complete.withColumn("header_fields", split_fields(F.col("header"))))
     return (cells.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())

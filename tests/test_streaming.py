@@ -62,6 +62,17 @@ def test_topics_may_begin_beyond_offset_zero(spark):
     assert_same(got, spark_rows(read_message_blocks(everything)))
 
 
+def test_small_files_share_a_batch_and_cells_are_made_by_many_tasks(spark):
+    rows = _rows((0, 0, "datetime,Alder,Port Birch"), *[(0, k, f"2017-03-01 {k:02}:00:00,281.5,290") for k in range(1, 20)])
+    source, table, checkpoint = (scratch_path(spark, f"blocks-{name}") for name in ("source", "cells", "checkpoint"))
+    spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(source)
+    query = blocks.start_cells(blocks.messages_stream(spark, source), table, checkpoint)
+    query.awaitTermination()
+    assert sum(batch["numInputRows"] > 0 for batch in query.recentProgress) == 1
+    cells = blocks.read_cells(spark, table)
+    assert cells.count() == 38 and cells.select(F.input_file_name()).distinct().count() > 1
+
+
 @given(st.lists(st.integers(0, 12)))
 def test_consumed_offsets_are_known_in_any_order(offsets):
     bounds: list[int] = []
