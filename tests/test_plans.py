@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from stratus.plans import observations as obs
 from stratus.operators import analytics, spatial
+from stratus.sources import readings
+from stratus.sources.tables import load
 
 BASE = data_dir("sf0.01")
 
@@ -38,5 +40,11 @@ def test_monthly_stats_aggregate_partially_before_the_shuffle(spark):
     assert plan.count("HashAggregate") >= 2
 
 
+def test_more_readings_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(readings, "ROWS_PER_TASK", 1000)
+    feed = load(spark, BASE, "readings")
+    assert f"{feed.count() // 1000 + 1}), REPARTITION_BY_NUM" in _plan(readings.dedupe_readings(feed))
+
+
 def test_state_stores_share_a_bounded_memory(spark):
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage") == "true"
