@@ -82,9 +82,9 @@ class QualityRanking:
 
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [features(text.as_py()) for text in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.list_(pa.float64()))],
-                                         ["doc_id", "good", "features"])
+        rows = [features(text.as_py()) for text in batch.column(batch.num_columns - 1)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(rows, pa.list_(pa.float64()))],
+                                         [*batch.schema.names[:-1], "features"])
 
 
 def _in_blocks(table: DataFrame, good: int, bad: int) -> DataFrame:
@@ -130,17 +130,22 @@ def _raw_scores(weights: np.ndarray):
 
 
 def train_quality(labelled: DataFrame) -> QualityRanking:
-    """Learn the ranking from all rows with ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).
+    """Learn the ranking from all rows with ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad)."""
+    known = labelled.where("quality IS NOT NULL").select(
+        F.col("doc_id").cast("long"), F.col("quality").cast("double"), utf8("text").alias("text"))
+    return fit_ranking(map_arrow(known, _with_features, "doc_id long, quality double, features array<double>"))
+
+
+def fit_ranking(described: DataFrame) -> QualityRanking:
+    """Fit the ranking to all rows with ``doc_id``, ``quality`` and the ``features`` of the text.
 
     Rows without a label teach nothing.  Good and bad documents are dealt to blocks, and within a block each good
     one is preferred to each bad one.  Scores are fitted to these preferences by logistic loss on their
     differences; tasks sum up the loss, and only the sums are brought together.  The cut is the quantile of the
     scores below which as many documents fall as are marked bad.
     """
-    spark, size = labelled.sparkSession, 2 * len(FEATURES)
-    known = labelled.where("quality IS NOT NULL").select(
-        F.col("doc_id").cast("long"), (F.col("quality") > 0).alias("good"), utf8("text").alias("text"))
-    table = write_and_read(map_arrow(known, _with_features, "doc_id long, good boolean, features array<double>"),
+    spark, size = described.sparkSession, 2 * len(FEATURES)
+    table = write_and_read(described.where("quality IS NOT NULL").select("doc_id", (F.col("quality") > 0).alias("good"), "features"),
                            scratch_path(spark, "quality-features"))
     counts = dict(table.groupBy("good").count().collect())
     good, bad = counts.get(True, 0), counts.get(False, 0)
@@ -179,7 +184,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document; labels of documents of fold 0 teach nothing."""
     docs = load(spark, folder, "documents").select("doc_id", "text")
     labels = load(spark, folder, "labels").select("doc_id", "quality").where(~in_fold("doc_id", 0))
-    ranking = train_quality(docs.join(labels, "doc_id"))
+    # texts are described before they meet their labels, so that only a few numbers of each are shuffled
+    taught = docs.where(~in_fold("doc_id", 0)).select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    described = map_arrow(taught, _with_features, "doc_id long, features array<double>")
+    ranking = fit_ranking(described.join(labels, "doc_id"))
     return score_quality(docs, ranking).select(
         "doc_id", in_fold("doc_id", 0).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
