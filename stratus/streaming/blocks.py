@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from stratus.sources.messages import CELL_COLUMNS, LINE_BREAKS, cells_of_records
 from stratus.sources.sheets import split_fields
-from stratus.streaming.feeds import arriving_files
+from stratus.streaming.feeds import arriving_files, start_with_few_stores
 
 MESSAGES_SCHEMA = ("topic string, partition_no int, offset_no long, broker_ts timestamp_ntz, "
                    "value binary")
@@ -100,8 +100,8 @@ def start_cells(stream: DataFrame, table: str, checkpoint: str, starts: DataFram
     # a topic's records leave one task; their cells, which are many more, are made by all
     complete = complete.repartition("topic", "value")
     cells = cells_of_records(complete.withColumn("header_fields", split_fields(F.col("header"))))
-    return (cells.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    return start_with_few_stores(cells.sparkSession, cells.writeStream.format("parquet").option("path", table)
+                                 .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True))
 
 
 def read_cells(spark: SparkSession, table: str) -> DataFrame:

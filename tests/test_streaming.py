@@ -101,3 +101,17 @@ def test_streams_keep_rows_of_files_in_any_order(spark, tmp_path):
     keys = [*feeds.STATS_KEYS, F.round("mean", 6), F.round("stddev", 6), "min", "max"]
     expected = {tuple(row) for row in jobs.country_monthly_stats(spark, base).select(*keys).collect()}
     assert {tuple(row) for row in feeds.monthly_stats_result(spark, stats).select(*keys).collect()} == expected
+
+
+def test_state_is_split_by_cores_however_many_partitions_batch_jobs_use(spark, tmp_path):
+    source, asked = str(tmp_path / "readings"), spark.conf.get("spark.sql.shuffle.partitions")
+    load(spark, data_dir("sf0.001"), "readings").limit(50).write.parquet(source)
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        query = feeds.start_ingest(feeds.readings_stream(spark, source), feeds.BatchTable(str(tmp_path / "out")), str(tmp_path / "c"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", asked)
+    steps = query.lastProgress["stateOperators"]
+    assert steps and all(step["numShufflePartitions"] == spark.sparkContext.defaultParallelism for step in steps)
