@@ -105,7 +105,9 @@ def test_streams_keep_rows_of_files_in_any_order(spark, tmp_path):
 
 def test_state_is_split_by_cores_however_many_partitions_batch_jobs_use(spark, tmp_path):
     source, asked = str(tmp_path / "readings"), spark.conf.get("spark.sql.shuffle.partitions")
-    load(spark, data_dir("sf0.001"), "readings").limit(50).write.parquet(source)
+    # readings made up for the test
+    rows = [(k, "humidity", "Alder", "2017-03-01 00:00:00", "81", T) for k in range(50)]
+    spark.createDataFrame(rows, feeds.READINGS_SCHEMA).write.parquet(source)
     spark.conf.set("spark.sql.shuffle.partitions", "24")
     try:
         query = feeds.start_ingest(feeds.readings_stream(spark, source), feeds.BatchTable(str(tmp_path / "out")), str(tmp_path / "c"))
