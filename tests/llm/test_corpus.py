@@ -11,13 +11,16 @@ import itertools
 import random
 import time
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from stratus.llm import (archives, components, decontamination, language_id, language_model, mixing, packing,
                          quality, repeated_text, simhash, vector_search)
+from stratus.session import stable_path
 
 DOCUMENT = "doc_id long, text string, lang string, source string, size long"
 BLANKS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -310,6 +313,37 @@ def test_every_word_is_a_context(spark):
     assert (held["score"] / held["n_tokens"]).mean() > -0.3
 
 
+def test_language_model_stores_few_bytes_for_each_pair(spark):
+    # made-up texts whose pairs of words are nearly all different
+    draw = random.Random(11)
+    table = spark.createDataFrame([(k, " ".join(f"w{draw.randrange(3000)}" for _ in range(500))) for k in range(600)],
+                                  "doc_id long, text string")
+
+    def stored() -> int:
+        return sum(path.stat().st_size for path in Path(stable_path(spark, "")).rglob("*.parquet"))
+
+    before = stored()
+    assert language_model.score_documents(table, table.doc_id % 5 != 1).count() == 600
+    assert stored() - before < 10 * 600 * 500
+
+
+def test_packed_numbers_come_back():
+    draw = np.random.default_rng(12)
+    for values in (np.zeros(0, np.int64), np.array([-5, 3, 3, 1 << 62]), draw.integers(-1 << 62, 1 << 62, 1000)):
+        assert language_model.unpack(language_model.pack(values)).tolist() == values.tolist()
+    values = draw.normal(size=1000)
+    assert language_model.unpack(language_model.pack(values), float).tolist() == values.tolist()
+
+
+def test_tokens_are_words_and_ends():
+    texts = [b" A b\x0b\x0cC\r\n\t d\xc2\xa0E\x1cF ", b"", b"   ", b"A\xff\xfeB \xc3\x28 c", "\u00c9 x b a".encode()]
+    hashes, found, sizes = language_model.tokens(pa.array(texts, pa.binary()))
+    expected = [[*text.lower().split(), b""] for text in texts]
+    assert sizes.tolist() == [len(words) for words in expected]
+    words = [word for text in expected for word in text]
+    assert len(set(words)) == len(set(zip(words, hashes[found].tolist()))) == len(set(hashes[found].tolist()))
+
+
 def test_seatings_give_probabilities(spark):
     draw = np.random.default_rng(7)
     cells = draw.choice(5 * 40, 120, replace=False)
